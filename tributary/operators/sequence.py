@@ -65,3 +65,31 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Column, bucket: Col
     joined = keyed.join(carry, [*keys, "_b"], "left")
     return joined.withColumn(name, (F.col("_carry") + F.col("_n")).cast("bigint")) \
                  .drop("_b", "_o", "_n", "_carry")
+
+
+def running_max_before(df: DataFrame, keys: Sequence[str], order: Column, bucket: Column, value: Column,
+                       name: str = "_max_before") -> DataFrame:
+    """Add column ``name``: the greatest ``value`` among earlier rows of the same key (NULL if none)."""
+    base = df.withColumn("_b", bucket).withColumn("_o", order).withColumn("_v", value)
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_o").rowsBetween(Window.unboundedPreceding, -1)
+    keyed = base.withColumn("_in", F.max("_v").over(in_bucket))
+    per_bucket = base.groupBy(*keys, "_b").agg(F.max("_v").alias("_bmax"))
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*keys, "_b", F.max("_bmax").over(earlier).alias("_carry"))
+    joined = keyed.join(carry, [*keys, "_b"], "left")
+    return joined.withColumn(name, F.greatest("_in", "_carry")).drop("_b", "_o", "_v", "_in", "_carry")
+
+
+def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
+                    rank_name: str = "rank", spread: int = 64, spread_key: Column | None = None) -> DataFrame:
+    """Rows ranked 1..k per group by ``order``, in two rounds so no task holds a whole group.
+
+    First each (group, hash slice) keeps its own best ``k``; then the group ranks the
+    at most ``k * spread`` survivors.  ``order`` must make ranks unique.
+    """
+    slice_key = spread_key if spread_key is not None else F.xxhash64(*[F.col(c) for c in df.columns])
+    sliced = df.withColumn("_slice", F.pmod(slice_key, F.lit(spread)))
+    local = sliced.withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order)))
+    survivors = local.where(F.col("_r") <= k).drop("_r", "_slice")
+    ranked = survivors.withColumn(rank_name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col(rank_name) <= k).withColumn(rank_name, F.col(rank_name).cast("int"))
