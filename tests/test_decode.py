@@ -211,3 +211,14 @@ def test_decode_plan_has_no_python_and_no_shuffle_after_dedupe(spark, odd_dir):
         .executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_once_per_offset_keeps_redeliveries_and_drops_exact_copies(spark):
+    from tributary.sources.topic import once_per_offset
+
+    rows = [("t", 0, 1, b"a"), ("t", 0, 1, b"a"), ("t", 0, 2, b"a"), ("t", 1, 1, b"b"), ("u", 0, 1, b"c")]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
+    for limit in (10, 0):  # broadcast path and shuffle fallback
+        got = sorted(tuple(r) for r in once_per_offset(df, max_broadcast_positions=limit).collect())
+        assert got == [("t", 0, 1, bytearray(b"a")), ("t", 0, 2, bytearray(b"a")), ("t", 1, 1, bytearray(b"b")),
+                       ("u", 0, 1, bytearray(b"c"))]

@@ -39,15 +39,31 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
     return reader.load()
 
 
-def once_per_offset(records: DataFrame) -> DataFrame:
+# Copied positions are broadcast only up to this many rows (about 40 bytes each).
+MAX_BROADCAST_POSITIONS = 1_000_000
+
+
+def once_per_offset(records: DataFrame, max_broadcast_positions: int = MAX_BROADCAST_POSITIONS) -> DataFrame:
     """Keep one record per (topic, partition, offset).
 
-    Exact copies of a whole record (the same position delivered twice) count once.
-    Copies of a message at *other* offsets are real redeliveries and are kept.  This
-    is a shuffle on the record position, which has no hot keys; partial aggregation
-    removes copies that sit in the same input split before the exchange.
+    Exact copies of a whole record (the same position delivered twice) count once;
+    copies of a message at *other* offsets are real redeliveries and are kept.
+
+    Copies are rare, so the records are not shuffled to find them: a narrow
+    aggregate over the three position columns (the value is never read) lists the
+    positions that occur more than once.  When that list is proven small it is
+    broadcast: records at other positions pass through untouched (anti-join), and
+    only records at copied positions are deduplicated.  Beyond the limit the job
+    falls back to a shuffle of all records on their position.
     """
-    return records.dropDuplicates(list(RECORD_KEY))
+    key = list(RECORD_KEY)
+    copied = records.groupBy(*key).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select(*key)
+    if copied.limit(max_broadcast_positions + 1).count() > max_broadcast_positions:
+        return records.dropDuplicates(key)
+    positions = F.broadcast(copied)
+    singles = records.join(positions, key, "left_anti")
+    repeated = records.join(positions, key, "left_semi").dropDuplicates(key)
+    return singles.unionByName(repeated)
 
 
 def start_position(records: DataFrame, mode: str = "earliest", start_ms: int | None = None,
