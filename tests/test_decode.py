@@ -203,10 +203,12 @@ def test_policy_explicit_nulls_match_plain_decoder(spark, odd_dir):
 
 
 def test_decode_plan_has_no_python_and_no_shuffle_after_dedupe(spark, odd_dir):
-    from tributary.plans.changelogs import topic_records
+    import os
+
+    from tributary.sources.topic import read_topic_archive
     from tributary.tables import ORDER_INFO
 
-    records = topic_records(spark, odd_dir, "oms-binlog", dedupe=False)
+    records = read_topic_archive(spark, os.path.join(odd_dir, "binlog_records.parquet"), "oms-binlog")
     plan = decode_changes(records, ORDER_INFO, database="shop", table="order_info")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "Exchange" not in plan

@@ -36,7 +36,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -101,14 +101,6 @@ def _text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def _is_string(v: Column) -> Column:
-    return kind(v) == F.lit("STRING")
-
-
-def _is_number(v: Column) -> Column:
-    return kind(v).rlike(_NUMBER_KIND)
-
-
 def _trim(s: Column) -> Column:
     return F.regexp_replace(s, _TRIM, "")
 
@@ -117,44 +109,6 @@ def _try_cast(c: Column, spark_type: str) -> Column:
     return c.try_cast(spark_type)
 
 
-def _integral(v: Column, spark_type: str, numbers_truncate: bool) -> Column:
-    text = _text(v)
-    from_text = F.when(text.rlike(_INTEGER_TEXT), _try_cast(_trim(text), spark_type))
-    if numbers_truncate:
-        from_number = F.try_variant_get(v, "$", spark_type)
-        number_ok = _is_number(v)
-    else:
-        from_number = _try_cast(text, spark_type)
-        number_ok = kind(v).rlike(_INTEGRAL_KIND)
-    return F.when(_is_string(v), from_text).when(number_ok, from_number)
-
-
-def _decimal(v: Column, dt: DecimalType) -> Column:
-    t = f"decimal({dt.precision},{dt.scale})"
-    text = _text(v)
-    return (F.when(_is_string(v), F.when(text.rlike(_DECIMAL_TEXT), _try_cast(text, t)))
-            .when(_is_number(v), F.try_variant_get(v, "$", t)))
-
-
-def _fractional(v: Column, spark_type: str) -> Column:
-    return (F.when(_is_string(v), _try_cast(_trim(_text(v)), spark_type))
-            .when(_is_number(v), F.try_variant_get(v, "$", spark_type)))
-
-
-def _boolean(v: Column) -> Column:
-    k = kind(v)
-    return (F.when(is_json_null(v), F.lit(None).cast("boolean"))
-            .when(k == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-            .when(k == "STRING", F.lower(_trim(_text(v))) == F.lit("true"))
-            .otherwise(F.lit(False)))
-
-
-def _string(v: Column) -> Column:
-    return (F.when(is_json_null(v), F.lit(None).cast("string"))
-            .when(_is_string(v), _text(v))
-            .otherwise(F.to_json(v)))
-
-
 def time_of_day_ms(text: Column) -> Column:
     """Milliseconds of the day for ``HH:mm:ss[.fraction]`` text; NULL for anything else."""
     h = F.regexp_extract(text, _TIME_TEXT, 1).try_cast("int")
@@ -180,47 +134,62 @@ def coerce(v: Column, dtype: DataType, timestamp_format: str = "SQL", time_as_ms
     ``time_as_ms`` marks an ``int`` column declared as TIME: it takes ``HH:mm:ss``
     text and holds milliseconds of the day.
     """
+    return coerce_parts(v, kind(v), _text(v), dtype, timestamp_format, time_as_ms)
+
+
+def coerce_parts(v: Column, k: Column, text: Column, dtype: DataType, timestamp_format: str = "SQL",
+                 time_as_ms: bool = False) -> Column:
+    """:func:`coerce` given the value's kind (``schema_of_variant``) and text, computed once upstream.
+
+    Jobs that type many columns project ``kind`` and ``text`` first, so each is
+    evaluated once per value instead of once per rule that looks at it.
+    """
+    is_string = k == F.lit("STRING")
+    is_number = k.rlike(_NUMBER_KIND)
+    absent = v.isNull() | (k == F.lit("VOID"))
     if isinstance(dtype, NullType):
         return F.lit(None)
     if isinstance(dtype, BooleanType):
-        return _boolean(v)
+        return (F.when(absent, F.lit(None).cast("boolean"))
+                .when(k == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
+                .when(is_string, F.lower(_trim(text)) == F.lit("true"))
+                .otherwise(F.lit(False)))
     if isinstance(dtype, IntegerType) and time_as_ms:
-        text = _text(v)
-        return F.when(_is_string(v), time_of_day_ms(text))
-    if isinstance(dtype, ByteType):
-        return _integral(v, "tinyint", numbers_truncate=False)
-    if isinstance(dtype, ShortType):
-        return _integral(v, "smallint", numbers_truncate=False)
-    if isinstance(dtype, IntegerType):
-        return _integral(v, "int", numbers_truncate=True)
-    if isinstance(dtype, LongType):
-        return _integral(v, "bigint", numbers_truncate=True)
-    if isinstance(dtype, FloatType):
-        return _fractional(v, "float")
-    if isinstance(dtype, DoubleType):
-        return _fractional(v, "double")
+        return F.when(is_string, time_of_day_ms(text))
+    if isinstance(dtype, (ByteType, ShortType, IntegerType, LongType)):
+        spark_type = {ByteType: "tinyint", ShortType: "smallint", IntegerType: "int", LongType: "bigint"}[type(dtype)]
+        from_text = F.when(text.rlike(_INTEGER_TEXT), _try_cast(_trim(text), spark_type))
+        if isinstance(dtype, (IntegerType, LongType)):
+            return F.when(is_string, from_text).when(is_number, F.try_variant_get(v, "$", spark_type))
+        return F.when(is_string, from_text).when(k.rlike(_INTEGRAL_KIND), _try_cast(text, spark_type))
+    if isinstance(dtype, (FloatType, DoubleType)):
+        spark_type = "float" if isinstance(dtype, FloatType) else "double"
+        return (F.when(is_string, _try_cast(_trim(text), spark_type))
+                .when(is_number, F.try_variant_get(v, "$", spark_type)))
     if isinstance(dtype, DecimalType):
-        return _decimal(v, dtype)
+        t = f"decimal({dtype.precision},{dtype.scale})"
+        return (F.when(is_string, F.when(text.rlike(_DECIMAL_TEXT), _try_cast(text, t)))
+                .when(is_number, F.try_variant_get(v, "$", t)))
     if isinstance(dtype, StringType):
-        return _string(v)
+        return (F.when(absent, F.lit(None).cast("string"))
+                .when(is_string, text)
+                .otherwise(F.to_json(v)))
     if isinstance(dtype, BinaryType):
-        return F.when(_is_string(v), F.try_to_binary(_text(v), F.lit("base64")))
+        return F.when(is_string, F.try_to_binary(text, F.lit("base64")))
     if isinstance(dtype, DateType):
-        text = _text(v)
-        return F.when(_is_string(v) & text.rlike(_DATE_TEXT), _try_cast(text, "date"))
+        return F.when(is_string & text.rlike(_DATE_TEXT), _try_cast(text, "date"))
     if isinstance(dtype, TimestampNTZType):
-        return F.when(_is_string(v), _timestamp_ntz_from_text(_text(v), timestamp_format))
+        return F.when(is_string, _timestamp_ntz_from_text(text, timestamp_format))
     if isinstance(dtype, TimestampType):
-        text = _text(v)
         local = F.regexp_replace(text, "Z$", "")
         shape = _SQL_TIMESTAMP_TEXT if timestamp_format == "SQL" else _ISO_TIMESTAMP_TEXT
-        return F.when(_is_string(v) & text.endswith("Z") & local.rlike(shape),
+        return F.when(is_string & text.endswith("Z") & local.rlike(shape),
                       _try_cast(F.regexp_replace(text, "T", " "), "timestamp"))
     if isinstance(dtype, YearMonthIntervalType):
-        months = _integral(v, "int", numbers_truncate=True)
+        months = coerce_parts(v, k, text, IntegerType())
         return F.make_ym_interval(F.lit(0), months)
     if isinstance(dtype, DayTimeIntervalType):
-        ms = _integral(v, "bigint", numbers_truncate=True)
+        ms = coerce_parts(v, k, text, LongType())
         return F.make_dt_interval(secs=(ms / F.lit(1000)).cast("decimal(18,6)"))
     if isinstance(dtype, ArrayType):
         elements = F.try_variant_get(v, "$", "array<variant>")
@@ -233,10 +202,28 @@ def coerce(v: Column, dtype: DataType, timestamp_format: str = "SQL", time_as_ms
     if isinstance(dtype, StructType):
         fields = [coerce(get_field(v, f.name), f.dataType, timestamp_format).alias(f.name)
                   for f in dtype.fields]
-        return F.when(kind(v).startswith("OBJECT"), F.struct(*fields))
+        return F.when(k.startswith("OBJECT"), F.struct(*fields))
     raise ValueError(f"unsupported declared type {dtype.simpleString()}")
 
 
+def typed_columns(df: DataFrame, sources: dict[str, tuple[Column, DataType, bool]],
+                  keep: list[str], timestamp_format: str = "SQL") -> DataFrame:
+    """Project typed columns in three steps: field values, their kinds and texts, typed values.
+
+    ``sources`` maps an output name to (variant value, declared type, time_as_ms).
+    Each step is its own projection, so values reused by several rules are computed
+    once per row inside whole-stage code generation.
+    """
+    names = list(sources)
+    step1 = df.select(*keep, *[sources[n][0].alias(f"_v_{n}") for n in names])
+    step2 = step1.select(*keep, *[F.col(f"_v_{n}") for n in names],
+                         *[kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in names],
+                         *[_text(F.col(f"_v_{n}")).alias(f"_t_{n}") for n in names])
+    return step2.select(*keep, *[F.col(f"_v_{n}") for n in names], *[
+        coerce_parts(F.col(f"_v_{n}"), F.col(f"_k_{n}"), F.col(f"_t_{n}"), sources[n][1], timestamp_format,
+                     sources[n][2]).cast(sources[n][1]).alias(n) for n in names])
+
+
 def is_bad(v: Column, typed: Column) -> Column:
     """True where a present, non-null JSON value failed to type (strict decoding rejects these)."""
     return ~is_json_null(v) & typed.isNull()

@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tributary.functions.json_types import coerce, get_field, kind
+from tributary.functions.json_types import get_field, kind, typed_columns
 
 CHANGE_TYPES = ("INSERT", "UPDATE", "DELETE")
 OPS = ("+I", "-U", "+U", "-D")
@@ -104,24 +104,26 @@ def _image_rows(type_col: Column, data: Column, old: Column) -> Column:
     return F.flatten(per_element)
 
 
-def _typed_columns(schema: StructType, old_nulls: str, timestamp_format: str,
-                   time_columns: Sequence[str]) -> list[Column]:
+def _typed_images(exploded: DataFrame, schema: StructType, old_nulls: str, timestamp_format: str,
+                  time_columns: Sequence[str], keep: list[str]) -> DataFrame:
+    """Type the after- and before-image of every exploded row, then pick the image by ``_op``."""
     if old_nulls not in ("unchanged", "explicit"):
         raise ValueError("old_nulls must be 'unchanged' or 'explicit'")
-    cols = []
-    for f in schema.fields:
+    sources = {}
+    for i, f in enumerate(schema.fields):
         is_time = f.name in time_columns
-        after_v = get_field(F.col("_r.after"), f.name)
-        before_v = get_field(F.col("_r.before"), f.name)
-        after = coerce(after_v, f.dataType, timestamp_format, is_time)
-        before = coerce(before_v, f.dataType, timestamp_format, is_time)
+        sources[f"a{i}"] = (get_field(F.col("_r.after"), f.name), f.dataType, is_time)
+        sources[f"b{i}"] = (get_field(F.col("_r.before"), f.name), f.dataType, is_time)
+    typed = typed_columns(exploded, sources, [*keep, "_r"], timestamp_format)
+    cols = []
+    for i, f in enumerate(schema.fields):
+        after, before = F.col(f"a{i}"), F.col(f"b{i}")
         if old_nulls == "unchanged":
             before_image = F.coalesce(before, after)
         else:
-            before_image = F.when(before_v.isNotNull(), before).otherwise(after)
-        value = F.when(F.col("_r._op") == "-U", before_image).otherwise(after)
-        cols.append(value.cast(f.dataType).alias(f.name))
-    return cols
+            before_image = F.when(F.col(f"_v_b{i}").isNotNull(), before).otherwise(after)
+        cols.append(F.when(F.col("_r._op") == "-U", before_image).otherwise(after).alias(f.name))
+    return typed.select(*keep, "_r", *cols)
 
 
 def _metadata_column(key: str) -> Column:
@@ -174,13 +176,6 @@ def decode_changes(
         raise ValueError("info_on must be 'insert' or 'all'")
     meta_cols = [_metadata_column(k) for k in metadata]
 
-    if not ignore_errors:
-        from tributary.operators.validate import fail_on_rejects
-
-        tables = {(database, table): schema} if database and table else None
-        records = fail_on_rejects(records, envelope=envelope, tables=tables, schema=schema,
-                                  time_columns=time_columns, timestamp_format=timestamp_format)
-
     parsed = parse_records(records, envelope)
     type_col = message_field("type")
     wanted = type_col.isin(*CHANGE_TYPES)
@@ -201,13 +196,14 @@ def decode_changes(
         *meta_cols,
         F.explode(rows).alias("_r"),
     )
-    typed = _typed_columns(schema, old_nulls, timestamp_format, time_columns)
+    keep = ["kafka_partition", "kafka_offset", *[f"info_{n}" for n in info], *metadata]
+    typed = _typed_images(exploded, schema, old_nulls, timestamp_format, time_columns, keep)
     if info_on == "insert":
         info_out = [F.when(F.col("_r._op") == "+I", F.col(f"info_{n}")).alias(f"info_{n}") for n in info]
     else:
         info_out = [F.col(f"info_{n}") for n in info]
-    return exploded.select(
-        *typed,
+    out = typed.select(
+        *[f.name for f in schema.fields],
         *info_out,
         *[F.col(k) for k in metadata],
         F.col("_r._op").alias("_op"),
@@ -215,6 +211,15 @@ def decode_changes(
         "kafka_offset",
         F.col("_r.row_index").alias("row_index"),
     )
+    if ignore_errors:
+        return out
+    from tributary.operators.validate import fail_on_rejects
+
+    tables = {(database, table): schema} if database and table else None
+    failures = fail_on_rejects(records, envelope=envelope, tables=tables, schema=schema,
+                               time_columns=time_columns, timestamp_format=timestamp_format)
+    filler = [F.lit(None).cast(out.schema[c].dataType).alias(c) for c in out.columns[len(schema.fields):]]
+    return out.unionByName(failures.select(*failures.columns, *filler))
 
 
 def image_rank(op: Column) -> Column:

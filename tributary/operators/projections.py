@@ -50,3 +50,15 @@ def stream_to_view(spark: SparkSession, df: DataFrame, name: str, columns: Seque
     """Name a (streaming or batch) DataFrame's columns and register it as a temporary view."""
     df.toDF(*columns).createOrReplaceTempView(name)
     return name
+
+
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, evaluated after ``df``'s projections.
+
+    A plain ``where`` is pushed below projections by the optimizer, which substitutes
+    every computed column it mentions; for columns derived from parsed JSON that would
+    parse the same text again inside the filter.  Exploding a one-element array that
+    is empty when the condition fails keeps rows without that rewrite.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.explode(F.when(condition, F.array(row))).alias("_row")).select("_row.*")

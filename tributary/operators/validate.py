@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tributary.functions.json_types import coerce, get_field, is_bad, kind
+from tributary.functions.json_types import get_field, is_bad, kind, typed_columns
 from tributary.operators.decode import message_field, value_text
 
 REASONS = ("tombstone", "not_json", "no_message", "no_table", "bad_type", "bad_shape", "bad_value")
@@ -28,50 +28,38 @@ def _is_object(v: Column) -> Column:
     return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
 
 
-def _row_has_bad_value(element: Column, schema: StructType, time_columns: Sequence[str],
-                       timestamp_format: str) -> Column:
-    bad = F.lit(False)
-    for f in schema.fields:
-        v = get_field(element, f.name)
-        bad = bad | F.coalesce(is_bad(v, coerce(v, f.dataType, timestamp_format, f.name in time_columns)),
-                               F.lit(False))
-    return bad
-
-
-def _any_bad(elements: Column, schema: StructType, time_columns: Sequence[str], timestamp_format: str) -> Column:
-    return F.coalesce(F.exists(elements, lambda e: _row_has_bad_value(e, schema, time_columns, timestamp_format)),
-                      F.lit(False))
-
-
 def reject_reasons(records: DataFrame, *, envelope: bool | Column, tables: Mapping[tuple[str, str], StructType],
                    time_columns: Sequence[str] = (), timestamp_format: str = "SQL") -> DataFrame:
-    """Add ``reason`` (NULL for an accepted or skipped record) to each record.
+    """Rejected records only: ``topic, partition, offset, reason``.
 
     ``envelope`` is a bool or a boolean column (per record, for mixed topics).
-    ``tables`` maps (database, table) to the declared schema.
+    ``tables`` maps (database, table) to the declared schema.  Record-level reasons
+    are flat column expressions.  Records that pass them have their elements
+    exploded (the condition sits inside the ``explode``, so nothing is re-parsed by a
+    pushed-down filter) and every declared field typed in staged projections; records
+    with a bad value are the distinct positions of failing elements.  The two reject
+    sets are disjoint, so they are unioned: no join back over all records.
     """
     env_col = envelope if isinstance(envelope, Column) else F.lit(bool(envelope))
     parsed = F.try_parse_json(value_text(records))
-    df = records.withColumn("_top", parsed)
+    topic = F.col("topic") if "topic" in records.columns else F.lit(None).cast("string").alias("topic")
+    df = records.select(topic, "partition", "offset", "value", parsed.alias("_top"))
     msg_v = F.try_variant_get(F.col("_top"), "$.message", "variant")
     inner = F.try_parse_json(F.when(kind(msg_v) == "STRING", F.try_variant_get(msg_v, "$", "string"))
                              .when(msg_v.isNotNull() & ~F.is_variant_null(msg_v), F.to_json(msg_v)))
-    df = df.withColumn("_has_message", msg_v.isNotNull() & ~F.coalesce(F.is_variant_null(msg_v), F.lit(False)))
-    df = df.withColumn("_msg", F.when(env_col, inner).otherwise(F.col("_top")))
+    df = df.select("*", (msg_v.isNotNull() & ~F.coalesce(F.is_variant_null(msg_v), F.lit(False)))
+                   .alias("_has_message"), F.when(env_col, inner).otherwise(F.col("_top")).alias("_msg"))
     database = message_field("database")
     table = message_field("table")
     type_col = message_field("type")
     data = message_field("data", "array<variant>")
     old = message_field("old", "array<variant>")
 
-    declared = F.lit(False)
-    bad_value = F.lit(False)
-    for (db, tb), schema in tables.items():
+    names = list(tables)
+    table_id = None
+    for i, (db, tb) in enumerate(names):
         this = (database == db) & (table == tb)
-        declared = declared | this
-        check = _any_bad(data, schema, time_columns, timestamp_format) | \
-            F.when(type_col == "UPDATE", _any_bad(old, schema, time_columns, timestamp_format)).otherwise(False)
-        bad_value = bad_value | (this & check)
+        table_id = F.when(this, F.lit(i)) if table_id is None else table_id.when(this, F.lit(i))
 
     def all_objects(arr: Column) -> Column:
         return F.coalesce(F.forall(arr, lambda e: _is_object(e)), F.lit(False))
@@ -86,24 +74,47 @@ def reject_reasons(records: DataFrame, *, envelope: bool | Column, tables: Mappi
         .when(env_col & ~F.col("_has_message"), F.lit("no_message"))
         .when(~_is_object(F.col("_msg")), F.lit("not_json"))
         .when(database.isNull() | table.isNull(), F.lit("no_table"))
-        .when(~declared, F.lit(None))
+        .when(F.col("_table_id").isNull(), F.lit(None))
         .when(~(type_col.isin("INSERT", "UPDATE", "DELETE", "CREATE")) | type_col.isNull(), F.lit("bad_type"))
         .when(bad_shape, F.lit("bad_shape"))
-        .when(change & bad_value, F.lit("bad_value"))
     )
-    return df.withColumn("reason", reason).drop("_top", "_has_message", "_msg")
+    staged = df.withColumn("_table_id", table_id).withColumn("reason", reason) \
+        .select("topic", "partition", "offset", "_msg", "_table_id", "reason")
+    to_check = F.when(F.col("reason").isNull() & F.col("_table_id").isNotNull() & change, F.concat(
+        data, F.when(type_col == "UPDATE", old).otherwise(F.array().cast("array<variant>"))))
+    elements = staged.select("topic", "partition", "offset", "_table_id", F.explode(to_check).alias("_e"))
+
+    sources = {}
+    for i, (db, tb) in enumerate(names):
+        for j, f in enumerate(tables[(db, tb)].fields):
+            sources[f"t{i}f{j}"] = (F.when(F.col("_table_id") == i, get_field(F.col("_e"), f.name)), f.dataType,
+                                    f.name in time_columns)
+    typed = typed_columns(elements, sources, ["topic", "partition", "offset"], timestamp_format)
+    bad = F.lit(False)
+    for n in sources:
+        bad = bad | F.coalesce(is_bad(F.col(f"_v_{n}"), F.col(n)), F.lit(False))
+    value_rejects = typed.where(bad).select("topic", "partition", "offset").distinct() \
+        .withColumn("reason", F.lit("bad_value"))
+    # An explode of a conditional array instead of a filter: a filter would be pushed below
+    # the projections and repeat the JSON parse in every reference to it.
+    record_rejects = staged.select("topic", "partition", "offset", F.explode(
+        F.when(F.col("reason").isNotNull(), F.array(F.col("reason")))).alias("reason"))
+    return record_rejects.unionByName(value_rejects)
 
 
 def fail_on_rejects(records: DataFrame, *, envelope: bool, tables: Mapping[tuple[str, str], StructType] | None,
                     schema: StructType, time_columns: Sequence[str] = (), timestamp_format: str = "SQL") -> DataFrame:
-    """Pass records through, failing the job at the first one a strict decode rejects.
+    """Rows that make the job fail when any record would be rejected by a strict decode.
 
-    The check sits in a filter so the optimizer cannot prune it away.
+    Returns a DataFrame with ``schema``'s columns that is empty when every record is
+    accepted; evaluating it raises an error naming the first reject it meets.  A
+    strict decode unions it with its output, so the check runs with the job and
+    cannot be pruned away.
     """
     if not tables:
         raise ValueError("strict decoding needs database and table to be set")
-    checked = reject_reasons(records, envelope=envelope, tables=tables, time_columns=time_columns,
+    rejects = reject_reasons(records, envelope=envelope, tables=tables, time_columns=time_columns,
                              timestamp_format=timestamp_format)
-    ok = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("strict decode rejected record: "), F.col("reason"))))
-    return checked.where(ok).drop("reason")
+    position = F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    message = F.concat(F.lit("strict decode rejected record "), position, F.lit(": "), F.col("reason"))
+    return rejects.select(*[F.raise_error(message).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.decode import decode_changes
-from tributary.session import table_path
-from tributary.sources.topic import once_per_offset, read_topic_archive
+from tributary.session import configure, table_path
+from tributary.sources.topic import once_per_offset, read_topic_archive, spread_over_cores
 from tributary.tables import SOURCE_TABLES, SourceTable, source_table
 
 RECORDS = "binlog_records"
@@ -23,8 +23,10 @@ RECORDS = "binlog_records"
 
 def topic_records(spark: SparkSession, sf_dir: str, topics: str | tuple[str, ...] | None = None,
                   dedupe: bool = True) -> DataFrame:
+    configure(spark)
     records = read_topic_archive(spark, table_path(sf_dir, RECORDS), topics)
-    return once_per_offset(records) if dedupe else records
+    records = once_per_offset(records) if dedupe else records
+    return spread_over_cores(records)
 
 
 def table_changes(records: DataFrame, table: SourceTable, *, info: Iterable[str] = (),

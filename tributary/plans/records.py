@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.json_types import kind
 from tributary.operators.decode import value_text
+from tributary.operators.projections import keep_rows
 from tributary.operators.sequence import offset_bucket, running_max_before, top_k_per_group
 from tributary.plans.changelogs import all_table_changes, topic_records
 from tributary.session import configure
@@ -21,13 +22,12 @@ WATERMARK_DELAY_MS = 5000
 
 
 def with_messages(records: DataFrame, enveloped_topic: str = ENVELOPED_TOPIC) -> DataFrame:
-    """Add ``_msg``: the parsed change message when it is a JSON object, else NULL."""
+    """Records whose change message is a JSON object, with ``_msg`` the parsed message."""
     parsed = F.try_parse_json(value_text(records))
     inner = F.try_parse_json(F.try_variant_get(parsed, "$.message", "string"))
     msg = F.when(F.col("topic") == enveloped_topic, inner).otherwise(parsed)
     out = records.withColumn("_msg", msg)
-    return out.withColumn("_msg", F.when(F.coalesce(kind(F.col("_msg")).startswith("OBJECT"), F.lit(False)),
-                                         F.col("_msg")))
+    return keep_rows(out, F.coalesce(kind(F.col("_msg")).startswith("OBJECT"), F.lit(False)))
 
 
 def _field(name: str, spark_type: str = "string") -> Column:
@@ -71,18 +71,18 @@ def envelope_md5_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     msg_v = F.try_variant_get(F.col("_env"), "$.message", "variant")
     md5_v = F.try_variant_get(F.col("_env"), "$.md5", "variant")
     batch_v = F.try_variant_get(F.col("_env"), "$.batch_id", "variant")
-    rows = env.where((kind(msg_v) == "STRING") & (kind(md5_v) == "STRING")).select(
+    rows = keep_rows(env, (kind(msg_v) == "STRING") & (kind(md5_v) == "STRING")).select(
         F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         F.when(kind(batch_v) == "STRING", F.try_variant_get(batch_v, "$", "string"))
          .when(~F.is_variant_null(batch_v), F.to_json(batch_v)).alias("batch_id"),
         F.try_variant_get(md5_v, "$", "string").alias("md5"),
         F.md5(F.encode(F.try_variant_get(msg_v, "$", "string"), "UTF-8")).alias("computed_md5"))
-    return rows.where(F.lower(F.col("md5")) != F.col("computed_md5"))
+    return keep_rows(rows, F.lower(F.col("md5")) != F.col("computed_md5"))
 
 
 def change_volume_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Messages and changed rows per topic, source table, change type and commit hour."""
-    msgs = with_messages(topic_records(spark, sf_dir)).where(F.col("_msg").isNotNull())
+    msgs = with_messages(topic_records(spark, sf_dir))
     data = F.try_variant_get(F.col("_msg"), "$.data", "array<variant>")
     rows = msgs.select(
         "topic", _string_field("database").alias("database"), _string_field("table").alias("table"),
@@ -100,12 +100,12 @@ def capture_latency_quantiles(spark: SparkSession, sf_dir: str, accuracy: int =
     ``percentile_approx`` keeps a bounded sketch per group (rank error about
     1/accuracy of the count), so a table with billions of messages still fits.
     """
-    msgs = with_messages(topic_records(spark, sf_dir)).where(F.col("_msg").isNotNull())
+    msgs = with_messages(topic_records(spark, sf_dir))
     es = _numeric_es()
     rows = msgs.select(F.concat(_string_field("database"), F.lit("."), _string_field("table")).alias("db_table"),
                        (F.unix_millis("timestamp") - es).alias("latency_ms"),
                        _string_field("table").alias("_t"), es.alias("_es"))
-    rows = rows.where(F.col("_es").isNotNull() & F.col("_t").isNotNull())
+    rows = keep_rows(rows, F.col("_es").isNotNull() & F.col("_t").isNotNull())
     q = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
     agg = rows.groupBy("db_table").agg(F.count("*").cast("bigint").alias("messages"), q.alias("_q"))
     return agg.select("db_table", "messages", *[F.col("_q")[i].cast("bigint").alias(n)
@@ -119,10 +119,10 @@ def late_change_report(spark: SparkSession, sf_dir: str, delay_ms: int = WATERMA
     greatest earlier commit time less the delay; the running maximum is computed in
     offset buckets so one busy partition is spread over many tasks.
     """
-    msgs = with_messages(topic_records(spark, sf_dir)).where(F.col("_msg").isNotNull())
+    msgs = with_messages(topic_records(spark, sf_dir))
     rows = msgs.select("topic", "partition", "offset", _string_field("database").alias("database"),
-                       _string_field("table").alias("table"), _numeric_es().alias("es")) \
-               .where(F.col("es").isNotNull())
+                       _string_field("table").alias("table"), _numeric_es().alias("es"))
+    rows = keep_rows(rows, F.col("es").isNotNull())
     rows = running_max_before(rows, ["topic", "partition"], F.col("offset"),
                               offset_bucket("partition", "offset"), F.col("es"), name="_prior")
     wm = F.col("_prior") - F.lit(delay_ms)
@@ -135,8 +135,8 @@ def late_change_report(spark: SparkSession, sf_dir: str, delay_ms: int = WATERMA
 
 def schema_change_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Schema-change messages (CREATE and ALTER) for review by table owners."""
-    msgs = with_messages(topic_records(spark, sf_dir)).where(F.col("_msg").isNotNull())
-    rows = msgs.where(_field("type").isin("CREATE", "ALTER") & (kind(F.try_variant_get(
+    msgs = with_messages(topic_records(spark, sf_dir))
+    rows = keep_rows(msgs, _field("type").isin("CREATE", "ALTER") & (kind(F.try_variant_get(
         F.col("_msg"), "$.type", "variant")) == "STRING"))
     return rows.select("topic", "partition", "offset", _string_field("database").alias("database"),
                        _string_field("table").alias("table"), _field("type").alias("type"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.json_types import kind
+from tributary.operators.projections import keep_rows
 
 _INTEGRAL_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 
@@ -59,9 +60,9 @@ def checkpoint_offsets(logs: DataFrame) -> DataFrame:
     offsets = logs.where(F.col("log") == "offsets").withColumn("_lines", _source_lines(F.col("content")))
     meta_ok = F.coalesce(kind(F.try_parse_json(F.element_at("_lines", 2))).startswith("OBJECT"), F.lit(False))
     sources = F.slice("_lines", 3, F.greatest(F.size("_lines") - 2, F.lit(0)))
-    complete = offsets.where(
-        (F.size("_lines") >= 3) & (F.element_at("_lines", 1) == "v1") & meta_ok
-        & F.forall(sources, _valid_position_line)).select("checkpoint", "batch_id", sources.alias("_sources"))
+    complete = keep_rows(offsets, (F.size("_lines") >= 3) & (F.element_at("_lines", 1) == "v1") & meta_ok
+                         & F.forall(sources, _valid_position_line)) \
+        .select("checkpoint", "batch_id", sources.alias("_sources"))
     commits = logs.where(F.col("log") == "commits").select("checkpoint", "batch_id").distinct()
     usable = complete.join(commits, ["checkpoint", "batch_id"], "inner")
     newest = usable.groupBy("checkpoint").agg(F.max_by(F.struct("batch_id", "_sources"), "batch_id").alias("_b"))

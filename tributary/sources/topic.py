@@ -27,6 +27,19 @@ def read_topic_archive(spark: SparkSession, path: str, topics: str | tuple[str,
     return df
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when its scan yields fewer splits.
+
+    Decoding is CPU-bound JSON work; a small export stored in a few row groups would
+    otherwise run on a few cores.  Large inputs already have one split per 128 MB and
+    are returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
                       starting_offsets: str = "earliest", **options: str) -> DataFrame:
     """Read live topics as a stream, values cast to text by the decoder downstream."""
