@@ -220,7 +220,9 @@ def test_once_per_offset_keeps_redeliveries_and_drops_exact_copies(spark):
 
     rows = [("t", 0, 1, b"a"), ("t", 0, 1, b"a"), ("t", 0, 2, b"a"), ("t", 1, 1, b"b"), ("u", 0, 1, b"c")]
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
-    for limit in (10, 0):  # broadcast path and shuffle fallback
-        got = sorted(tuple(r) for r in once_per_offset(df, max_broadcast_positions=limit).collect())
+    # Shuffle for small input; broadcast path; shuffle fallback beyond the broadcast limit.
+    for limit, small in ((10, 1 << 30), (10, 0), (0, 0)):
+        got = sorted(tuple(r) for r in once_per_offset(df, max_broadcast_positions=limit,
+                                                       small_input_bytes=small).collect())
         assert got == [("t", 0, 1, bytearray(b"a")), ("t", 0, 2, bytearray(b"a")), ("t", 1, 1, bytearray(b"b")),
                        ("u", 0, 1, bytearray(b"c"))]

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tributary.operators.decode import decode_changes
 from tributary.session import configure, table_path
@@ -22,19 +23,25 @@ RECORDS = "binlog_records"
 
 
 def topic_records(spark: SparkSession, sf_dir: str, topics: str | tuple[str, ...] | None = None,
-                  dedupe: bool = True) -> DataFrame:
+                  dedupe: bool = True, spread: bool = True) -> DataFrame:
+    """Records of the archived topics, once per position, spread over all cores when small."""
     configure(spark)
-    records = read_topic_archive(spark, table_path(sf_dir, RECORDS), topics)
-    records = once_per_offset(records) if dedupe else records
-    return spread_over_cores(records)
+    scan = read_topic_archive(spark, table_path(sf_dir, RECORDS), topics)
+    records = once_per_offset(scan) if dedupe else scan
+    return spread_over_cores(records, scan) if spread else records
 
 
 def table_changes(records: DataFrame, table: SourceTable, *, info: Iterable[str] = (),
                   info_on: str = "insert", metadata: Iterable[str] = (),
-                  old_nulls: str = "unchanged") -> DataFrame:
-    """Lenient changelog of one captured table from its own topic's records."""
+                  old_nulls: str = "unchanged", columns: Iterable[str] | None = None) -> DataFrame:
+    """Lenient changelog of one captured table from its own topic's records.
+
+    ``columns`` limits the typed columns; the rows are the same whatever is declared,
+    since a bad value never drops a row.
+    """
     own = records.where(F.col("topic") == table.topic)
-    return decode_changes(own, table.schema, envelope=table.enveloped, database=table.database,
+    schema = table.schema if columns is None else StructType([table.schema[c] for c in columns])
+    return decode_changes(own, schema, envelope=table.enveloped, database=table.database,
                           table=table.table, info=info, info_on=info_on, metadata=metadata,
                           old_nulls=old_nulls)
 
@@ -74,13 +81,15 @@ def all_table_changes(spark: SparkSession, sf_dir: str, metadata: Iterable[str]
 
     Columns: ``database``, ``table``, ``key_text`` (primary key values as text in key
     order, joined by ``|``; NULL when a part is NULL), the requested metadata, and the
-    position columns.  Records are read and deduplicated once for all tables.
+    position columns.
     """
     metadata = list(metadata)
-    records = topic_records(spark, sf_dir)
     parts = []
     for t in SOURCE_TABLES:
-        ch = table_changes(records, t, metadata=metadata)
+        # Each table reads its own topic, so the topic filter reaches the scan; tables that
+        # share a topic share the same record plan, which Spark runs once and reuses.
+        ch = table_changes(topic_records(spark, sf_dir, t.topic, spread=False), t, metadata=metadata,
+                           columns=t.keys)
         key_parts = [F.col(k).cast("string") for k in t.keys]
         any_null = F.lit(False)
         for k in t.keys:

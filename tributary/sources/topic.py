@@ -27,17 +27,20 @@ def read_topic_archive(spark: SparkSession, path: str, topics: str | tuple[str,
     return df
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's cores when its scan yields fewer splits.
+def spread_over_cores(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when its input scan yields fewer splits.
 
     Decoding is CPU-bound JSON work; a small export stored in a few row groups would
     otherwise run on a few cores.  Large inputs already have one split per 128 MB and
-    are returned unchanged (no shuffle).
+    are returned unchanged (no shuffle).  The split count is taken from ``scan`` (the
+    bare file scan under ``df``), which only plans file splits and runs nothing.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    source = scan if scan is not None else df
+    key = (_plan_key(source), -cores)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = source.rdd.getNumPartitions() < cores
+    return df.repartition(cores) if _SIZE_CHECKS[key] else df
 
 
 def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
@@ -55,8 +58,33 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
 # Copied positions are broadcast only up to this many rows (about 40 bytes each).
 MAX_BROADCAST_POSITIONS = 1_000_000
 
+# Size checks already made in this process, by the semantic hash of the checked plan.
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
+def _plan_key(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().analyzed().semanticHash())
+
+
+def _too_many(df: DataFrame, limit: int) -> bool:
+    """Whether ``df`` has more than ``limit`` rows; a bounded count, remembered per plan."""
+    key = (_plan_key(df), limit)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(limit + 1).count() > limit
+    return _SIZE_CHECKS[key]
+
 
-def once_per_offset(records: DataFrame, max_broadcast_positions: int = MAX_BROADCAST_POSITIONS) -> DataFrame:
+# Below this estimated input size a plain shuffle on the position is cheaper than extra stages.
+SMALL_INPUT_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes for scans; runs nothing)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def once_per_offset(records: DataFrame, max_broadcast_positions: int = MAX_BROADCAST_POSITIONS,
+                    small_input_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
     """Keep one record per (topic, partition, offset).
 
     Exact copies of a whole record (the same position delivered twice) count once;
@@ -67,11 +95,15 @@ def once_per_offset(records: DataFrame, max_broadcast_positions: int = MAX_BROAD
     positions that occur more than once.  When that list is proven small it is
     broadcast: records at other positions pass through untouched (anti-join), and
     only records at copied positions are deduplicated.  Beyond the limit the job
-    falls back to a shuffle of all records on their position.
+    falls back to a shuffle of all records on their position.  Inputs estimated below
+    ``small_input_bytes`` take that shuffle directly: it is cheaper than the extra
+    stages at that size.
     """
     key = list(RECORD_KEY)
+    if estimated_bytes(records) <= small_input_bytes:
+        return records.dropDuplicates(key)
     copied = records.groupBy(*key).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select(*key)
-    if copied.limit(max_broadcast_positions + 1).count() > max_broadcast_positions:
+    if _too_many(copied, max_broadcast_positions):
         return records.dropDuplicates(key)
     positions = F.broadcast(copied)
     singles = records.join(positions, key, "left_anti")
