@@ -167,4 +167,4 @@ def test_wide_column_scan_newest_values(spark):
                                                             "ext": ("vip_level",)}).collect()}
     assert got["1"]["info"]["user_sex"] == "F" and got["1"]["ext"] is None
     assert got["2"]["info"] is None and got["2"]["ext"]["vip_level"] == "3"
-    assert "3" not in got
+    assert got["3"]["info"] is None and got["3"]["ext"] is None

@@ -73,22 +73,26 @@ def orders_end_of_day_state(spark: SparkSession, sf_dir: str, first_day: str = "
     changes = order_changes(spark, sf_dir, info=False, metadata=("es",))
     changes = changes.where(F.col("id").isNotNull() & F.col("es").isNotNull())
     changes = changes.withColumn("_day", F.to_date(F.timestamp_millis("es")))
-    # Last change per (key, commit day): a partial aggregate, so hot keys shrink map-side.
+    # Last change per (key, commit day), by change order: a partial aggregate.
     per_day = (changes.groupBy("id", "_day")
-               .agg(F.max_by(F.struct("_op", "status", "amount"), change_order()).alias("_last")))
-    # The state set on _day holds until the key's next change day; a key has at most one
-    # row per day here, so the per-key window is bounded by the number of days.
-    nxt = F.lead("_day").over(Window.partitionBy("id").orderBy("_day"))
+               .agg(F.max(F.struct(change_order().alias("o"), F.struct("_op", "status", "amount").alias("v")))
+                    .alias("_last")))
+    # The state after day d is the latest change, in change order, among all commit days <= d:
+    # a late message committed on an earlier day can still be the latest change.  A key has at
+    # most one row per day here, so its window is bounded by the number of days.
+    by_day = Window.partitionBy("id").orderBy("_day")
+    upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     spans = per_day.select(
-        "_last", F.greatest(F.col("_day"), first).alias("_from"),
-        F.least(F.coalesce(F.date_sub(nxt, 1), last), last).alias("_to"),
-    ).where(F.col("_last._op").isin("+I", "+U"))
+        F.max("_last").over(upto).getField("v").alias("_state"),
+        F.greatest(F.col("_day"), first).alias("_from"),
+        F.least(F.coalesce(F.date_sub(F.lead("_day").over(by_day), 1), last), last).alias("_to"),
+    ).where(F.col("_state._op").isin("+I", "+U"))
     live = spans.where(F.col("_from") <= F.col("_to")).select(
-        "_last", F.explode(F.sequence("_from", "_to")).alias("day"))
-    return (live.groupBy("day", F.col("_last.status").alias("status"))
+        "_state", F.explode(F.sequence("_from", "_to")).alias("day"))
+    return (live.groupBy("day", F.col("_state.status").alias("status"))
             .agg(F.count("*").cast("bigint").alias("live_orders"),
-                 F.sum("_last.amount").cast("decimal(24,2)").alias("total_amount")))
+                 F.sum("_state.amount").cast("decimal(24,2)").alias("total_amount")))
 
 
 def order_changes_console(spark: SparkSession, sf_dir: str) -> DataFrame:
