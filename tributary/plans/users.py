@@ -18,6 +18,20 @@ POSITION = ["_op", "kafka_partition", "kafka_offset", "row_index"]
 INFO_QUALIFIERS = ("user_id", "user_age", "user_sex")
 EXT_QUALIFIERS = ("vip_level", "tags")
 
+# Reference SQL (DuckDB, over a view named user_cells) for the wide-column scan; tests compare with it.
+WIDE_COLUMN_SCAN_SQL = """
+SELECT rowkey,
+  CASE WHEN bool_or(family = 'info' AND qualifier IN ('user_id', 'user_age', 'user_sex')) THEN {
+    'user_id': arg_max(value, version) FILTER (WHERE family = 'info' AND qualifier = 'user_id'),
+    'user_age': arg_max(value, version) FILTER (WHERE family = 'info' AND qualifier = 'user_age'),
+    'user_sex': arg_max(value, version) FILTER (WHERE family = 'info' AND qualifier = 'user_sex')} END AS info,
+  CASE WHEN bool_or(family = 'ext' AND qualifier IN ('vip_level', 'tags')) THEN {
+    'vip_level': arg_max(value, version) FILTER (WHERE family = 'ext' AND qualifier = 'vip_level'),
+    'tags': arg_max(value, version) FILTER (WHERE family = 'ext' AND qualifier = 'tags')} END AS ext
+FROM user_cells
+GROUP BY rowkey
+"""
+
 
 def read_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     configure(spark)

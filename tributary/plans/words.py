@@ -15,6 +15,48 @@ LINES = "word_lines"
 LINE_BUCKET = 1 << 16
 TIME_BUCKET_MS = 3_600_000
 
+# Reference SQL (DuckDB, over a view named word_lines) for the word jobs; tests compare with it.
+TOKENS_SQL = """
+WITH lines AS (
+  SELECT line_id, sent_at,
+         CASE WHEN value IS NULL THEN []::VARCHAR[]
+              WHEN value = '' THEN ['']
+              WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS toks
+  FROM word_lines),
+tokens AS (
+  SELECT line_id, sent_at, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS token_index,
+         unnest(toks) AS word
+  FROM lines)
+"""
+
+RUNNING_WORD_COUNT_SQL = TOKENS_SQL + """
+SELECT line_id, token_index, word,
+       count(*) OVER (PARTITION BY word ORDER BY line_id, token_index
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_count
+FROM tokens
+"""
+
+TOP_WORDS_SQL = TOKENS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY total DESC, word) AS INTEGER) AS rank, word, total
+FROM (SELECT word, count(*) AS total FROM tokens WHERE word <> '' GROUP BY word)
+QUALIFY rank <= 20
+"""
+
+WORD_VIEW_SQL = TOKENS_SQL + """
+SELECT line_id, token_index, word AS name FROM tokens
+"""
+
+WORD_INACTIVITY_SQL = TOKENS_SQL + """
+SELECT word, count, sent_at + INTERVAL 60 SECOND AS fired_at
+FROM (
+  SELECT word, sent_at,
+         sum(n) OVER (PARTITION BY word ORDER BY sent_at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count,
+         lead(sent_at) OVER (PARTITION BY word ORDER BY sent_at) AS next_at
+  FROM (SELECT word, sent_at, count(*) AS n FROM tokens GROUP BY word, sent_at))
+WHERE next_at IS NULL OR next_at - sent_at > INTERVAL 60 SECOND
+"""
+
 
 def read_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     configure(spark)
