@@ -41,7 +41,7 @@ def register_named_table(spark: SparkSession, database: str, table: str, local_n
     Fails when the named table does not exist.
     """
     full = f"{database}.{table}"
-    if not spark.catalog.tableExists(table, database):
+    if not spark.catalog.tableExists(full):
         raise ValueError(f"table {full} does not exist")
     spark.table(full).createOrReplaceTempView(local_name)
     return spark.table(local_name)
