@@ -158,3 +158,40 @@ def test_upsert_sink_writes_each_key_once(spark, tmp_path):
 
 def test_records_of_helper_reads_topic(spark, odd_dir):
     assert all(r["topic"] == "crm-binlog" for r in records_of(spark, odd_dir, "crm-binlog"))
+
+
+def test_catalog_archive_stream_commits_finished_days(spark, odd_dir, tmp_path):
+    from tributary.streaming.archive import start_catalog_archive
+    from tributary.streaming.sources import read_record_files
+
+    src = spark.read.parquet(os.path.join(odd_dir, "binlog_records.parquet")).where("topic = 'oms-binlog'")
+    incoming = str(tmp_path / "incoming")
+    src.where("offset % 2 = 0").coalesce(1).write.parquet(incoming, mode="append")
+    src.where("offset % 2 = 1").coalesce(1).write.parquet(incoming, mode="append")
+    location, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    q = start_catalog_archive(read_record_files(spark, incoming, max_files_per_trigger=1), "archive_test.oms_stream",
+                              location, ckpt, available_now=True)
+    q.awaitTermination()
+    # Replaying from the checkpoint adds nothing.
+    q = start_catalog_archive(read_record_files(spark, incoming, max_files_per_trigger=1), "archive_test.oms_stream",
+                              location, ckpt, available_now=True)
+    q.awaitTermination()
+    spark.catalog.refreshTable("archive_test.oms_stream")
+    table = spark.table("archive_test.oms_stream")
+    rows = archive.topic_archive_hive(spark, odd_dir)
+    latest = rows.agg(F.max(F.to_timestamp("event_time"))).first()[0]
+    # A day is committed once the greatest envelope time is past its start plus one hour.
+    committed = rows.where(F.col("dt").isNotNull() & (
+        F.to_timestamp(F.concat("dt", F.lit(" 01:00:00"))) < F.lit(latest)))
+    cols = ["batch_id", "message", "event_time", "md5", "es", "ts", "dt"]
+    assert _multiset(table.select(*cols), cols) == _multiset(committed.select(*cols), cols)
+    day_dir = os.path.join(location, f"dt={committed.first()['dt']}")
+    assert os.path.exists(os.path.join(day_dir, "_SUCCESS"))
+
+
+def test_text_lines_sink(spark, tmp_path):
+    from tributary.sinks.files import write_text_lines
+
+    df = spark.createDataFrame([("+I[1, 2, null]",), ("-D[3, 4, null]",)], "line string")
+    write_text_lines(df, str(tmp_path / "out"))
+    assert sorted(r[0] for r in spark.read.text(str(tmp_path / "out")).collect()) == sorted(r[0] for r in df.collect())
