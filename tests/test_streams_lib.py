@@ -48,3 +48,28 @@ def test_fanout_stream_matches_batch_counts(spark, odd_dir, tmp_path):
     want = Counter({(r["database"], r["table"], r["_op"]): r["rows"]
                     for r in records.changelog_fanout_counts(spark, odd_dir).collect()})
     assert got == want
+
+
+def test_lookup_enrich_stream_sees_dimension_at_batch_time(spark, odd_dir, tmp_path):
+    from tributary.operators.decode import decode_changes
+    from tributary.operators.joins import newest_cells
+    from tributary.streaming.enrich import start_lookup_enrich
+    from tributary.streaming.sources import once_per_offset_stream
+    from tributary.tables import USER_INFO
+
+    src = spark.read.parquet(os.path.join(odd_dir, "binlog_records.parquet")).where("topic = 'crm-binlog'")
+    incoming = str(tmp_path / "in")
+    src.coalesce(1).write.parquet(incoming)
+    changes = decode_changes(once_per_offset_stream(read_record_files(spark, incoming)), USER_INFO, envelope=False,
+                             database="crm", table="user_info")
+    cells = spark.read.parquet(os.path.join(odd_dir, "user_cells.parquet"))
+    out = str(tmp_path / "out")
+    start_lookup_enrich(changes, lambda: newest_cells(cells, "info", ("user_sex", "user_age")), "id", out,
+                        str(tmp_path / "ckpt")).awaitTermination()
+    got = spark.read.parquet(out)
+    from tributary.plans import users
+
+    want = users.user_changes_lookup_enrich(spark, odd_dir)
+    cols = ["rowkey", "id", "name", "_op", "kafka_partition", "kafka_offset", "row_index"]
+    assert Counter(tuple(r[c] for c in cols) for r in got.collect()) == \
+        Counter(tuple(r[c] for c in cols) for r in want.collect())

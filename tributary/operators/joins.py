@@ -46,7 +46,7 @@ def lookup_join(facts: DataFrame, fact_key: Column, dimension: DataFrame, dim_ke
 
 def temporal_join(facts: DataFrame, fact_key: Column, fact_time_ms: Column, versions: DataFrame,
                   version_key: str, version_time_ms: str, value_columns: Sequence[str],
-                  bucket_ms: int = 86_400_000, matched_name: str = "_matched_key") -> DataFrame:
+                  bucket_ms: int = 3_600_000, matched_name: str = "_matched_key") -> DataFrame:
     """As-of left join: each fact gets, per value column, its newest version at or before the fact.
 
     ``versions`` has ``version_key``, ``version_time_ms`` and ``value_columns`` (NULL where a
