@@ -8,6 +8,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+
+# Python turns Spark timestamps into local datetimes; compare them in UTC everywhere.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession

@@ -8,7 +8,7 @@ from datetime import timezone
 import duckdb
 import pytest
 
-from tributary.plans import users, words
+from tributary.plans import archive, records, users, words
 
 CASES = [
     ("word_count_running", words.word_count_running, words.RUNNING_WORD_COUNT_SQL),
@@ -43,3 +43,30 @@ def test_job_matches_reference_sql(spark, odd_dir, small_dir, which, name, job,
     folder = odd_dir if which == "odd" else small_dir
     got = [tuple(_norm(x) for x in r) for r in job(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(_duck(folder, sql), key=repr)
+
+
+RECORD_CASES = [
+    ("change_volume_by_hour", records.change_volume_by_hour, records.CHANGE_VOLUME_BY_HOUR_SQL),
+    ("schema_change_log", records.schema_change_log, records.SCHEMA_CHANGE_LOG_SQL),
+    ("late_change_report", records.late_change_report, records.LATE_CHANGE_REPORT_SQL),
+    ("redelivery_report", records.redelivery_report, records.REDELIVERY_REPORT_SQL),
+    ("json_source_envelopes", records.json_source_envelopes, records.JSON_SOURCE_ENVELOPES_SQL),
+    ("envelope_md5_check", records.envelope_md5_check, records.ENVELOPE_MD5_CHECK_SQL),
+    ("topic_archive_parquet", archive.topic_archive_parquet, archive.TOPIC_ARCHIVE_SQL),
+]
+
+
+def _duck_records(folder, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    path = os.path.join(folder, "binlog_records.parquet")
+    con.execute(f"CREATE VIEW binlog_records AS SELECT * FROM read_parquet('{path}')")
+    return [tuple(_norm(x) for x in row) for row in con.sql(sql).fetchall()]
+
+
+@pytest.mark.parametrize("name,job,sql", RECORD_CASES, ids=[c[0] for c in RECORD_CASES])
+@pytest.mark.parametrize("which", ["odd", "small"])
+def test_record_report_matches_reference_sql(spark, odd_dir, small_dir, which, name, job, sql):
+    folder = odd_dir if which == "odd" else small_dir
+    got = [tuple(_norm(x) for x in r) for r in job(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(_duck_records(folder, sql), key=repr)

@@ -20,6 +20,107 @@ from tributary.tables import ENVELOPED_TOPIC
 
 WATERMARK_DELAY_MS = 5000
 
+# Reference SQL (DuckDB, over a view named binlog_records) for the record reports; tests
+# compare the jobs with it.  MESSAGES_SQL keeps one record per position and exposes the
+# change message (the envelope's message on the enveloped topic) when it is a JSON object.
+MESSAGES_SQL = """
+WITH recs AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", value,
+         try_cast(try(decode(value)) AS JSON) AS top
+  FROM binlog_records),
+msgs AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         CASE WHEN topic = 'oms-binlog' THEN
+                CASE WHEN json_type(top, '$.message') = 'VARCHAR'
+                     THEN try_cast(json_extract_string(top, '$.message') AS JSON) END
+              ELSE top END AS m
+  FROM recs WHERE json_type(top) = 'OBJECT'),
+messages AS (
+  SELECT topic, "partition", "offset", "timestamp", m,
+         CASE json_type(m, '$.database') WHEN 'VARCHAR' THEN json_extract_string(m, '$.database')
+              WHEN 'NULL' THEN NULL ELSE CAST(json_extract(m, '$.database') AS VARCHAR) END AS database,
+         CASE json_type(m, '$.table') WHEN 'VARCHAR' THEN json_extract_string(m, '$.table')
+              WHEN 'NULL' THEN NULL ELSE CAST(json_extract(m, '$.table') AS VARCHAR) END AS "table",
+         CASE json_type(m, '$.type') WHEN 'VARCHAR' THEN json_extract_string(m, '$.type')
+              WHEN 'NULL' THEN NULL ELSE CAST(json_extract(m, '$.type') AS VARCHAR) END AS type,
+         CASE WHEN json_type(m, '$.es') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(json_extract(m, '$.es') AS BIGINT) END AS es
+  FROM msgs WHERE json_type(m) = 'OBJECT')
+"""
+
+CHANGE_VOLUME_BY_HOUR_SQL = MESSAGES_SQL + """
+SELECT topic, database, "table", type, to_timestamp(es // 3600000 * 3600) AS hour, count(*) AS messages,
+       sum(CASE WHEN json_type(m, '$.data') = 'ARRAY' THEN json_array_length(m, '$.data') ELSE 0 END) AS rows
+FROM messages
+GROUP BY ALL
+"""
+
+SCHEMA_CHANGE_LOG_SQL = MESSAGES_SQL + """
+SELECT topic, "partition" AS partition, "offset" AS offset, database, "table", type,
+       CASE json_type(m, '$.sql') WHEN 'VARCHAR' THEN json_extract_string(m, '$.sql')
+            WHEN 'NULL' THEN NULL ELSE CAST(json_extract(m, '$.sql') AS VARCHAR) END AS sql,
+       to_timestamp(es / 1000) AS es_time,
+       CASE WHEN json_type(m, '$.isDdl') = 'BOOLEAN' THEN CAST(json_extract(m, '$.isDdl') AS BOOLEAN) END AS is_ddl
+FROM messages
+WHERE json_type(m, '$.type') = 'VARCHAR' AND type IN ('CREATE', 'ALTER')
+"""
+
+LATE_CHANGE_REPORT_SQL = MESSAGES_SQL + """, scored AS (
+  SELECT topic, database, "table", es,
+         max(es) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS wm
+  FROM messages WHERE es IS NOT NULL)
+SELECT topic, database, "table", count(*) AS messages, count(*) FILTER (WHERE es < wm) AS late,
+       max(wm - es) FILTER (WHERE es < wm) AS max_lateness_ms
+FROM scored
+GROUP BY ALL
+"""
+
+REDELIVERY_REPORT_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value
+  FROM binlog_records WHERE value IS NOT NULL),
+g AS (
+  SELECT topic, "partition", value, min("offset") AS first_offset, count(*) AS copies
+  FROM r GROUP BY ALL HAVING count(*) > 1)
+SELECT r.topic, r."partition" AS partition, r."offset" AS offset, g.first_offset, g.copies
+FROM r JOIN g ON r.topic = g.topic AND r."partition" = g."partition" AND r.value = g.value
+WHERE r."offset" > g.first_offset
+"""
+
+ENVELOPES_SQL = """
+WITH recs AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", try_cast(try(decode(value)) AS JSON) AS top
+  FROM binlog_records WHERE topic = 'oms-binlog'),
+envelopes AS (
+  SELECT "partition" AS kafka_partition, "offset" AS kafka_offset, top,
+         CASE json_type(top, '$.batch_id') WHEN 'VARCHAR' THEN json_extract_string(top, '$.batch_id')
+              WHEN 'NULL' THEN NULL ELSE CAST(json_extract(top, '$.batch_id') AS VARCHAR) END AS batch_id,
+         CASE json_type(top, '$.time') WHEN 'VARCHAR' THEN json_extract_string(top, '$.time')
+              WHEN 'NULL' THEN NULL ELSE CAST(json_extract(top, '$.time') AS VARCHAR) END AS time,
+         CASE json_type(top, '$.message') WHEN 'VARCHAR' THEN json_extract_string(top, '$.message')
+              WHEN 'NULL' THEN NULL ELSE CAST(json_extract(top, '$.message') AS VARCHAR) END AS message,
+         CASE json_type(top, '$.md5') WHEN 'VARCHAR' THEN json_extract_string(top, '$.md5')
+              WHEN 'NULL' THEN NULL ELSE CAST(json_extract(top, '$.md5') AS VARCHAR) END AS md5,
+         CASE WHEN json_type(top, '$.timestamp') IN ('UBIGINT', 'BIGINT')
+                THEN CAST(json_extract(top, '$.timestamp') AS BIGINT)
+              WHEN json_type(top, '$.timestamp') = 'VARCHAR'
+                   AND regexp_matches(json_extract_string(top, '$.timestamp'), '^\\s*[+-]?[0-9]+\\s*$')
+                THEN TRY_CAST(trim(json_extract_string(top, '$.timestamp')) AS BIGINT) END AS timestamp
+  FROM recs WHERE json_type(top) = 'OBJECT')
+"""
+
+JSON_SOURCE_ENVELOPES_SQL = ENVELOPES_SQL + """
+SELECT kafka_partition, kafka_offset, batch_id, time, message, md5, timestamp FROM envelopes
+"""
+
+ENVELOPE_MD5_CHECK_SQL = ENVELOPES_SQL + """
+SELECT kafka_partition, kafka_offset, batch_id, md5, md5(message) AS computed_md5
+FROM envelopes
+WHERE json_type(top, '$.message') = 'VARCHAR' AND json_type(top, '$.md5') = 'VARCHAR'
+  AND lower(md5) <> md5(message)
+"""
+
 
 def with_messages(records: DataFrame, enveloped_topic: str = ENVELOPED_TOPIC) -> DataFrame:
     """Records whose change message is a JSON object, with ``_msg`` the parsed message."""
