@@ -53,6 +53,8 @@ RECORD_CASES = [
     ("json_source_envelopes", records.json_source_envelopes, records.JSON_SOURCE_ENVELOPES_SQL),
     ("envelope_md5_check", records.envelope_md5_check, records.ENVELOPE_MD5_CHECK_SQL),
     ("topic_archive_parquet", archive.topic_archive_parquet, archive.TOPIC_ARCHIVE_SQL),
+    ("topic_archive_hive", archive.topic_archive_hive, archive.HIVE_ARCHIVE_SQL),
+    ("archive_partition_commit", archive.archive_partition_commit, archive.PARTITION_COMMIT_SQL),
 ]
 
 
