@@ -59,11 +59,13 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
 MAX_BROADCAST_POSITIONS = 1_000_000
 
 # Size checks already made in this process, by the semantic hash of the checked plan.
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+_SIZE_CHECKS: dict[tuple, bool] = {}
 
 
-def _plan_key(df: DataFrame) -> int:
-    return int(df._jdf.queryExecution().analyzed().semanticHash())
+def _plan_key(df: DataFrame) -> tuple[int, int]:
+    """The plan's semantic hash and size estimate: a grown input is checked again."""
+    qe = df._jdf.queryExecution()
+    return int(qe.analyzed().semanticHash()), int(str(qe.optimizedPlan().stats().sizeInBytes()))
 
 
 def _too_many(df: DataFrame, limit: int) -> bool:
