@@ -156,3 +156,60 @@ def test_checkpoint_audit_picks_newest_committed_complete_batch(spark):
     logs = spark.createDataFrame(rows, "checkpoint string, log string, batch_id bigint, content string")
     got = sorted(tuple(r) for r in checkpoint_offsets(logs).collect())
     assert got == [("c1", 0, "t", 0, 5), ("c1", 0, "t", 1, 7), ("c2", 0, "t", 0, 1)]
+
+
+def _strict_reason(r, schemas):
+    """First reject reason of one record under the strict rules, or None."""
+    if r["value"] is None:
+        return "tombstone"
+    top = bf.parse_json(r["value"].decode("utf-8", errors="replace"))
+    if not isinstance(top, dict):
+        return "not_json"
+    if r["topic"] == "oms-binlog":
+        if "message" not in top or top["message"] is None:
+            return "no_message"
+        m = top["message"]
+        msg = bf.parse_json(m) if isinstance(m, str) else m
+    else:
+        msg = top
+    if not isinstance(msg, dict):
+        return "not_json"
+    db, tb = msg.get("database"), msg.get("table")
+    if db is None or tb is None:
+        return "no_table"
+    schema = schemas.get((db, tb))
+    if schema is None:
+        return None
+    typ = msg.get("type")
+    if typ not in ("INSERT", "UPDATE", "DELETE", "CREATE"):
+        return "bad_type"
+    if typ == "CREATE":
+        return None
+    data, old = msg.get("data"), msg.get("old")
+    if not isinstance(data, list) or not all(isinstance(e, dict) for e in data):
+        return "bad_shape"
+    if typ == "UPDATE" and (not isinstance(old, list) or not all(isinstance(e, dict) for e in old)
+                            or len(old) < len(data)):
+        return "bad_shape"
+    elements = data + (old if typ == "UPDATE" else [])
+    for e in elements:
+        for c, t in schema:
+            v = e.get(c, bf.MISSING)
+            if v is not bf.MISSING and v is not None and bf.type_value(v, t) is None:
+                return "bad_value"
+    return None
+
+
+def test_strict_validation_reasons_match_plain(spark, odd_dir):
+    from tests.test_aggregates import MEMBER_SCHEMA
+    from tests.test_decode import BILL_SCHEMA, POLICY_SCHEMA
+    from tributary.plans import quality
+
+    schemas = {("shop", "order_info"): ORDER_SCHEMA, ("insure", "policy_pay"): POLICY_SCHEMA,
+               ("shop", "bill_line"): BILL_SCHEMA, ("shop", "member_bill"): MEMBER_SCHEMA,
+               ("crm", "user_info"): [("id", "bigint"), ("name", "string"), ("update_time", "timestamp")]}
+    expected = sorted((r["topic"], r["partition"], r["offset"], reason)
+                      for r in bf.once_per_offset(records_of(spark, odd_dir))
+                      if (reason := _strict_reason(r, schemas)) is not None)
+    got = sorted(tuple(r) for r in quality.decode_strict_validation(spark, odd_dir).collect())
+    assert got == expected

@@ -35,10 +35,10 @@ def reject_reasons(records: DataFrame, *, envelope: bool | Column, tables: Mappi
     ``envelope`` is a bool or a boolean column (per record, for mixed topics).
     ``tables`` maps (database, table) to the declared schema.  Record-level reasons
     are flat column expressions.  Records that pass them have their elements
-    exploded (the condition sits inside the ``explode``, so nothing is re-parsed by a
-    pushed-down filter) and every declared field typed in staged projections; records
-    with a bad value are the distinct positions of failing elements.  The two reject
-    sets are disjoint, so they are unioned: no join back over all records.
+    exploded in the same generator that carries the record itself (conditions sit
+    inside the ``explode``, so no pushed-down filter re-parses anything), every declared
+    field is typed in staged projections, and only rejected rows are deduplicated: the
+    records are scanned and parsed once.
     """
     env_col = envelope if isinstance(envelope, Column) else F.lit(bool(envelope))
     parsed = F.try_parse_json(value_text(records))
@@ -82,24 +82,26 @@ def reject_reasons(records: DataFrame, *, envelope: bool | Column, tables: Mappi
         .select("topic", "partition", "offset", "_msg", "_table_id", "reason")
     to_check = F.when(F.col("reason").isNull() & F.col("_table_id").isNotNull() & change, F.concat(
         data, F.when(type_col == "UPDATE", old).otherwise(F.array().cast("array<variant>"))))
-    elements = staged.select("topic", "partition", "offset", "_table_id", F.explode(to_check).alias("_e"))
+    # One generator pass: position 0 carries the record (and its record-level reason), the
+    # following positions carry the elements whose values are checked.
+    rows = staged.select("topic", "partition", "offset", "_table_id", "reason", F.posexplode(
+        F.concat(F.array(F.lit(None).cast("variant")), F.coalesce(to_check, F.array().cast("array<variant>")))
+    ).alias("_pos", "_e"))
 
     sources = {}
     for i, (db, tb) in enumerate(names):
         for j, f in enumerate(tables[(db, tb)].fields):
             sources[f"t{i}f{j}"] = (F.when(F.col("_table_id") == i, get_field(F.col("_e"), f.name)), f.dataType,
                                     f.name in time_columns)
-    typed = typed_columns(elements, sources, ["topic", "partition", "offset"], timestamp_format)
+    typed = typed_columns(rows, sources, ["topic", "partition", "offset", "reason", "_pos"], timestamp_format)
     bad = F.lit(False)
     for n in sources:
         bad = bad | F.coalesce(is_bad(F.col(f"_v_{n}"), F.col(n)), F.lit(False))
-    value_rejects = typed.where(bad).select("topic", "partition", "offset").distinct() \
-        .withColumn("reason", F.lit("bad_value"))
-    # An explode of a conditional array instead of a filter: a filter would be pushed below
-    # the projections and repeat the JSON parse in every reference to it.
-    record_rejects = staged.select("topic", "partition", "offset", F.explode(
-        F.when(F.col("reason").isNotNull(), F.array(F.col("reason")))).alias("reason"))
-    return record_rejects.unionByName(value_rejects)
+    found = F.when(F.col("_pos") == 0, F.col("reason")).when(bad, F.lit("bad_value"))
+    # Record-level and value rejects are disjoint per record; only rejected rows are deduplicated.
+    rejects = typed.select("topic", "partition", "offset", F.explode(
+        F.when(found.isNotNull(), F.array(found))).alias("reason"))
+    return rejects.distinct()
 
 
 def fail_on_rejects(records: DataFrame, *, envelope: bool, tables: Mapping[tuple[str, str], StructType] | None,
