@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -130,3 +131,19 @@ def test_retail_upsert_fits_columns_by_position(spark, odd_dir):
     got = retail.retail_lines_upsert(spark, odd_dir)
     assert got.columns[:3] == ["billdtlid", "billid", "ordercode"]
     assert got.count() == retail.current_bill_lines(spark, odd_dir).count()
+
+
+def test_all_table_keys_match_per_table_decodes(spark, odd_dir):
+    from tributary.plans.changelogs import all_table_changes, table_changes, topic_records
+    from tributary.tables import SOURCE_TABLES
+
+    expected = Counter()
+    for t in SOURCE_TABLES:
+        ch = table_changes(topic_records(spark, odd_dir, t.topic), t, metadata=("es",))
+        for r in ch.collect():
+            parts = [None if r[k] is None else str(r[k]) for k in t.keys]
+            key = None if any(p is None for p in parts) else "|".join(parts)
+            expected[(t.database, t.table, key, r["es"], r["_op"], r["kafka_partition"], r["kafka_offset"],
+                      r["row_index"])] += 1
+    got = Counter(tuple(r) for r in all_table_changes(spark, odd_dir).collect())
+    assert got == expected

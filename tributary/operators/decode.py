@@ -241,3 +241,56 @@ def change_order(partition: str = "kafka_partition", offset: str = "kafka_offset
 def sign(op: Column) -> Column:
     """+1 for ``+I`` and ``+U``, -1 for ``-U`` and ``-D``."""
     return F.when(op.isin("+I", "+U"), F.lit(1)).otherwise(F.lit(-1))
+
+
+def decode_keys(records: DataFrame, tables: Sequence, envelope: bool, metadata: Iterable[str] = ()) -> DataFrame:
+    """Changelog rows of several tables from one pass over a topic, with their primary keys.
+
+    ``tables`` are objects with ``database``, ``table``, ``schema`` and ``keys``.  Each
+    record is parsed once; images are emitted for whichever listed table its message
+    names, under the same lenient rules as :func:`decode_changes`, and only the key
+    columns are typed.  Output: ``database, table, key_text`` (key values as text joined
+    by ``|``, NULL when a part is NULL), the requested metadata, ``_op`` and positions.
+    """
+    metadata = list(metadata)
+    meta_cols = [_metadata_column(k) for k in metadata]
+    parsed = parse_records(records, envelope)
+    type_col = message_field("type")
+    db_col, tb_col = message_field("database"), message_field("table")
+    table_id = None
+    for i, t in enumerate(tables):
+        this = (db_col == t.database) & (tb_col == t.table)
+        table_id = F.when(this, F.lit(i)) if table_id is None else table_id.when(this, F.lit(i))
+    wanted = type_col.isin(*CHANGE_TYPES) & table_id.isNotNull()
+    data = message_field("data", "array<variant>")
+    old = message_field("old", "array<variant>")
+    exploded = parsed.select(
+        F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
+        table_id.alias("_table_id"), *meta_cols,
+        F.explode(F.when(wanted, _image_rows(type_col, data, old))).alias("_r"))
+    sources = {}
+    for i, t in enumerate(tables):
+        for j, k in enumerate(t.keys):
+            field = t.schema[k]
+            pick = F.col("_table_id") == i
+            sources[f"a{i}_{j}"] = (F.when(pick, get_field(F.col("_r.after"), k)), field.dataType, False)
+            sources[f"b{i}_{j}"] = (F.when(pick, get_field(F.col("_r.before"), k)), field.dataType, False)
+    keep = ["kafka_partition", "kafka_offset", "_table_id", *metadata]
+    typed = typed_columns(exploded, sources, [*keep, "_r"])
+    key_text, database, table = None, None, None
+    for i, t in enumerate(tables):
+        parts = []
+        for j, _ in enumerate(t.keys):
+            after, before = F.col(f"a{i}_{j}"), F.col(f"b{i}_{j}")
+            parts.append(F.when(F.col("_r._op") == "-U", F.coalesce(before, after)).otherwise(after).cast("string"))
+        any_null = F.lit(False)
+        for p in parts:
+            any_null = any_null | p.isNull()
+        text = F.when(~any_null, F.concat_ws("|", *parts))
+        pick = F.col("_table_id") == i
+        key_text = F.when(pick, text) if key_text is None else key_text.when(pick, text)
+        database = F.when(pick, F.lit(t.database)) if database is None else database.when(pick, F.lit(t.database))
+        table = F.when(pick, F.lit(t.table)) if table is None else table.when(pick, F.lit(t.table))
+    return typed.select(database.alias("database"), table.alias("table"), key_text.alias("key_text"),
+                        *metadata, F.col("_r._op").alias("_op"), "kafka_partition", "kafka_offset",
+                        F.col("_r.row_index").alias("row_index"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tributary.operators.decode import decode_changes
+from tributary.operators.decode import decode_changes, decode_keys
 from tributary.session import configure, table_path
 from tributary.sources.topic import once_per_offset, read_topic_archive, spread_over_cores
 from tributary.tables import SOURCE_TABLES, SourceTable, source_table
@@ -81,23 +81,14 @@ def all_table_changes(spark: SparkSession, sf_dir: str, metadata: Iterable[str]
 
     Columns: ``database``, ``table``, ``key_text`` (primary key values as text in key
     order, joined by ``|``; NULL when a part is NULL), the requested metadata, and the
-    position columns.
+    position columns.  Each topic is read and parsed once for all tables it carries.
     """
     metadata = list(metadata)
     parts = []
-    for t in SOURCE_TABLES:
-        # Each table reads its own topic, so the topic filter reaches the scan; tables that
-        # share a topic share the same record plan, which Spark runs once and reuses.
-        ch = table_changes(topic_records(spark, sf_dir, t.topic, spread=False), t, metadata=metadata,
-                           columns=t.keys)
-        key_parts = [F.col(k).cast("string") for k in t.keys]
-        any_null = F.lit(False)
-        for k in t.keys:
-            any_null = any_null | F.col(k).isNull()
-        key_text = F.when(~any_null, F.concat_ws("|", *key_parts))
-        parts.append(ch.select(F.lit(t.database).alias("database"), F.lit(t.table).alias("table"),
-                               key_text.alias("key_text"), *metadata,
-                               "_op", "kafka_partition", "kafka_offset", "row_index"))
+    for topic in dict.fromkeys(t.topic for t in SOURCE_TABLES):
+        tables = [t for t in SOURCE_TABLES if t.topic == topic]
+        records = topic_records(spark, sf_dir, topic, spread=False)
+        parts.append(decode_keys(records, tables, envelope=tables[0].enveloped, metadata=metadata))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
