@@ -29,6 +29,28 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def recommended_settings(executors: int, cores_per_executor: int, input_bytes: int) -> dict[str, str]:
+    """Session settings for a cluster run over about ``input_bytes`` of topic exports.
+
+    * Shuffle partitions: enough for ~200 MB per partition of shuffled data, at least two
+      waves of tasks; adaptive execution coalesces small ones.
+    * Scan splits of 128 MB, so decoding (CPU-bound JSON work) has one task per split.
+    * Streaming state in RocksDB, so per-word and per-key state is not bounded by heap.
+    """
+    slots = max(1, executors * cores_per_executor)
+    partitions = max(2 * slots, input_bytes // (200 * 1024 * 1024))
+    return {
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(200 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tributary",
                   shuffle_partitions: int | None = None, extra: dict[str, str] | None = None) -> SparkSession:
     """A session for local runs and tests; clusters pass their own settings through ``extra``."""
