@@ -32,13 +32,14 @@ def configure(spark: SparkSession) -> SparkSession:
 def recommended_settings(executors: int, cores_per_executor: int, input_bytes: int) -> dict[str, str]:
     """Session settings for a cluster run over about ``input_bytes`` of topic exports.
 
-    * Shuffle partitions: enough for ~200 MB per partition of shuffled data, at least two
-      waves of tasks; adaptive execution coalesces small ones.
+    * Shuffle partitions: about 200 MB of input per partition, at least two waves of
+      tasks and at most 200,000 (beyond that the per-shuffle bookkeeping dominates;
+      sort-based shuffles spill); adaptive execution coalesces small ones.
     * Scan splits of 128 MB, so decoding (CPU-bound JSON work) has one task per split.
     * Streaming state in RocksDB, so per-word and per-key state is not bounded by heap.
     """
     slots = max(1, executors * cores_per_executor)
-    partitions = max(2 * slots, input_bytes // (200 * 1024 * 1024))
+    partitions = min(200_000, max(2 * slots, input_bytes // (200 * 1024 * 1024)))
     return {
         "spark.sql.shuffle.partitions": str(int(partitions)),
         "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
