@@ -8,7 +8,7 @@ from datetime import timezone
 import duckdb
 import pytest
 
-from tributary.plans import archive, records, users, words
+from tributary.plans import archive, offsets, records, users, words
 
 CASES = [
     ("word_count_running", words.word_count_running, words.RUNNING_WORD_COUNT_SQL),
@@ -72,3 +72,21 @@ def test_record_report_matches_reference_sql(spark, odd_dir, small_dir, which, n
     folder = odd_dir if which == "odd" else small_dir
     got = [tuple(_norm(x) for x in r) for r in job(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(_duck_records(folder, sql), key=repr)
+
+
+OFFSET_CASES = [
+    ("checkpoint_offset_audit", offsets.checkpoint_offset_audit, offsets.CHECKPOINT_OFFSET_AUDIT_SQL),
+    ("consumer_lag_by_partition", offsets.consumer_lag_by_partition, offsets.CONSUMER_LAG_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", OFFSET_CASES, ids=[c[0] for c in OFFSET_CASES])
+@pytest.mark.parametrize("which", ["odd", "small"])
+def test_offset_audit_matches_reference_sql(spark, odd_dir, small_dir, which, name, job, sql):
+    folder = odd_dir if which == "odd" else small_dir
+    con = duckdb.connect()
+    for table in ("offset_logs", "binlog_records"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(folder, table + '.parquet')}')")
+    want = [tuple(row) for row in con.sql(sql).fetchall()]
+    got = [tuple(r) for r in job(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
