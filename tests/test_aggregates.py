@@ -154,3 +154,40 @@ def test_schema_change_log_and_envelopes(spark, odd_dir):
 def test_decimal_sums_are_exact(spark, odd_dir):
     got = [r["total_amount"] for r in orders.open_order_value_by_pay_type(spark, odd_dir).collect()]
     assert all(v is None or isinstance(v, Decimal) for v in got)
+
+
+def test_latency_quantiles_within_rank_tolerance(spark, odd_dir):
+    import math
+
+    latencies = defaultdict(list)
+    for r, m in _messages(records_of(spark, odd_dir)):
+        es = m.get("es")
+        if isinstance(es, int) and not isinstance(es, bool) and m.get("table") is not None \
+                and m.get("database") is not None:
+            ts_ms = int(r["timestamp"].timestamp() * 1000)
+            latencies[f"{m['database']}.{m['table']}"].append(ts_ms - es)
+    got = {r["db_table"]: r for r in records.capture_latency_quantiles(spark, odd_dir).collect()}
+    assert set(got) == set(latencies)
+    for table, values in latencies.items():
+        s = sorted(values)
+        n = len(s)
+        assert got[table]["messages"] == n
+        for q, col in ((0.5, "p50_ms"), (0.95, "p95_ms"), (0.99, "p99_ms")):
+            target = max(1, math.ceil(q * n))
+            ranks = [i + 1 for i, v in enumerate(s) if v == got[table][col]]
+            assert any(abs(rank - target) <= 0.01 * n for rank in ranks), (table, q)
+
+
+def test_distinct_keys_within_five_percent(spark, odd_dir):
+    from tributary.plans.changelogs import all_table_changes
+
+    exact = defaultdict(set)
+    for r in all_table_changes(spark, odd_dir).collect():
+        if r["_op"] in ("+I", "+U", "-D") and r["key_text"] is not None:
+            day = None if r["es"] is None else datetime.fromtimestamp(r["es"] / 1000, tz=timezone.utc).date()
+            exact[(f"{r['database']}.{r['table']}", day)].add(r["key_text"])
+    got = {(r["db_table"], r["day"]): r["keys_approx"]
+           for r in records.distinct_changed_keys_approx(spark, odd_dir).collect()}
+    assert set(got) == set(exact)
+    for k, keys in exact.items():
+        assert abs(got[k] - len(keys)) <= 0.05 * len(keys), k
