@@ -195,3 +195,23 @@ def test_text_lines_sink(spark, tmp_path):
     df = spark.createDataFrame([("+I[1, 2, null]",), ("-D[3, 4, null]",)], "line string")
     write_text_lines(df, str(tmp_path / "out"))
     assert sorted(r[0] for r in spark.read.text(str(tmp_path / "out")).collect()) == sorted(r[0] for r in df.collect())
+
+
+def test_quarantine_split_and_topic_shaped_messages(spark, odd_dir):
+    from tributary.operators.encode import to_topic_records
+    from tributary.operators.validate import split_quarantine
+    from tributary.plans.changelogs import topic_records
+    from tributary.tables import SOURCE_TABLES
+
+    records = topic_records(spark, odd_dir, spread=False)
+    tables = {(t.database, t.table): t.schema for t in SOURCE_TABLES}
+    accepted, rejects = split_quarantine(records, envelope=F.col("topic") == "oms-binlog", tables=tables)
+    assert accepted.count() + rejects.count() == records.count()
+    assert accepted.join(rejects, ["topic", "partition", "offset"]).count() == 0
+
+    changes = orders.order_changes(spark, odd_dir, info=False)
+    encoded = changelog_encode(changes, [c for c, _ in ORDER_SCHEMA])
+    shaped = to_topic_records(encoded, "orders-plain", key=F.col("kafka_offset"))
+    row = shaped.first()
+    assert row["topic"] == "orders-plain" and isinstance(row["value"], (bytes, bytearray))
+    assert json.loads(bytes(row["value"]).decode())["type"] in ("INSERT", "DELETE")

@@ -120,3 +120,14 @@ def fail_on_rejects(records: DataFrame, *, envelope: bool, tables: Mapping[tuple
     position = F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
     message = F.concat(F.lit("strict decode rejected record "), position, F.lit(": "), F.col("reason"))
     return rejects.select(*[F.raise_error(message).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def split_quarantine(records: DataFrame, *, envelope: bool | Column,
+                     tables: Mapping[tuple[str, str], StructType]) -> tuple[DataFrame, DataFrame]:
+    """(accepted records, rejects with reason): write the rejects to a quarantine table and
+    decode the accepted ones.  Rejects are few; the accepted side is an anti-join on the
+    record position, with the rejects broadcast by Spark when its size estimate allows."""
+    rejects = reject_reasons(records, envelope=envelope, tables=tables)
+    accepted = records.join(rejects.select("topic", "partition", "offset"), ["topic", "partition", "offset"],
+                            "left_anti")
+    return accepted, rejects
