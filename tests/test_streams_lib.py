@@ -73,3 +73,20 @@ def test_lookup_enrich_stream_sees_dimension_at_batch_time(spark, odd_dir, tmp_p
     cols = ["rowkey", "id", "name", "_op", "kafka_partition", "kafka_offset", "row_index"]
     assert Counter(tuple(r[c] for c in cols) for r in got.collect()) == \
         Counter(tuple(r[c] for c in cols) for r in want.collect())
+
+
+def test_stream_dedupe_within_watermark(spark, tmp_path):
+    from tributary.streaming.sources import once_per_offset_stream
+
+    rows = [(None, b"v", "t", 0, o, datetime(2026, 3, 1, 0, 0, o, tzinfo=timezone.utc), 0) for o in range(4)]
+    df = spark.createDataFrame(rows + rows[:2], "key binary, value binary, topic string, partition int, "
+                                                "offset bigint, timestamp timestamp, timestampType int")
+    incoming = str(tmp_path / "in")
+    df.coalesce(1).write.parquet(incoming)
+    for n, kw in enumerate(({}, {"within": "1 hour"})):
+        out = str(tmp_path / f"out{n}")
+        q = (once_per_offset_stream(read_record_files(spark, incoming), **kw).select("offset").writeStream
+             .format("parquet").option("path", out).option("checkpointLocation", str(tmp_path / f"c{n}"))
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        assert sorted(r[0] for r in spark.read.parquet(out).collect()) == [0, 1, 2, 3]
