@@ -90,3 +90,24 @@ def test_stream_dedupe_within_watermark(spark, tmp_path):
              .trigger(availableNow=True).start())
         q.awaitTermination()
         assert sorted(r[0] for r in spark.read.parquet(out).collect()) == [0, 1, 2, 3]
+
+
+def test_keyed_sink_rewrites_changed_buckets_and_deletes_emptied_groups(spark, tmp_path):
+    from decimal import Decimal
+
+    from tributary.streaming.keyed_aggregate import apply_to_keyed_sink, read_keyed_sink
+
+    path = str(tmp_path / "sink")
+    schema = "k string, _live bigint, _total decimal(38,2), _live_values bigint"
+
+    def batch(rows):
+        return spark.createDataFrame([(k, n, None if t is None else Decimal(t), m) for k, n, t, m in rows], schema)
+
+    apply_to_keyed_sink(batch([("a", 1, 5, 1), ("b", 2, 7, 2), (None, 1, None, 0)]), 0, path, ["k"], buckets=4)
+    second = batch([("a", 0, 0, 0), ("c", 1, 1, 1)])
+    apply_to_keyed_sink(second, 1, path, ["k"], buckets=4)
+    apply_to_keyed_sink(second, 1, path, ["k"], buckets=4)  # a replay changes nothing
+    got = sorted(((r["k"], r["_live"]) for r in read_keyed_sink(spark, path, schema).collect()), key=repr)
+    assert got == sorted([("b", 2), (None, 1), ("c", 1)], key=repr)
+    apply_to_keyed_sink(batch([("b", 0, 0, 0), (None, 0, None, 0), ("c", 0, 0, 0)]), 2, path, ["k"], buckets=4)
+    assert read_keyed_sink(spark, path, schema).count() == 0

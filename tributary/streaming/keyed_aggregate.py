@@ -6,11 +6,12 @@ the shuffle).  In ``update`` mode each micro-batch emits only the groups it chan
 the sink applies them by key: groups whose live count reached zero are *deleted*,
 not left stale.
 
-The keyed sink here is a versioned Parquet table: micro-batch ``b`` writes the full
-keyed table as ``version=<b>`` computed from the newest version before ``b`` plus the
-batch's changed groups.  Replaying ``b`` after a failure rewrites the same version
-from the same inputs, so the sink is idempotent per micro-batch.  Readers take the
-newest version.  A production sink with primary keys (a column store, a key-value
+The keyed sink here is a bucketed, versioned Parquet table: keys are hashed into
+buckets, and micro-batch ``b`` rewrites only the buckets holding changed groups, as
+``version=<b>/bucket=<n>``, from each bucket's newest earlier version plus the
+changes.  Replaying ``b`` after a failure rewrites the same folders from the same
+inputs, so the sink is idempotent per micro-batch; work per batch follows the keys
+it changed, not the size of the table.  Readers take each bucket's newest version.  A production sink with primary keys (a column store, a key-value
 store) receives the same changed rows through :func:`tributary.sinks.keyed.upsert_sink`.
 """
 
@@ -20,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tributary.operators.changelog import signed_aggregates
 
@@ -30,33 +32,68 @@ def retracting_sums(changes: DataFrame, keys: Sequence[str], value: str) -> Data
     return changes.groupBy(*keys).agg(live, total, live_values)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("version="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+SINK_BUCKETS = 64
 
 
-def read_keyed_sink(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
-    """The sink's table as of its newest version (or the newest version below ``before``)."""
-    versions = [v for v in _versions(spark, path) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/version={versions[-1]}")
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def apply_to_keyed_sink(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str]) -> None:
-    """Merge one micro-batch of changed groups into the keyed sink; emptied groups are deleted."""
+def _newest_versions(spark: SparkSession, path: str, before: int | None = None) -> dict[int, int]:
+    """Per bucket, the newest version folder holding it (below ``before`` when given)."""
+    fs, root = _fs(spark, path)
+    newest: dict[int, int] = {}
+    if not fs.exists(root):
+        return newest
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith("version=")):
+            continue
+        version = int(name.split("=", 1)[1])
+        if before is not None and version >= before:
+            continue
+        for sub in fs.listStatus(st.getPath()):
+            sub_name = sub.getPath().getName()
+            if sub.isDirectory() and sub_name.startswith("bucket="):
+                b = int(sub_name.split("=", 1)[1])
+                newest[b] = max(newest.get(b, -1), version)
+    return newest
+
+
+def read_keyed_sink(spark: SparkSession, path: str, schema, before: int | None = None,
+                    buckets: list[int] | None = None) -> DataFrame:
+    """The sink's rows: each bucket from its newest version (below ``before`` when given)."""
+    struct = schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema
+    newest = _newest_versions(spark, path, before)
+    paths = [f"{path}/version={v}/bucket={b}" for b, v in sorted(newest.items())
+             if buckets is None or b in buckets]
+    if not paths:
+        return spark.createDataFrame([], struct)
+    stored = StructType(list(struct.fields) + [StructField("_marker", BooleanType())])
+    rows = spark.read.schema(stored).parquet(*paths)
+    return rows.where(F.col("_marker").isNull()).select(*struct.fieldNames())
+
+
+def apply_to_keyed_sink(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str],
+                        buckets: int = SINK_BUCKETS) -> None:
+    """Merge one micro-batch of changed groups into the keyed sink; emptied groups are deleted.
+
+    Keys are hashed into ``buckets``; only buckets that hold changed keys are rewritten,
+    as ``version=<batch>/bucket=<b>``, from their newest earlier version plus the
+    changes.  A marker row per rewritten bucket keeps an emptied bucket from falling
+    back to an older version.  Replaying a batch rewrites the same folders.
+    """
     spark = batch.sparkSession
-    current = read_keyed_sink(spark, path, batch.schema, before=batch_id)
-    changed = batch.select(*[F.col(c) for c in current.columns])
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+    changed = batch.withColumn("_b", bucket)
+    # At most ``buckets`` values: a bounded collect.
+    touched = sorted(r["_b"] for r in changed.select("_b").distinct().collect())
+    if not touched:
+        return
+    current = read_keyed_sink(spark, path, batch.schema, before=batch_id, buckets=touched) \
+        .withColumn("_b", bucket)
     # NULL is a group key too, so match keys null-safely.
     renamed = changed.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
     cond = None
@@ -64,8 +101,12 @@ def apply_to_keyed_sink(batch: DataFrame, batch_id: int, path: str, keys: Sequen
         c = current[k].eqNullSafe(renamed[f"_k_{k}"])
         cond = c if cond is None else cond & c
     kept = current.join(renamed, cond, "left_anti")
-    merged = kept.unionByName(changed.where(F.col("_live") != 0))
-    merged.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+    merged = kept.unionByName(changed.where(F.col("_live") != 0)).withColumn("_marker", F.lit(None).cast("boolean"))
+    markers = spark.createDataFrame([(b,) for b in touched], "_b int").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in batch.schema.fields],
+        F.col("_b").cast(merged.schema["_b"].dataType).alias("_b"), F.lit(True).alias("_marker"))
+    out = merged.unionByName(markers).withColumnRenamed("_b", "bucket")
+    out.write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/version={batch_id}")
 
 
 def start_keyed_aggregate(changes: DataFrame, keys: Sequence[str], value: str, sink_path: str, checkpoint: str,
