@@ -30,6 +30,9 @@ CLASS_BITS, SHARED_BITS = 20, 18
 DISCOUNT = 0.75
 PIECE = 1 << 19
 FOLDS, HELD = 5, 0
+# Intercept, evidence per letter, most telling word, telling words together: where fitting starts.
+USUAL_WEIGHTS = np.array([-7.0, 0.0, 1.0, 0.0])
+RIDGE = 0.5
 LEFT = 64  # kinds of letters told apart as surroundings
 
 
@@ -68,15 +71,15 @@ def pieces(texts: list[str], size: int = PIECE) -> Iterator[tuple[list[int], lis
 class Letters:
     """Letters of several texts in a row: hashes of the stretch that ends at each, for each length."""
 
-    grams: list[np.ndarray]      # [k]: k letters up to here, k = 0 to ORDER
+    grams: list[np.ndarray]      # [k]: k letters up to here, k = 1 to ORDER
     contexts: list[np.ndarray]   # [k]: the k - 1 letters before
-    left: list[np.ndarray]       # [k]: kind of the letter before the stretch
+    left: list[np.ndarray]       # [k]: kind of the letter before the stretch, if asked for
     word: np.ndarray             # index of the word
     text: np.ndarray             # index of the text, by letter
     starts: np.ndarray           # first letter of each word
 
 
-def read_letters(parts: list[str]) -> Letters | None:
+def read_letters(parts: list[str], surroundings: bool = True) -> Letters | None:
     joined = "\n" + "\n".join(parts) + "\n"
     raw = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     codes = np.where(raw < 1 << 16, _lower()[np.minimum(raw, (1 << 16) - 1)], raw.astype(np.uint64))
@@ -93,19 +96,22 @@ def read_letters(parts: list[str]) -> Letters | None:
     word = np.concatenate([[0], np.cumsum(ends)[:-1]])
     starts = np.concatenate([[0], np.flatnonzero(ends)[:-1] + 1]).astype(np.int64)
     place = np.arange(len(codes)) - starts[word]
-    kind = np.where(ends, 1, 2 + codes % (LEFT - 2)).astype(np.int64)
-    grams, contexts, left = [np.zeros(len(codes), dtype=np.uint64)], [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+    kind = np.where(ends, 1, 2 + codes % (LEFT - 2)).astype(np.int32) if surroundings else None
+    grams, contexts, left = [codes], [codes], [codes]
     history = np.zeros(len(codes), dtype=np.uint64)
     for k in range(1, ORDER + 1):
         contexts.append(history * np.uint64(2) + np.uint64(1))
         grams.append((history + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) ^ (codes * np.uint64(0xC2B2AE3D27D4EB4F)))
-        back = np.zeros(len(codes), dtype=np.uint64)
-        back[k:] = codes[:-k] if k else codes
-        before = np.zeros(len(codes), dtype=np.int64)
-        before[k:] = kind[:-k]
-        left.append(before)
-        back = np.where(place >= k, back, np.where(place == k - 1, np.uint64(1), np.uint64(0)))
-        history = (history ^ back) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(k)
+        if surroundings:
+            before = np.zeros(len(codes), dtype=np.int32)
+            before[k:] = kind[:-k]
+            left.append(before)
+        if k < ORDER:
+            back = np.zeros(len(codes), dtype=np.uint64)
+            back[k:] = codes[:-k]
+            back[place < k] = 0
+            back[place == k - 1] = 1  # the word's start
+            history = (history ^ back) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(k)
     return Letters(grams, contexts, left, word, text, starts)
 
 
@@ -161,7 +167,7 @@ class SpellingModels:
         top = counts[counts["k"] == ORDER]
         for name in ("ordinary", "toxic"):
             self.classes.append(self._shares(top, top[name].to_numpy(), CLASS_BITS))
-        self.weights = np.zeros(4)
+        self.weights = USUAL_WEIGHTS.copy()
 
     @staticmethod
     def _shares(part: pd.DataFrame, n: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +183,7 @@ class SpellingModels:
         """Per text: evidence per letter, that of the most telling word, and that of telling words together."""
         total, letters, top, telling = (np.zeros(len(texts)) for _ in range(4))
         for rows, parts in pieces(texts):
-            x = read_letters(parts)
+            x = read_letters(parts, surroundings=False)
             if x is None:
                 continue
             p = np.full(len(x.word), 1 / LEFT, dtype=np.float32)
@@ -185,22 +191,25 @@ class SpellingModels:
                 share, back = self.shared[k]
                 p = share[_slot(x.grams[k], SHARED_BITS)] + back[_slot(x.contexts[k], SHARED_BITS)] * p
             gram, ctx = _slot(x.grams[ORDER], CLASS_BITS), _slot(x.contexts[ORDER], CLASS_BITS)
-            ordinary, toxic = (share[gram] + back[ctx] * p for share, back in self.classes)
-            words = np.add.reduceat(np.log(toxic + 1e-12) - np.log(ordinary + 1e-12), x.starts)
+            ordinary, toxic = (share[gram] + back[ctx] * p + np.float32(1e-12) for share, back in self.classes)
+            words = np.add.reduceat(np.log(toxic / ordinary), x.starts)
             row = np.asarray(rows)[x.text[x.starts]]
-            np.add.at(total, row, words)
-            np.add.at(letters, np.asarray(rows)[x.text], 1)
-            np.maximum.at(top, row, words)
-            np.add.at(telling, row, np.maximum(words - 3, 0))
+            size = np.diff(x.starts, append=len(x.text))
+            total += np.bincount(row, words, len(texts))
+            letters += np.bincount(row, size, len(texts))
+            telling += np.bincount(row, np.maximum(words - 3, 0), len(texts))
+            first = np.flatnonzero(np.diff(row, prepend=-1))  # rows of a portion stand in order
+            top[row[first]] = np.maximum(top[row[first]], np.maximum.reduceat(words, first))
         return np.column_stack([total / np.maximum(letters, 1), top, np.log1p(telling)])
 
     def fit(self, evidence: np.ndarray, label: np.ndarray) -> None:
-        """Logistic weights that turn evidence into a score, by Newton steps with a small ridge."""
+        """Logistic weights that turn evidence into a score, by Newton steps; few labels stay near the usual weights."""
         x = np.column_stack([np.ones(len(evidence)), evidence])
+        self.weights = USUAL_WEIGHTS.copy()
         for _ in range(25 if len(x) else 0):
             p = self._logistic(x @ self.weights)
-            slope = x.T @ (label - p) - 0.1 * self.weights
-            self.weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(x.shape[1]), slope)
+            slope = x.T @ (label - p) - RIDGE * (self.weights - USUAL_WEIGHTS)
+            self.weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + RIDGE * np.eye(x.shape[1]), slope)
 
     @staticmethod
     def _logistic(z: np.ndarray) -> np.ndarray:
