@@ -4,8 +4,9 @@ Jaccard distance is a metric, so a document's distance to a pivot says which oth
 be near it.  The join works in regions around pivots:
 
 1. Documents with equal n-gram sets are one entry from here on.
-2. Two sets within the distance must share one of their rarest n-grams.  Sets that share
-   one form a region, whose pivot is one of them.  Unrelated texts are all at distance 1
+2. Two sets within the distance must share one of their first n-grams, in any fixed order.
+   Common n-grams come last and those of long words first, since few texts share these.
+   Sets of similar size that share one form a region, whose pivot is one of them.  Unrelated texts are all at distance 1
    from any pivot, so regions have to come from shared content; a document near several
    pivots is copied into each of their regions.
 3. Every member's distance to its pivot is computed.  Members within the distance are
@@ -20,20 +21,20 @@ copies.  Tiles report which members hang together, never their pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tributary.llm.common import connected_components, read_table, written
 
 COUNTERS = 1 << 20
 TILE, TILE_GRAMS = 256, 1 << 17
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LETTER = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+STEP = 1.4
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -44,32 +45,33 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def word_grams(text: str | None, n: int) -> np.ndarray:
-    """Distinct 64-bit hashes of the word n-grams of a whole text, sorted.
+    """Distinct 64-bit codes of the word n-grams of a whole text: 4 bits for mean word length, longest first, and a hash.
 
     A-Z are lower-cased; words are runs of anything but ASCII white space.  Fewer than
     ``n`` words count as one n-gram; no words give an empty array.
     """
-    raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), dtype=np.uint8)
-    inside = np.concatenate([[False], ~_SPACE[raw], [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
+    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    if not words:
         return np.zeros(0, dtype=np.int64)
-    size = ends - starts
-    bytes_ = raw[inside[1:-1]]
-    first = np.cumsum(size) - size
-    place = np.arange(len(bytes_)) - np.repeat(first, size)
-    words = _mix(np.add.reduceat(_LETTER[bytes_] * (_mix(place.astype(np.uint64)) | np.uint64(1)), first)
-                 + size.astype(np.uint64))
+    codes = np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+    total = np.cumsum(np.fromiter(map(len, [b"", *words]), dtype=np.int64, count=len(words) + 1))
     span = min(n, len(words))
     grams = np.full(len(words) - span + 1, span, dtype=np.uint64)
     for k in range(span):
-        grams = _mix(grams * np.uint64(0x9E3779B97F4A7C15) + words[k:len(words) - span + 1 + k])
-    return np.unique(grams.view(np.int64))
+        grams = grams * np.uint64(0x9E3779B97F4A7C15) + codes[k:len(words) - span + 1 + k]
+    short = 15 - np.minimum(15, (total[span:] - total[:-span]) // span)
+    grams = np.sort((_mix(grams) >> np.uint64(4) | short.astype(np.uint64) << np.uint64(60)).view(np.int64))
+    return grams[np.concatenate([[True], grams[1:] != grams[:-1]])]
 
 
 def _counter(grams: np.ndarray) -> np.ndarray:
-    return (grams.view(np.uint64) >> np.uint64(44)).astype(np.int64)
+    return ((grams >> 40) & (COUNTERS - 1)).astype(np.int64)
+
+
+def _size_steps(size: int, percent: int) -> range:
+    """Steps of set size in which a set can meet a linked one: its own, and those of smaller partners."""
+    step = lambda x: int(math.log(x, STEP) + 1e-9)
+    return range(step(-(-percent * size // 100)), step(size) + 1)
 
 
 def frequency_classes(texts: DataFrame, n: int) -> np.ndarray:
@@ -83,8 +85,8 @@ def frequency_classes(texts: DataFrame, n: int) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = np.zeros(COUNTERS, dtype=np.int32)
         for batch in batches:
-            for text in batch["text"]:
-                np.add.at(found, _counter(word_grams(text, n)), 1)
+            grams = [word_grams(t, n) for t in batch["text"]]
+            found += np.bincount(_counter(np.concatenate([*grams, grams[0][:0]])), minlength=COUNTERS).astype(np.int32)
         rows = found.reshape(-1, chunk)
         at = np.flatnonzero(rows.any(axis=1))
         yield pd.DataFrame({"chunk": at, "counts": [rows[i].tobytes() for i in at]})
@@ -157,9 +159,11 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
             for text in batch["text"]:
                 grams = word_grams(text, n)
                 size = len(grams)
-                rare = np.lexsort((grams, classes.value[_counter(grams)]))[:size - -(-percent * size // 100) + 1]
+                rare = np.lexsort((grams.view(np.uint64), classes.value[_counter(grams)]))[:size - -(-percent * size // 100) + (size > 0)]
                 code = int((_mix(grams.view(np.uint64)).sum(dtype=np.uint64) + np.uint64(size)).view(np.int64))
-                rows.append((size, code, grams[rare] if size else grams))
+                first = _mix(grams[rare].view(np.uint64))
+                meet = [_mix(first + np.uint64(step)) for step in _size_steps(size, percent)] if size else [first]
+                rows.append((size, code, np.concatenate(meet).view(np.int64)))
             yield pd.DataFrame(rows, columns=["n", "code", "rare"]).assign(id=batch["id"].to_numpy())
 
     kind = docs.schema[key].dataType.simpleString()
@@ -224,9 +228,12 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
 
 
 def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose key is the smallest of their group; repeated keys stay as they are."""
-    kept = group_similar(docs, key, text, n, percent).where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(kept, key, "left_semi")
+    """The rows of ``docs`` without those that have a smaller key in their group.
+
+    Rows without a key stay, and so do rows that share the smallest key.
+    """
+    copies = group_similar(docs, key, text, n, percent).where(F.col(key) > F.col("component_id")).select(key)
+    return docs.join(copies.distinct(), key, "left_anti").select(*docs.columns)
 
 
 def grouped_documents(spark: SparkSession, folder: str) -> DataFrame:
