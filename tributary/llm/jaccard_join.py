@@ -35,6 +35,7 @@ from tributary.llm.common import connected_components, read_table, written
 COUNTERS = 1 << 20
 TILE, TILE_GRAMS = 256, 1 << 17
 STEP = 1.4
+SLOTS = 1 << 23
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -68,6 +69,11 @@ def _counter(grams: np.ndarray) -> np.ndarray:
     return ((grams >> 40) & (COUNTERS - 1)).astype(np.int64)
 
 
+def _code(grams: np.ndarray) -> int:
+    """One number for a whole set."""
+    return int((_mix(grams.view(np.uint64)).sum(dtype=np.uint64) + np.uint64(len(grams))).view(np.int64))
+
+
 def _size_steps(size: int, percent: int) -> range:
     """Steps of set size in which a set can meet a linked one: its own, and those of smaller partners."""
     step = lambda x: int(math.log(x, STEP) + 1e-9)
@@ -160,39 +166,48 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
                 grams = word_grams(text, n)
                 size = len(grams)
                 rare = np.lexsort((grams.view(np.uint64), classes.value[_counter(grams)]))[:size - -(-percent * size // 100) + (size > 0)]
-                code = int((_mix(grams.view(np.uint64)).sum(dtype=np.uint64) + np.uint64(size)).view(np.int64))
-                first = _mix(grams[rare].view(np.uint64))
-                meet = [_mix(first + np.uint64(step)) for step in _size_steps(size, percent)] if size else [first]
-                rows.append((size, code, np.concatenate(meet).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["n", "code", "rare"]).assign(id=batch["id"].to_numpy())
+                rows.append((size, _code(grams), grams[rare], list(_size_steps(size, percent)) if size else []))
+            yield pd.DataFrame(rows, columns=["n", "code", "rare", "steps"]).assign(id=batch["id"].to_numpy())
 
     kind = docs.schema[key].dataType.simpleString()
-    entries = written(texts.mapInPandas(describe, f"n long, code long, rare array<long>, id {kind}"), "sets")
-    # one entry for each set; regions need two different ones
-    grams = entries.where("n > 0").select("code", F.explode("rare").alias("gram"))
-    regions = grams.groupBy("gram").agg(F.min("code").alias("pivot"), F.max("code").alias("_last")).where("pivot <> _last")
-    members = written(grams.join(regions.drop("_last"), "gram").where("code <> pivot")
-                      .select("pivot", "code").distinct(), "regions")
-
+    entries = written(texts.mapInPandas(describe, f"n long, code long, rare array<long>, steps array<int>, id {kind}"), "sets")
+    # where sets meet; dealt out once, for the groups and for the join with them
+    meets = (entries.select("code", "rare", F.explode("steps").alias("step")).select("code", "step", F.explode("rare").alias("gram"))
+             .select("code", F.xxhash64("gram", "step").alias("gram")).repartition("gram"))
+    regions = meets.groupBy("gram").agg(F.min("code").alias("pivot"), F.max("code").alias("last"),
+                                        F.count(F.lit(1)).alias("many")).where("pivot <> last")
+    pairs = regions.where("many = 2").select("pivot", F.col("last").alias("code"), F.lit(False).alias("crowded"))
+    crowds = meets.join(regions.where("many > 2"), "gram").where("code <> pivot").select("pivot", "code", F.lit(True))
+    members = written(pairs.union(crowds).groupBy("pivot", "code").agg(F.max("crowded").alias("crowded")), "regions")
+
+    # the n-grams of these sets only; a bit per hashed id says which texts to read again
     codes = members.select("code").union(members.select("pivot")).distinct()
-    chosen = entries.groupBy("code").agg(F.min("id").alias("id")).join(codes, "code")
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
+    chosen = entries.groupBy("code").agg(F.min("id").alias("id")).join(codes, "code").select(slot.alias("slot"))
+    words = chosen.groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toPandas()
+    flags = np.zeros(SLOTS // 64, dtype=np.int64)
+    flags[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+    wanted = docs.sparkSession.sparkContext.broadcast(np.unpackbits(flags.view(np.uint8), bitorder="little").view(bool))
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"code": batch["code"], "grams": [word_grams(t, n) for t in batch["text"]]})
+            grams = [word_grams(t, n) for t in batch["text"][wanted.value[batch["slot"]]]]
+            yield pd.DataFrame({"code": [_code(g) for g in grams], "grams": grams})
 
-    sets = written(texts.join(chosen, "id").select("code", "text").mapInPandas(spell, "code long, grams array<long>")
-                   .dropDuplicates(["code"]), "grams")
-    near = members.join(sets, "code").join(
-        sets.select(F.col("code").alias("pivot"), F.col("grams").alias("_pivot")), "pivot")
-    apart = F.concat(F.array_except("grams", "_pivot"), F.array_except("_pivot", "grams"))
-    placed = near.select("pivot", "code", F.size("grams").cast("long").alias("n"), F.size("_pivot").alias("_size"), apart.alias("grams"))
+    sets = written(texts.select("text", slot.alias("slot")).mapInPandas(spell, "code long, grams array<long>"), "grams")
+    near = members.join(sets.dropDuplicates(["code"]), "code").join(
+        sets.select(F.col("code").alias("pivot"), F.col("grams").alias("_pivot")).dropDuplicates(["pivot"]), "pivot")
     # distance 2 * differ / (n + size + differ), in whole steps of the join distance: 0 is linked
-    differ = F.size("grams").cast("long")
-    width = (100 - percent) * (F.col("n") + F.col("_size") + differ)
-    placed = written(placed.select("pivot", "code", "n", "grams", differ.alias("differ"),
-                                   (F.greatest(F.ceil(200 * differ / width), F.lit(1)) - 1).alias("ring")), "rings")
+    n_, size = F.size("grams").cast("long"), F.size("_pivot").cast("long")
+    apart = F.concat(F.array_except("grams", "_pivot"), F.array_except("_pivot", "grams"))
+    differ = n_ + size - 2 * F.size(F.array_intersect("grams", "_pivot"))
+    placed = near.select("pivot", "code", "crowded", n_.alias("n"), size.alias("_size"), differ.alias("differ"),
+                         F.when(F.col("crowded"), apart).alias("grams"))
+    width = (100 - percent) * (F.col("n") + F.col("_size") + F.col("differ"))
+    placed = written(placed.withColumn("ring", F.greatest(F.ceil(200 * F.col("differ") / width), F.lit(1)) - 1).drop("_size"), "rings")
     found = placed.where("ring = 0").select(F.col("code").alias("a"), F.col("pivot").alias("b"))
+    placed = placed.where("crowded")
 
     counts = placed.groupBy("pivot", "ring").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / TILE), F.ceil(F.sum("differ") / TILE_GRAMS)).alias("tiles"),
