@@ -6,7 +6,8 @@ be near it.  The join works in regions around pivots:
 1. Documents with equal n-gram sets are one entry from here on.
 2. Two sets within the distance must share one of their first n-grams, in any fixed order.
    Common n-grams come last and those of long words first, since few texts share these.
-   Sets of similar size that share one form a region, whose pivot is one of them.  Unrelated texts are all at distance 1
+   Up to eight sets of similar size that share one are compared in pairs.  More of them
+   form a region, whose pivot is one of them.  Unrelated texts are all at distance 1
    from any pivot, so regions have to come from shared content; a document near several
    pivots is copied into each of their regions.
 3. Every member's distance to its pivot is computed.  Members within the distance are
@@ -36,6 +37,7 @@ COUNTERS = 1 << 20
 TILE, TILE_GRAMS = 256, 1 << 17
 STEP = 1.4
 SLOTS = 1 << 23
+FEW = 8
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -148,6 +150,17 @@ def _marks(tile: dict, grams: np.ndarray) -> np.ndarray:
     return marks
 
 
+def _possible(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose first n-grams allow a link: in the stretch of the order that both cover, few enough differ."""
+    first = entries.groupBy("code").agg(F.first("n").alias("n"), F.first("rare").alias("rare"))
+    other = first.select(F.col("code").alias("pivot"), F.col("n").alias("_n"), F.col("rare").alias("_rare"))
+    last = F.least(F.element_at("rare", -1), F.element_at("_rare", -1))
+    a, b = (F.filter(c, lambda x: x <= last) for c in ("rare", "_rare"))
+    differ = F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
+    return pairs.join(first, "code").join(other, "pivot").where(
+        differ * (100 + percent) <= (100 - percent) * (F.col("n") + F.col("_n"))).select("pivot", "code")
+
+
 def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """``(key, n_shingles, component_id)`` for each row: links are pairs of Jaccard similarity ``percent`` or more.
 
@@ -165,8 +178,11 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
             for text in batch["text"]:
                 grams = word_grams(text, n)
                 size = len(grams)
-                rare = np.lexsort((grams.view(np.uint64), classes.value[_counter(grams)]))[:size - -(-percent * size // 100) + (size > 0)]
-                rows.append((size, _code(grams), grams[rare], list(_size_steps(size, percent)) if size else []))
+                # order: common ones last, then as sorted; a code of 62 bits that compares in this order
+                order = np.sort(classes.value[_counter(grams)].astype(np.int64) << 57
+                                | (grams.view(np.uint64) >> np.uint64(7)).astype(np.int64))
+                rare = order[:size - -(-percent * size // 100) + (size > 0)]
+                rows.append((size, _code(grams), rare, list(_size_steps(size, percent)) if size else []))
             yield pd.DataFrame(rows, columns=["n", "code", "rare", "steps"]).assign(id=batch["id"].to_numpy())
 
     kind = docs.schema[key].dataType.simpleString()
@@ -176,9 +192,13 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
              .select("code", F.xxhash64("gram", "step").alias("gram")).repartition("gram"))
     regions = meets.groupBy("gram").agg(F.min("code").alias("pivot"), F.max("code").alias("last"),
                                         F.count(F.lit(1)).alias("many")).where("pivot <> last")
-    pairs = regions.where("many = 2").select("pivot", F.col("last").alias("code"), F.lit(False).alias("crowded"))
-    crowds = meets.join(regions.where("many > 2"), "gram").where("code <> pivot").select("pivot", "code", F.lit(True))
-    members = written(pairs.union(crowds).groupBy("pivot", "code").agg(F.max("crowded").alias("crowded")), "regions")
+    crowds = meets.join(regions.where("many > 2").select("gram", "pivot", "many"), "gram")
+    few = crowds.where(F.col("many") <= FEW).select("gram", "code").distinct()
+    pairs = (few.join(few.withColumnRenamed("code", "pivot"), "gram").where("pivot < code").select("pivot", "code")
+             .union(regions.where("many = 2").select("pivot", F.col("last").alias("code"))).distinct())
+    members = written(_possible(pairs, entries, percent).withColumn("crowded", F.lit(False)).union(
+        crowds.where((F.col("many") > FEW) & (F.col("code") != F.col("pivot"))).select("pivot", "code", F.lit(True)))
+        .groupBy("pivot", "code").agg(F.max("crowded").alias("crowded")), "regions")
 
     # the n-grams of these sets only; a bit per hashed id says which texts to read again
     codes = members.select("code").union(members.select("pivot")).distinct()
