@@ -27,8 +27,9 @@ def permuted(number: Column, total: int, seed: int) -> Column:
     number of walks allowed is the proven longest cycle part outside, or, where that is
     long, so many that a longer walk has a chance below 2^-100; the query fails if it happens.
     """
-    side = max(1, math.isqrt(max(total - 1, 0)) + 1)
-    rows = max(1, -(-total // side))
+    total = max(total, 1)
+    side = math.isqrt(total - 1) + 1
+    rows = -(-total // side)
     outside = side * rows - total
 
     def once(x: Column) -> Column:
