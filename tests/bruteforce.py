@@ -148,7 +148,7 @@ def decode_record(value: bytes | None, envelope: bool, database: str, table: str
             for c, t in schema:
                 typed_old = type_value(o.get(c, MISSING), t)
                 if old_nulls == "unchanged":
-                    before[c] = typed_old if typed_old is not None else after[c]
+                    before[c] = typed_old if o.get(c) is not None else after[c]
                 else:
                     before[c] = typed_old if c in o else after[c]
             out.append(("-U", i, before, env))

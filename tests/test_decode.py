@@ -98,6 +98,59 @@ def test_strict_mode_fails_on_bad_value(spark):
         df.collect()
 
 
+@pytest.mark.parametrize("use", [lambda df: df.select("_op").collect(), lambda df: df.count(),
+                                 lambda df: df.groupBy("_op").count().collect()])
+def test_strict_mode_fails_whichever_columns_are_used(spark, use):
+    df = decode_changes(_records(spark, [_msg("INSERT", [{"id": "x"}])]), ID_QTY, envelope=False,
+                        database="db", table="t", ignore_errors=False)
+    with pytest.raises(Exception, match="bad_value"):
+        use(df)
+
+
+@pytest.mark.parametrize("old_nulls", ["unchanged", "explicit"])
+def test_bad_old_value_is_null_in_the_before_image(spark, old_nulls):
+    msgs = [_msg("UPDATE", [{"id": "1", "qty": "7"}], [{"qty": "292,40"}])]
+    df = decode_changes(_records(spark, msgs), ID_QTY, envelope=False, database="db", table="t", old_nulls=old_nulls)
+    assert sorted((r["_op"], r["id"], r["qty"]) for r in df.collect()) == [("+U", 1, 7), ("-U", 1, None)]
+
+
+def test_text_with_a_final_newline_is_no_number_or_time(spark):
+    from tributary.functions.text import split_tokens
+    from tributary.functions.time import partition_time
+
+    schema = StructType([StructField("amount", DecimalType(10, 2)), StructField("at", TimestampNTZType())])
+    rows = [{"amount": "1.50\n", "at": "2026-03-02 10:00:00\n"}, {"amount": "1.50", "at": "2026-03-02 10:00:00"}]
+    got = decode_changes(_records(spark, [_msg("INSERT", rows)]), schema, envelope=False, database="db", table="t")
+    assert [(r["amount"] is None, r["at"] is None) for r in got.orderBy("row_index").collect()] == [(True, True), (False, False)]
+    one = spark.range(1)
+    assert one.select(split_tokens(F.lit("a,b,,\n"))).first()[0] == ["a", "b", "", "\n"]
+    part = one.select(F.lit("2026").alias("year"), F.lit("03").alias("month"), F.lit("02").alias("day"))
+    assert str(part.select(partition_time("$year-$month-$day")).first()[0]) == "2026-03-02 00:00:00"
+
+
+def test_iso_time_with_zone_but_without_seconds(spark):
+    schema = StructType([StructField("at", TimestampType())])
+    msgs = [_msg("INSERT", [{"at": "2026-03-02T10:00Z"}, {"at": "2026-03-02T10:00:05Z"}])]
+    df = decode_changes(_records(spark, msgs), schema, envelope=False, database="db", table="t", timestamp_format="ISO-8601")
+    assert [r[0] for r in df.orderBy("row_index").select(F.date_format("at", "HH:mm:ss")).collect()] == ["10:00:00", "10:00:05"]
+
+
+def test_encoded_messages_can_be_written_and_decoded_again(spark, scratch_dir):
+    from tributary.operators.encode import changelog_encode, encode_null_map_keys, to_topic_records
+
+    msgs = [_msg("UPDATE", [{"id": "1", "qty": "7"}], [{"qty": "5"}]), _msg("INSERT", [{"id": "2"}])]
+    changes = decode_changes(_records(spark, msgs), ID_QTY, envelope=False, database="db", table="t")
+    encoded = to_topic_records(changelog_encode(changes, ["id", "qty"]), "copy", F.lit("k"))
+    encoded.write.parquet(scratch_dir + "/copy")
+    back = spark.read.parquet(scratch_dir + "/copy")
+    assert back.count() == 3 and back.select("partition", "offset").distinct().count() == 3
+    plain = decode_changes(back, ID_QTY, envelope=False)
+    assert [(r["_op"], r["id"], r["qty"]) for r in plain.orderBy("kafka_offset").collect()] == [
+        ("-D", 1, 5), ("+I", 1, 7), ("+I", 2, None)]
+    entries = F.expr("array(struct('null' as key, 1 as value), struct(cast(null as string) as key, 2 as value))")
+    assert spark.range(1).select(encode_null_map_keys(entries, "LITERAL")).first()[0] == {"null": 2}
+
+
 def test_strict_mode_passes_clean_messages(spark):
     df = decode_changes(_records(spark, [_msg("INSERT", [{"id": "1", "qty": "2"}])]), ID_QTY, envelope=False,
                         database="db", table="t", ignore_errors=False)
@@ -220,9 +273,5 @@ def test_once_per_offset_keeps_redeliveries_and_drops_exact_copies(spark):
 
     rows = [("t", 0, 1, b"a"), ("t", 0, 1, b"a"), ("t", 0, 2, b"a"), ("t", 1, 1, b"b"), ("u", 0, 1, b"c")]
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
-    # Shuffle for small input; broadcast path; shuffle fallback beyond the broadcast limit.
-    for limit, small in ((10, 1 << 30), (10, 0), (0, 0)):
-        got = sorted(tuple(r) for r in once_per_offset(df, max_broadcast_positions=limit,
-                                                       small_input_bytes=small).collect())
-        assert got == [("t", 0, 1, bytearray(b"a")), ("t", 0, 2, bytearray(b"a")), ("t", 1, 1, bytearray(b"b")),
-                       ("u", 0, 1, bytearray(b"c"))]
+    assert sorted(tuple(r) for r in once_per_offset(df).collect()) == [
+        ("t", 0, 1, bytearray(b"a")), ("t", 0, 2, bytearray(b"a")), ("t", 1, 1, bytearray(b"b")), ("u", 0, 1, bytearray(b"c"))]

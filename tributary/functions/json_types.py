@@ -62,15 +62,15 @@ from pyspark.sql.types import (
 )
 
 # Characters removed by trimming: every code point up to and including the space.
-_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_INTEGER_TEXT = r"^[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME_TEXT = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,9})?$"
-_SQL_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
-_ISO_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"
+_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_INTEGER_TEXT = r"^[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*\z"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME_TEXT = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,9})?\z"
+_SQL_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
+_ISO_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?\z"
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
-_INTEGRAL_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
+_INTEGRAL_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))\z"
 
 TIMESTAMP_FORMATS = ("SQL", "ISO-8601")
 
@@ -181,10 +181,11 @@ def coerce_parts(v: Column, k: Column, text: Column, dtype: DataType, timestamp_
     if isinstance(dtype, TimestampNTZType):
         return F.when(is_string, _timestamp_ntz_from_text(text, timestamp_format))
     if isinstance(dtype, TimestampType):
-        local = F.regexp_replace(text, "Z$", "")
+        local = F.regexp_replace(text, r"Z\z", "")
         shape = _SQL_TIMESTAMP_TEXT if timestamp_format == "SQL" else _ISO_TIMESTAMP_TEXT
         return F.when(is_string & text.endswith("Z") & local.rlike(shape),
-                      _try_cast(F.regexp_replace(text, "T", " "), "timestamp"))
+                      _try_cast(F.concat(F.regexp_replace(F.regexp_replace(local, "T", " "), r"( [0-9]{2}:[0-9]{2})\z", "$1:00"),
+                                         F.lit("Z")), "timestamp"))
     if isinstance(dtype, YearMonthIntervalType):
         months = coerce_parts(v, k, text, IntegerType())
         return F.make_ym_interval(F.lit(0), months)

@@ -14,7 +14,7 @@ def split_tokens(line: Column, delimiter: str = ",") -> Column:
     give none.  Tokens are not trimmed or re-cased.
     """
     pattern = "\\" + delimiter if delimiter in ".[]{}()\\*+?^$|" else delimiter
-    stripped = F.regexp_replace(line, f"({pattern})+$", "")
+    stripped = F.regexp_replace(line, f"({pattern})+\\z", "")
     return (F.when(line.isNull(), F.array().cast("array<string>"))
             .when(line == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))

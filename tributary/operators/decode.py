@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tributary.functions.json_types import get_field, kind, typed_columns
+from tributary.functions.json_types import get_field, is_json_null, kind, typed_columns
 
 CHANGE_TYPES = ("INSERT", "UPDATE", "DELETE")
 OPS = ("+I", "-U", "+U", "-D")
@@ -119,7 +119,7 @@ def _typed_images(exploded: DataFrame, schema: StructType, old_nulls: str, times
     for i, f in enumerate(schema.fields):
         after, before = F.col(f"a{i}"), F.col(f"b{i}")
         if old_nulls == "unchanged":
-            before_image = F.coalesce(before, after)
+            before_image = F.when(is_json_null(F.col(f"_v_b{i}")), after).otherwise(before)
         else:
             before_image = F.when(F.col(f"_v_b{i}").isNotNull(), before).otherwise(after)
         cols.append(F.when(F.col("_r._op") == "-U", before_image).otherwise(after).alias(f.name))
@@ -222,6 +222,11 @@ def decode_changes(
     return out.unionByName(failures.select(*failures.columns, *filler))
 
 
+def once_per_change(changes: DataFrame) -> DataFrame:
+    """Drop changes that come from copies of one record; ``changes`` must stem from one topic."""
+    return changes.dropDuplicates(["kafka_partition", "kafka_offset", "row_index", "_op"])
+
+
 def image_rank(op: Column) -> Column:
     """0 for a before-image (``-U``), 1 otherwise: orders ``-U`` ahead of its ``+U``."""
     return F.when(op == "-U", F.lit(0)).otherwise(F.lit(1))
@@ -282,7 +287,9 @@ def decode_keys(records: DataFrame, tables: Sequence, envelope: bool, metadata:
         parts = []
         for j, _ in enumerate(t.keys):
             after, before = F.col(f"a{i}_{j}"), F.col(f"b{i}_{j}")
-            parts.append(F.when(F.col("_r._op") == "-U", F.coalesce(before, after)).otherwise(after).cast("string"))
+            parts.append(F.when(F.col("_r._op") == "-U", 
+                                F.when(is_json_null(F.col(f"_v_b{i}_{j}")), after).otherwise(before))
+                         .otherwise(after).cast("string"))
         any_null = F.lit(False)
         for p in parts:
             any_null = any_null | p.isNull()

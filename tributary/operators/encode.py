@@ -33,10 +33,17 @@ def changelog_encode(changes: DataFrame, columns: Sequence[str], timestamp_forma
 
 
 def to_topic_records(messages: DataFrame, topic: str, key: Column | None = None) -> DataFrame:
-    """Shape encoded messages as topic records (binary key and value, topic name)."""
+    """Shape encoded messages as topic records: binary key and value, topic, partition and offset.
+
+    A message keeps the partition of the change it came from.  Offsets leave room for all
+    rows of one source message, so they are unique and keep the order of the changes.
+    """
+    after = F.when(F.col("_op") == "-U", 0).otherwise(1)
     return messages.select(
         (key.cast("string").cast("binary") if key is not None else F.lit(None).cast("binary")).alias("key"),
-        F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic"), "*")
+        F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic"),
+        F.coalesce("kafka_partition", F.lit(0)).alias("partition"),
+        (F.col("kafka_offset") * (1 << 21) + F.col("row_index") * 2 + after).alias("offset"))
 
 
 def encode_null_map_keys(entries: Column, mode: str = "FAIL", literal: str = "null") -> Column:
@@ -44,7 +51,7 @@ def encode_null_map_keys(entries: Column, mode: str = "FAIL", literal: str = "nu
 
     Spark maps cannot hold a NULL key, so the export decides first: ``FAIL`` raises an
     error naming the problem, ``DROP`` leaves those entries out, ``LITERAL`` writes the
-    key as ``literal``.
+    key as ``literal`` (of entries that then share a key, the last one counts).
     """
     mode = mode.upper()
     if mode not in NULL_KEY_MODES:
@@ -52,8 +59,10 @@ def encode_null_map_keys(entries: Column, mode: str = "FAIL", literal: str = "nu
     if mode == "DROP":
         return F.map_from_entries(F.filter(entries, lambda e: e["key"].isNotNull()))
     if mode == "LITERAL":
-        return F.map_from_entries(F.transform(entries, lambda e: F.struct(
-            F.coalesce(e["key"].cast("string"), F.lit(literal)).alias("key"), e["value"].alias("value"))))
+        named = F.transform(entries, lambda e: F.struct(
+            F.coalesce(e["key"].cast("string"), F.lit(literal)).alias("key"), e["value"].alias("value")))
+        later = lambda e, i: F.exists(F.slice(named, i + 2, F.size(named)), lambda x: x["key"] == e["key"])
+        return F.map_from_entries(F.filter(named, lambda e, i: ~later(e, i)))
     has_null = F.exists(entries, lambda e: e["key"].isNull())
     return F.when(has_null, F.raise_error(F.lit("map key is NULL; choose DROP or LITERAL for NULL keys"))) \
             .otherwise(F.map_from_entries(entries))

@@ -110,8 +110,7 @@ def fail_on_rejects(records: DataFrame, *, envelope: bool, tables: Mapping[tuple
 
     Returns a DataFrame with ``schema``'s columns that is empty when every record is
     accepted; evaluating it raises an error naming the first reject it meets.  A
-    strict decode unions it with its output, so the check runs with the job and
-    cannot be pruned away.
+    strict decode unions it with its output, so the check runs with the job.
     """
     if not tables:
         raise ValueError("strict decoding needs database and table to be set")
@@ -119,7 +118,9 @@ def fail_on_rejects(records: DataFrame, *, envelope: bool, tables: Mapping[tuple
                              timestamp_format=timestamp_format)
     position = F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
     message = F.concat(F.lit("strict decode rejected record "), position, F.lit(": "), F.col("reason"))
-    return rejects.select(*[F.raise_error(message).cast(f.dataType).alias(f.name) for f in schema.fields])
+    # The error sits in a filter: unlike a column, it is evaluated whichever columns a query keeps.
+    return rejects.where(F.raise_error(message).cast("boolean")).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def split_quarantine(records: DataFrame, *, envelope: bool | Column,

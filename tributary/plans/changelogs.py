@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tributary.operators.decode import decode_changes, decode_keys
+from tributary.operators.decode import decode_changes, decode_keys, once_per_change
 from tributary.session import configure, table_path
 from tributary.sources.topic import once_per_offset, read_topic_archive, spread_over_cores
 from tributary.tables import SOURCE_TABLES, SourceTable, source_table
@@ -41,39 +41,39 @@ def table_changes(records: DataFrame, table: SourceTable, *, info: Iterable[str]
     """
     own = records.where(F.col("topic") == table.topic)
     schema = table.schema if columns is None else StructType([table.schema[c] for c in columns])
-    return decode_changes(own, schema, envelope=table.enveloped, database=table.database,
-                          table=table.table, info=info, info_on=info_on, metadata=metadata,
-                          old_nulls=old_nulls)
+    return once_per_change(decode_changes(own, schema, envelope=table.enveloped, database=table.database,
+                                          table=table.table, info=info, info_on=info_on, metadata=metadata,
+                                          old_nulls=old_nulls))
 
 
 def order_changes(spark: SparkSession, sf_dir: str, info: bool = True, info_on: str = "insert",
                   metadata: Iterable[str] = ()) -> DataFrame:
     t = source_table("shop.order_info")
-    return table_changes(topic_records(spark, sf_dir, t.topic), t,
+    return table_changes(topic_records(spark, sf_dir, t.topic, dedupe=False), t,
                          info=("batch_id", "md5") if info else (), info_on=info_on, metadata=metadata)
 
 
 def policy_changes(spark: SparkSession, sf_dir: str, metadata: Iterable[str] = (),
                    old_nulls: str = "unchanged") -> DataFrame:
     t = source_table("insure.policy_pay")
-    return table_changes(topic_records(spark, sf_dir, t.topic), t, metadata=metadata, old_nulls=old_nulls)
+    return table_changes(topic_records(spark, sf_dir, t.topic, dedupe=False), t, metadata=metadata, old_nulls=old_nulls)
 
 
 def bill_line_changes(spark: SparkSession, sf_dir: str, records: DataFrame | None = None,
                       metadata: Iterable[str] = ()) -> DataFrame:
     t = source_table("shop.bill_line")
-    recs = records if records is not None else topic_records(spark, sf_dir, t.topic)
+    recs = records if records is not None else topic_records(spark, sf_dir, t.topic, dedupe=False)
     return table_changes(recs, t, metadata=metadata)
 
 
 def member_bill_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = source_table("shop.member_bill")
-    return table_changes(topic_records(spark, sf_dir, t.topic), t)
+    return table_changes(topic_records(spark, sf_dir, t.topic, dedupe=False), t)
 
 
 def user_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = source_table("crm.user_info")
-    return table_changes(topic_records(spark, sf_dir, t.topic), t)
+    return table_changes(topic_records(spark, sf_dir, t.topic, dedupe=False), t)
 
 
 def all_table_changes(spark: SparkSession, sf_dir: str, metadata: Iterable[str] = ("es",)) -> DataFrame:
@@ -87,8 +87,8 @@ def all_table_changes(spark: SparkSession, sf_dir: str, metadata: Iterable[str]
     parts = []
     for topic in dict.fromkeys(t.topic for t in SOURCE_TABLES):
         tables = [t for t in SOURCE_TABLES if t.topic == topic]
-        records = topic_records(spark, sf_dir, topic, spread=False)
-        parts.append(decode_keys(records, tables, envelope=tables[0].enveloped, metadata=metadata))
+        records = topic_records(spark, sf_dir, topic, dedupe=False)
+        parts.append(once_per_change(decode_keys(records, tables, envelope=tables[0].enveloped, metadata=metadata)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

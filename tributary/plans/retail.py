@@ -54,13 +54,13 @@ def bill_line_ids_time_of_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bill_lines_from_timestamp(spark: SparkSession, sf_dir: str, start_ms: int = 1772668800000) -> DataFrame:
     """Bill-line changes read from a broker timestamp on, per topic partition."""
-    records = start_position(topic_records(spark, sf_dir, RETAIL_TOPIC), "timestamp", start_ms=start_ms)
+    records = start_position(topic_records(spark, sf_dir, RETAIL_TOPIC, dedupe=False), "timestamp", start_ms=start_ms)
     return bill_line_changes(spark, sf_dir, records=records).select(
         *BILL_COLUMNS, "_op", "kafka_partition", "kafka_offset", "row_index")
 
 
 def current_bill_lines(spark: SparkSession, sf_dir: str, start_ms: int | None = None) -> DataFrame:
-    records = topic_records(spark, sf_dir, RETAIL_TOPIC)
+    records = topic_records(spark, sf_dir, RETAIL_TOPIC, dedupe=False)
     if start_ms is not None:
         records = start_position(records, "timestamp", start_ms=start_ms)
     return latest_by_key(bill_line_changes(spark, sf_dir, records=records), BILL_KEYS)

@@ -37,10 +37,7 @@ def spread_over_cores(df: DataFrame, scan: DataFrame | None = None) -> DataFrame
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     source = scan if scan is not None else df
-    key = (_plan_key(source), -cores)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = source.rdd.getNumPartitions() < cores
-    return df.repartition(cores) if _SIZE_CHECKS[key] else df
+    return df.repartition(cores) if source.rdd.getNumPartitions() < cores else df
 
 
 def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
@@ -55,62 +52,15 @@ def read_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
     return reader.load()
 
 
-# Copied positions are broadcast only up to this many rows (about 40 bytes each).
-MAX_BROADCAST_POSITIONS = 1_000_000
-
-# Size checks already made in this process, by the semantic hash of the checked plan.
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
-def _plan_key(df: DataFrame) -> tuple[int, int]:
-    """The plan's semantic hash and size estimate: a grown input is checked again."""
-    qe = df._jdf.queryExecution()
-    return int(qe.analyzed().semanticHash()), int(str(qe.optimizedPlan().stats().sizeInBytes()))
-
-
-def _too_many(df: DataFrame, limit: int) -> bool:
-    """Whether ``df`` has more than ``limit`` rows; a bounded count, remembered per plan."""
-    key = (_plan_key(df), limit)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(limit + 1).count() > limit
-    return _SIZE_CHECKS[key]
-
-
-# Below this estimated input size a plain shuffle on the position is cheaper than extra stages.
-SMALL_INPUT_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes for scans; runs nothing)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def once_per_offset(records: DataFrame, max_broadcast_positions: int = MAX_BROADCAST_POSITIONS,
-                    small_input_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
+def once_per_offset(records: DataFrame) -> DataFrame:
     """Keep one record per (topic, partition, offset).
 
     Exact copies of a whole record (the same position delivered twice) count once;
-    copies of a message at *other* offsets are real redeliveries and are kept.
-
-    Copies are rare, so the records are not shuffled to find them: a narrow
-    aggregate over the three position columns (the value is never read) lists the
-    positions that occur more than once.  When that list is proven small it is
-    broadcast: records at other positions pass through untouched (anti-join), and
-    only records at copied positions are deduplicated.  Beyond the limit the job
-    falls back to a shuffle of all records on their position.  Inputs estimated below
-    ``small_input_bytes`` take that shuffle directly: it is cheaper than the extra
-    stages at that size.
+    copies of a message at *other* offsets are real redeliveries and are kept.  Records
+    are shuffled on their position with the columns that the query still needs; jobs that
+    decode changes drop copies after decoding instead (``operators.decode.once_per_change``).
     """
-    key = list(RECORD_KEY)
-    if estimated_bytes(records) <= small_input_bytes:
-        return records.dropDuplicates(key)
-    copied = records.groupBy(*key).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select(*key)
-    if _too_many(copied, max_broadcast_positions):
-        return records.dropDuplicates(key)
-    positions = F.broadcast(copied)
-    singles = records.join(positions, key, "left_anti")
-    repeated = records.join(positions, key, "left_semi").dropDuplicates(key)
-    return singles.unionByName(repeated)
+    return records.dropDuplicates(list(RECORD_KEY))
 
 
 def start_position(records: DataFrame, mode: str = "earliest", start_ms: int | None = None,
