@@ -4,10 +4,10 @@ Jaccard distance is a metric, so a document's distance to a pivot says which oth
 be near it.  The join works in regions around pivots:
 
 1. Documents with equal n-gram sets are one entry from here on.
-2. Two sets within the distance must share one of their first n-grams, in any fixed order.
-   Common n-grams come last and those of long words first, since few texts share these.
-   Up to eight sets of similar size that share one are compared in pairs.  More of them
-   form a region, whose pivot is one of them.  Unrelated texts are all at distance 1
+2. N-grams are dealt into parts by a hash, into more parts than two sets within the
+   distance can differ in n-grams, so such sets agree in a whole part.  Unrelated texts
+   hardly ever do.  Up to eight sets of similar size that share a part are compared in
+   pairs.  More of them form a region, whose pivot is one of them.  Unrelated texts are all at distance 1
    from any pivot, so regions have to come from shared content; a document near several
    pivots is copied into each of their regions.
 3. Every member's distance to its pivot is computed.  Members within the distance are
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -48,7 +49,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def word_grams(text: str | None, n: int) -> np.ndarray:
-    """Distinct 64-bit codes of the word n-grams of a whole text: 4 bits for mean word length, longest first, and a hash.
+    """Distinct 64-bit codes of the word n-grams of a whole text, sorted.
 
     A-Z are lower-cased; words are runs of anything but ASCII white space.  Fewer than
     ``n`` words count as one n-gram; no words give an empty array.
@@ -57,13 +58,11 @@ def word_grams(text: str | None, n: int) -> np.ndarray:
     if not words:
         return np.zeros(0, dtype=np.int64)
     codes = np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
-    total = np.cumsum(np.fromiter(map(len, [b"", *words]), dtype=np.int64, count=len(words) + 1))
     span = min(n, len(words))
     grams = np.full(len(words) - span + 1, span, dtype=np.uint64)
     for k in range(span):
         grams = grams * np.uint64(0x9E3779B97F4A7C15) + codes[k:len(words) - span + 1 + k]
-    short = 15 - np.minimum(15, (total[span:] - total[:-span]) // span)
-    grams = np.sort((_mix(grams) >> np.uint64(4) | short.astype(np.uint64) << np.uint64(60)).view(np.int64))
+    grams = np.sort(_mix(grams).view(np.int64))
     return grams[np.concatenate([[True], grams[1:] != grams[:-1]])]
 
 
@@ -82,10 +81,56 @@ def _size_steps(size: int, percent: int) -> range:
     return range(step(-(-percent * size // 100)), step(size) + 1)
 
 
-def frequency_classes(texts: DataFrame, n: int) -> np.ndarray:
-    """How common n-grams are, as a class for each of a fixed number of counters; 0 for ordinary ones.
+@lru_cache(maxsize=None)
+def _parts(step: int, percent: int) -> tuple[int, int]:
+    """Into how many parts sets of a size step are dealt, and how many of these may be empty.
 
-    Classes only serve to put common n-grams last in the order of step 2, so n-grams that
+    The smaller of two linked sets has below ``STEP ** (step + 1)`` n-grams, which bounds how
+    many n-grams differ.  No parts: sets so small are linked only if they are equal.
+    """
+    differ = int((100 - percent) * STEP ** (step + 1) / percent + 1e-6)
+    if not differ:
+        return 0, 0
+    empty = (differ + 1) * math.exp(-(STEP ** step) / (differ + 1))
+    spare = math.ceil(empty + 2 * math.sqrt(empty))
+    return differ + 1 + spare, spare
+
+
+def _part_marks(grams: np.ndarray, parts: int, salt: int) -> tuple[np.ndarray, np.ndarray]:
+    """One number for the n-grams in each part that has any, and the parts without."""
+    mixed = _mix(grams.view(np.uint64) + np.uint64(salt))
+    part = (mixed % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part)
+    first = np.flatnonzero(np.diff(part[order], prepend=-1))
+    sums = np.add.reduceat(_mix(mixed)[order], first) if len(first) else mixed
+    return _mix(sums), np.setdiff1d(np.arange(parts), part)
+
+
+def meeting_marks(grams: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Marks of a set, of which any two different linked sets share one.
+
+    Common n-grams are left out, so that a passage in many texts does not bring them
+    together.  Sets that then have too many empty parts also get marks of all their
+    n-grams, and if parts are still empty, marks for these.
+    """
+    marks = [np.zeros(0, dtype=np.uint64)]
+    for step in _size_steps(len(grams), percent) if len(grams) else ():
+        parts, spare = _parts(step, percent)
+        for kind, part_of in enumerate((grams[~common[_counter(grams)]], grams) if parts else ()):
+            found, empty = _part_marks(part_of, parts, 2 * step + kind + 1)
+            marks.append(found)
+            if len(empty) <= spare:
+                break
+        else:
+            if parts:
+                marks.append(_mix((empty * 1000 + step).astype(np.uint64)))
+    return (np.concatenate(marks) >> np.uint64(16)).astype(np.int64)
+
+
+def common_grams(texts: DataFrame, n: int) -> np.ndarray:
+    """Which of a fixed number of counters count common n-grams.
+
+    This only serves to leave n-grams out of marks, for all sets alike, so n-grams that
     share a counter do no harm.  All texts are counted, into tables of fixed size.
     """
     chunk = 1 << 12
@@ -109,8 +154,7 @@ def frequency_classes(texts: DataFrame, n: int) -> np.ndarray:
     for at, counts in zip(parts["chunk"], parts["counts"]):
         total[at] = np.frombuffer(counts, dtype=np.int64)
     usual = total.mean()
-    common = total > usual + 6 * np.sqrt(usual) + 20
-    return np.where(common, np.log2(np.maximum(total - usual, 1)).astype(np.int64) + 1, 0).ravel().astype(np.int8)
+    return (total > usual + 6 * np.sqrt(usual) + 20).ravel()
 
 
 def linked_members(a: dict, b: dict | None, percent: int) -> list[tuple[int, int]]:
@@ -150,17 +194,6 @@ def _marks(tile: dict, grams: np.ndarray) -> np.ndarray:
     return marks
 
 
-def _possible(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose first n-grams allow a link: in the stretch of the order that both cover, few enough differ."""
-    first = entries.groupBy("code").agg(F.first("n").alias("n"), F.first("rare").alias("rare"))
-    other = first.select(F.col("code").alias("pivot"), F.col("n").alias("_n"), F.col("rare").alias("_rare"))
-    last = F.least(F.element_at("rare", -1), F.element_at("_rare", -1))
-    a, b = (F.filter(c, lambda x: x <= last) for c in ("rare", "_rare"))
-    differ = F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
-    return pairs.join(first, "code").join(other, "pivot").where(
-        differ * (100 + percent) <= (100 - percent) * (F.col("n") + F.col("_n"))).select("pivot", "code")
-
-
 def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """``(key, n_shingles, component_id)`` for each row: links are pairs of Jaccard similarity ``percent`` or more.
 
@@ -170,33 +203,32 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
     found; nothing is capped.
     """
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    classes = docs.sparkSession.sparkContext.broadcast(frequency_classes(texts.select("text"), n))
+    common = docs.sparkSession.sparkContext.broadcast(common_grams(texts.select("text"), n))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                grams = word_grams(text, n)
-                size = len(grams)
-                # order: common ones last, then as sorted; a code of 62 bits that compares in this order
-                order = np.sort(classes.value[_counter(grams)].astype(np.int64) << 57
-                                | (grams.view(np.uint64) >> np.uint64(7)).astype(np.int64))
-                rare = order[:size - -(-percent * size // 100) + (size > 0)]
-                rows.append((size, _code(grams), rare, list(_size_steps(size, percent)) if size else []))
-            yield pd.DataFrame(rows, columns=["n", "code", "rare", "steps"]).assign(id=batch["id"].to_numpy())
+            sets = [word_grams(t, n) for t in batch["text"]]
+            yield pd.DataFrame({"n": list(map(len, sets)), "code": list(map(_code, sets)), "id": batch["id"].to_numpy()})
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [word_grams(t, n) for t in batch["text"]]
+            marks = [meeting_marks(grams, common.value, percent) for grams in sets]
+            codes = np.array([_code(grams) for grams in sets], dtype=np.int64)
+            yield pd.DataFrame({"code": np.repeat(codes, list(map(len, marks))), "mark": np.concatenate([*marks, codes[:0]])})
 
     kind = docs.schema[key].dataType.simpleString()
-    entries = written(texts.mapInPandas(describe, f"n long, code long, rare array<long>, steps array<int>, id {kind}"), "sets")
+    entries = written(texts.mapInPandas(describe, f"n long, code long, id {kind}"), "sets")
     # where sets meet; dealt out once, for the groups and for the join with them
-    meets = (entries.select("code", "rare", F.explode("steps").alias("step")).select("code", "step", F.explode("rare").alias("gram"))
-             .select("code", F.xxhash64("gram", "step").alias("gram")).repartition("gram"))
-    regions = meets.groupBy("gram").agg(F.min("code").alias("pivot"), F.max("code").alias("last"),
+    meets = texts.select("text").mapInPandas(mark, "code long, mark long").where(
+        "code is not null and mark is not null").repartition("mark")
+    regions = meets.groupBy("mark").agg(F.min("code").alias("pivot"), F.max("code").alias("last"),
                                         F.count(F.lit(1)).alias("many")).where("pivot <> last")
-    crowds = meets.join(regions.where("many > 2").select("gram", "pivot", "many"), "gram")
-    few = crowds.where(F.col("many") <= FEW).select("gram", "code").distinct()
-    pairs = (few.join(few.withColumnRenamed("code", "pivot"), "gram").where("pivot < code").select("pivot", "code")
+    crowds = meets.join(regions.where("many > 2").select("mark", "pivot", "many"), "mark")
+    few = crowds.where(F.col("many") <= FEW).select("mark", "code").distinct()
+    pairs = (few.join(few.withColumnRenamed("code", "pivot"), "mark").where("pivot < code").select("pivot", "code")
              .union(regions.where("many = 2").select("pivot", F.col("last").alias("code"))).distinct())
-    members = written(_possible(pairs, entries, percent).withColumn("crowded", F.lit(False)).union(
+    members = written(pairs.withColumn("crowded", F.lit(False)).union(
         crowds.where((F.col("many") > FEW) & (F.col("code") != F.col("pivot"))).select("pivot", "code", F.lit(True)))
         .groupBy("pivot", "code").agg(F.max("crowded").alias("crowded")), "regions")
 
