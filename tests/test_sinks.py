@@ -107,6 +107,32 @@ def test_json_batches_hold_every_row_once(spark, odd_dir):
     assert len({b["batch_no"] for b in batches}) == len(batches)
 
 
+def test_batch_numbers_do_not_depend_on_session_settings(spark):
+    rows = spark.range(500).selectExpr("id k")
+    numbered = lambda: {r["batch_no"]: r["body"] for r in json_batches(rows, 7, ["k"], buckets=5).collect()}
+    first, usual = numbered(), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert numbered() == first
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_emptied_groups_are_deleted_from_a_keyed_store(spark, tmp_path):
+    from tributary.streaming.keyed_aggregate import keyed_commands
+
+    out = str(tmp_path)
+
+    def writer(batch):
+        for c in batch:
+            with open(os.path.join(out, c["row"]["k"]), "w") as f:
+                f.write(c["op"])
+
+    changed = spark.createDataFrame([("a", 2), ("b", 0)], "k string, _live long")
+    upsert_sink(keyed_commands(changed), ["k"], writer)
+    assert {k: open(os.path.join(out, k)).read() for k in os.listdir(out)} == {"a": "upsert", "b": "delete"}
+
+
 def test_typed_rows_and_delimited_batches(spark, odd_dir):
     typed = loads.typed_bulk_load(spark, odd_dir)
     current = {r["id"]: r for r in orders.current_orders(spark, odd_dir).collect()}

@@ -84,21 +84,16 @@ def upsert_sink(changes: DataFrame, keys: Sequence[str], writer: Writer, batch_s
     clustered.foreachPartition(run)
 
 
-def _bucket_count(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def json_batches(df: DataFrame, batch_size: int, order_keys: Sequence[str],
-                 timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+                 timestamp_format: str = "yyyy-MM-dd HH:mm:ss", buckets: int = 200) -> DataFrame:
     """Cut rows into JSON-array batches of at most ``batch_size`` records.
 
     Assignment is deterministic (hash bucket of the key, then rank inside the bucket),
     so a retried batch has the same ``batch_no`` and the same body and a loader can
-    refuse a batch number it already stored.  There is one bucket per shuffle
-    partition, so each window covers one partition's share of the rows and the input
-    is evaluated once (no counting pass).
+    refuse a batch number it already stored.  Numbers depend on ``buckets`` and
+    ``batch_size``, never on session settings: keep both for a retry, and raise
+    ``buckets`` for large tables, since one task numbers the rows of a bucket.
     """
-    buckets = _bucket_count(df)
     record = F.to_json(F.struct(*[F.col(c) for c in df.columns]),
                        {"ignoreNullFields": "false", "timestampNTZFormat": timestamp_format,
                         "timestampFormat": timestamp_format})
@@ -113,9 +108,9 @@ def json_batches(df: DataFrame, batch_size: int, order_keys: Sequence[str],
                           "records", "body")
 
 
-def delimited_batches(df: DataFrame, batch_size: int, order_keys: Sequence[str], sep: str = "\t") -> DataFrame:
+def delimited_batches(df: DataFrame, batch_size: int, order_keys: Sequence[str], sep: str = "\t",
+                      buckets: int = 200) -> DataFrame:
     """Like :func:`json_batches`, with each batch a block of delimited text lines."""
-    buckets = _bucket_count(df)
     line = F.to_csv(F.struct(*[F.col(c) for c in df.columns]), {"sep": sep})
     keyed = df.select(F.pmod(F.xxhash64(*order_keys), F.lit(buckets)).alias("_bucket"),
                       F.struct(*[F.col(k) for k in order_keys]).alias("_k"), line.alias("_line"))

@@ -12,7 +12,8 @@ buckets, and micro-batch ``b`` rewrites only the buckets holding changed groups,
 changes.  Replaying ``b`` after a failure rewrites the same folders from the same
 inputs, so the sink is idempotent per micro-batch; work per batch follows the keys
 it changed, not the size of the table.  Readers take each bucket's newest version.  A production sink with primary keys (a column store, a key-value
-store) receives the same changed rows through :func:`tributary.sinks.keyed.upsert_sink`.
+store) receives the same changed rows, as :func:`keyed_commands` marks them, through
+:func:`tributary.sinks.keyed.upsert_sink`.
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ def retracting_sums(changes: DataFrame, keys: Sequence[str], value: str) -> Data
     return changes.groupBy(*keys).agg(live, total, live_values)
 
 
+def keyed_commands(batch: DataFrame) -> DataFrame:
+    """Changed groups marked for a keyed store: emptied ones are deletes, all others upserts."""
+    return batch.withColumn("_op", F.when(F.col("_live") == 0, "-D").otherwise("+U"))
+
+
 SINK_BUCKETS = 64
 
 
