@@ -17,6 +17,7 @@ from tributary.functions.time import partition_time
 from tributary.operators.encode import changelog_encode, encode_null_map_keys
 from tributary.operators.projections import insert_by_position
 from tributary.plans import archive, loads, orders, policies
+from tributary.sinks import files
 from tributary.sinks.catalog import NamedTable, ensure_partitioned_table
 from tributary.sinks.files import (
     commit_partitions,
@@ -56,6 +57,40 @@ def test_batch_replay_is_idempotent_and_compaction_keeps_rows(spark, odd_dir, tm
     assert any(n.startswith("batch=c") for n in merged)
 
 
+@pytest.mark.parametrize("stop_in", ["_rename", "_set_aside"])
+def test_compaction_that_stops_shows_every_row_once(spark, tmp_path, monkeypatch, stop_in):
+    path = str(tmp_path / "archive")
+    rows = spark.range(200).selectExpr("cast(id as string) name", "'m' message", "'2026-03-02' dt",
+                                       "cast(id % 2 as string) minit")
+    for b in range(3):
+        write_batch(rows.where(F.col("name") % 3 == b), path, b, PARTS)
+    before = _multiset(rows, ["name", "minit"])
+    compact = lambda: compact_partitions(spark, path, DATA, PARTS, list_partitions(spark, path, PARTS), up_to_batch=2)
+
+    step, calls = getattr(files, stop_in), []
+
+    def stops(spark, source, target, *more):
+        # the first partition is published, then the run ends
+        if stop_in == "_rename" or target:
+            calls.append(source)
+            if len(calls) == 2 or stop_in == "_set_aside":
+                raise OSError("stopped for the test")
+        return step(spark, source, target, *more)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(files, stop_in, stops)
+        with pytest.raises(OSError):
+            compact()
+    assert _multiset(read_archive(spark, path, DATA, PARTS), ["name", "minit"]) == before
+    compact()
+    assert _multiset(read_archive(spark, path, DATA, PARTS), ["name", "minit"]) == before
+    for minit in "01":
+        folder = os.path.join(path, "dt=2026-03-02", f"minit={minit}")
+        assert [n for n in os.listdir(folder) if n.startswith("batch=")] == ["batch=c000000000002"]
+        parts = os.listdir(os.path.join(folder, "batch=c000000000002"))
+        assert len([n for n in parts if n.startswith("part-")]) == 1
+
+
 def test_partition_commit_writes_markers_once(spark, tmp_path):
     path = str(tmp_path / "arch")
     df = spark.createDataFrame([("a", "m", "2026-03-02", "05")], "name string, message string, dt string, minit string")

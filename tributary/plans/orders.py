@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -14,6 +16,7 @@ from tributary.tables import ENVELOPED_TOPIC, ORDER_INFO
 ORDER_COLUMNS = [f.name for f in ORDER_INFO.fields]
 POSITION = ["_op", "kafka_partition", "kafka_offset", "row_index"]
 OPEN_STATUSES = ("CREATED", "PAID")
+HOUR_MS, DAY_MS = 3_600_000, 86_400_000
 
 
 def decode_order_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,38 +64,95 @@ def order_status_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
                .agg(F.count("*").cast("bigint").alias("changes"))
 
 
-def orders_end_of_day_state(spark: SparkSession, sf_dir: str, first_day: str = "2026-03-02",
-                            last_day: str = "2026-03-08") -> DataFrame:
-    """Live orders and value per status at the end of each day, by commit time.
+def states_over_time(changes: DataFrame, unit_ms: int, first: int, last: int) -> DataFrame:
+    """Live orders as ``_state, _from, _to``: which state holds at the end of which periods, by commit time.
 
-    For day d the fold uses changes committed before the next midnight.  Instead of
-    folding once per day, each key's changes are folded per commit day (one partial
-    aggregate) and the last state at or before each day is carried forward: a key
-    contributes to day d with its latest change on or before d.
+    Periods of ``unit_ms`` are numbered from 1970.  Each order's changes are folded per
+    period (one partial aggregate).  The state after a period is the latest change, in
+    change order, among all periods up to it, since a late message committed earlier can
+    still be the latest change.  An order has at most one row per period in the windows.
     """
-    changes = order_changes(spark, sf_dir, info=False, metadata=("es",))
     changes = changes.where(F.col("id").isNotNull() & F.col("es").isNotNull())
-    changes = changes.withColumn("_day", F.to_date(F.timestamp_millis("es")))
-    # Last change per (key, commit day), by change order: a partial aggregate.
-    per_day = (changes.groupBy("id", "_day")
-               .agg(F.max(F.struct(change_order().alias("o"), F.struct("_op", "status", "amount").alias("v")))
-                    .alias("_last")))
-    # The state after day d is the latest change, in change order, among all commit days <= d:
-    # a late message committed on an earlier day can still be the latest change.  A key has at
-    # most one row per day here, so its window is bounded by the number of days.
-    by_day = Window.partitionBy("id").orderBy("_day")
-    upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
-    spans = per_day.select(
+    latest = (changes.withColumn("_period", F.expr(f"es div {unit_ms}")).groupBy("id", "_period")
+              .agg(F.max(F.struct(change_order().alias("o"), F.struct("_op", "user_id", "status", "amount").alias("v")))
+                   .alias("_last")))
+    by_period = Window.partitionBy("id").orderBy("_period")
+    upto = by_period.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return latest.select(
         F.max("_last").over(upto).getField("v").alias("_state"),
-        F.greatest(F.col("_day"), first).alias("_from"),
-        F.least(F.coalesce(F.date_sub(F.lead("_day").over(by_day), 1), last), last).alias("_to"),
-    ).where(F.col("_state._op").isin("+I", "+U"))
-    live = spans.where(F.col("_from") <= F.col("_to")).select(
-        "_state", F.explode(F.sequence("_from", "_to")).alias("day"))
-    return (live.groupBy("day", F.col("_state.status").alias("status"))
-            .agg(F.count("*").cast("bigint").alias("live_orders"),
-                 F.sum("_state.amount").cast("decimal(24,2)").alias("total_amount")))
+        F.greatest("_period", F.lit(first)).alias("_from"),
+        F.least(F.coalesce(F.lead("_period").over(by_period) - 1, F.lit(last)), F.lit(last)).alias("_to"),
+    ).where(F.col("_state._op").isin("+I", "+U") & (F.col("_from") <= F.col("_to")))
+
+
+def running_totals(spans: DataFrame, key: str) -> DataFrame:
+    """``key, _at, live_orders, total_amount, _before, _next``: totals per key from each period in which they move.
+
+    Every span adds at its start and takes away after its end, so a span costs two rows
+    however long it is, and a key has at most one row per period.
+    """
+    step = F.explode(F.array(F.struct(F.col("_from").alias("at"), F.lit(1).alias("sign")),
+                             F.struct((F.col("_to") + 1).alias("at"), F.lit(-1).alias("sign")))).alias("_step")
+    moves = spans.select(F.col(f"_state.{key}").alias(key), F.col("_state.amount").alias("_amount"), step)
+    sign = F.col("_step.sign")
+    moved = moves.groupBy(key, F.col("_step.at").alias("_at")).agg(
+        F.sum(sign).alias("_n"), F.sum(sign * F.col("_amount")).alias("_total"),
+        F.sum(F.when(F.col("_amount").isNotNull(), sign)).alias("_values"))
+    order = Window.partitionBy(key).orderBy("_at")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return moved.select(
+        key, "_at", F.sum("_n").over(upto).alias("live_orders"),
+        F.when(F.sum("_values").over(upto) > 0, F.sum("_total").over(upto)).cast("decimal(24,2)").alias("total_amount"),
+        (F.sum("_n").over(upto) - F.col("_n")).alias("_before"), F.lead("_at").over(order).alias("_next"))
+
+
+def _period_number(day: str, unit_ms: int) -> int:
+    return int(datetime.fromisoformat(day).replace(tzinfo=timezone.utc).timestamp() * 1000) // unit_ms
+
+
+def _state_by_status(spans: DataFrame, last: int) -> DataFrame:
+    """Live orders and value per status for each period, also those without changes."""
+    until = F.coalesce(F.col("_next"), F.lit(last + 1)) - 1
+    totals = running_totals(spans, "status").where((F.col("live_orders") > 0) & (F.col("_at") <= last))
+    return totals.select(F.explode(F.sequence("_at", until)).alias("_period"), "status", "live_orders", "total_amount")
+
+
+def _end_of_day(period: str) -> F.Column:
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.col(period).cast("int"))
+
+
+def orders_end_of_day_state(spark: SparkSession, sf_dir: str, first_day: str = "2026-03-02",
+                            last_day: str = "2026-03-08") -> DataFrame:
+    """Live orders and value per status at the end of each day, by commit time."""
+    first, last = _period_number(first_day, DAY_MS), _period_number(last_day, DAY_MS)
+    spans = states_over_time(order_changes(spark, sf_dir, info=False, metadata=("es",)), DAY_MS, first, last)
+    return _state_by_status(spans, last).select(_end_of_day("_period").alias("day"), "status", "live_orders", "total_amount")
+
+
+def open_orders_by_status_hourly(spark: SparkSession, sf_dir: str, first_day: str = "2026-03-02",
+                                 last_day: str = "2026-03-08") -> DataFrame:
+    """Open orders and their value per status at the end of each commit hour, to watch drift within a day."""
+    first, last = _period_number(first_day, HOUR_MS), _period_number(last_day, HOUR_MS) + 23
+    spans = states_over_time(order_changes(spark, sf_dir, info=False, metadata=("es",)), HOUR_MS, first, last)
+    return _state_by_status(spans.where(F.col("_state.status").isin(*OPEN_STATUSES)), last).select(
+        F.timestamp_millis(F.col("_period") * HOUR_MS).alias("hour"), "status", "live_orders", "total_amount")
+
+
+def open_orders_hash_sync(spark: SparkSession, sf_dir: str, first_day: str = "2026-03-02",
+                          last_day: str = "2026-03-08") -> DataFrame:
+    """Each day's commands that keep a hash of open orders per user in step with the source.
+
+    ``hset`` writes a new or changed count, ``hdel`` removes the field of a user without
+    open orders.  :func:`tributary.sinks.keyed.write_hash` sends a day's commands to a store.
+    """
+    first, last = _period_number(first_day, DAY_MS), _period_number(last_day, DAY_MS)
+    spans = states_over_time(order_changes(spark, sf_dir, info=False, metadata=("es",)), DAY_MS, first, last)
+    spans = spans.where(F.col("_state.status").isin(*OPEN_STATUSES) & F.col("_state.user_id").isNotNull())
+    moved = running_totals(spans, "user_id").where((F.col("live_orders") != F.col("_before")) & (F.col("_at") <= last))
+    left = F.col("live_orders") > 0
+    return moved.select(_end_of_day("_at").alias("day"), F.col("user_id").cast("string").alias("field"),
+                        F.when(left, "hset").otherwise("hdel").alias("command"),
+                        F.when(left, F.col("live_orders").cast("string")).alias("value"))
 
 
 def order_changes_console(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from tributary.operators.changelog import latest_by_key, upserts_ignoring_delete
 from tributary.operators.decode import decode_changes, sign
 from tributary.operators.projections import insert_by_position
 from tributary.plans.changelogs import bill_line_changes, member_bill_changes, topic_records
+from tributary.session import scratch_path
+from tributary.sinks.files import read_archive, write_batch
 from tributary.sources.topic import start_position
 from tributary.tables import BILL_LINE, MEMBER_BILL, RETAIL_TOPIC
 
@@ -95,3 +97,30 @@ def member_bills_live_by_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     ch = member_bill_changes(spark, sf_dir)
     agg = ch.groupBy("bill_type").agg(F.sum(sign(F.col("_op"))).cast("bigint").alias("live_bills"))
     return agg.where(F.col("live_bills") != 0)
+
+
+def stale_member_bills(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Member bills that the store which ignores deletes still holds, though the source has no such key.
+
+    ``reason`` is ``key_changed`` if another live row has the same id, else ``deleted``.
+    """
+    changes = member_bill_changes(spark, sf_dir)
+    store = upserts_ignoring_deletes(changes, ["id", "mem_name"])
+    live = latest_by_key(changes, ["id", "mem_name"]).select("id", "mem_name")
+    ids = live.select("id").distinct().withColumn("_live", F.lit(True))
+    return (store.join(live, ["id", "mem_name"], "left_anti").join(ids, "id", "left")
+            .select(*MEMBER_COLUMNS, F.when(F.col("_live"), "key_changed").otherwise("deleted").alias("reason")))
+
+
+def deleted_bill_lines_orc(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Deleted bill lines with their last values, archived as ORC files by day of deletion.
+
+    A wrong delete can be undone from them.  Lines inserted again, or gone only because an
+    update changed their key, are not among them.
+    """
+    last = latest_by_key(bill_line_changes(spark, sf_dir, metadata=("es",)), BILL_KEYS, keep_deleted=True)
+    deleted = last.where("_op = '-D'").select(*BILL_COLUMNS, F.timestamp_millis("es").alias("deleted_at"))
+    deleted = deleted.withColumn("dt", F.date_format("deleted_at", "yyyy-MM-dd"))
+    path = scratch_path(spark, "deleted-bill-lines")
+    write_batch(deleted.hint("rebalance", F.col("dt")), path, 0, ["dt"], fmt="orc")
+    return read_archive(spark, path, deleted.drop("dt").schema, ["dt"], fmt="orc")

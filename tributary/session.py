@@ -7,6 +7,7 @@ correctness depends on (UTC session time zone) and turns on adaptive execution.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,23 +70,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep streaming checkpoints only there, so that every
-    executor (and a restarted job) sees the same files.  Raises when unset.
+    executor (and a restarted job) sees the same files.  A local session that names
+    none gets a fresh temporary folder; on a cluster that is an error.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
-    return root.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, default_root: str) -> str:
-    """Use the session's checkpoint folder; set ``default_root`` only where none is set."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = default_root
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
+        root = tempfile.mkdtemp(prefix="tributary-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -25,6 +25,15 @@ def kv_hash_rows(groups: DataFrame, hash_name: str, field: Column, value: Column
                          value.cast("string").alias("value"))
 
 
+def write_hash(commands: DataFrame, hash_name: str, writer: Writer, batch_size: int = 1000) -> None:
+    """Send ``field, command, value`` rows (``hset`` or ``hdel``) to one named hash.
+
+    Both commands can be repeated without harm, so a replayed day leaves the same hash.
+    A field may occur once in ``commands``: send days one after the other.
+    """
+    write_partitions(commands.select(F.lit(hash_name).alias("hash"), "command", "field", "value"), writer, batch_size)
+
+
 def _write_with_retries(writer: Writer, batch: list, max_retries: int) -> None:
     attempt = 0
     while True:
