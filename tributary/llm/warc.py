@@ -24,6 +24,7 @@ FRAME = 0xFD2FB528
 END = b"\r\n\r\n"
 LEAST_REVISIT = 1000
 ARCHIVE_BYTES = 4 << 20
+BATCH_CONF, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20  # a Python worker holds few pages at once
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = ("record_id string, record_type string, uri string, refers_to string, payload binary, "
            "payload_bytes long, payload_digest string")
@@ -150,6 +151,7 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", size: i
         if held:
             yield full()
 
+    pages.sparkSession.conf.set(BATCH_CONF, str(BATCH_BYTES))
     return pages.mapInPandas(pack, "name string, content binary")
 
 
@@ -162,6 +164,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
             for content in batch["content"]:
                 yield pd.DataFrame(list(records(content)), columns=names)
 
+    archives.sparkSession.conf.set(BATCH_CONF, str(BATCH_BYTES))
     return archives.select("content").mapInPandas(unpack, RECORDS)
 
 
