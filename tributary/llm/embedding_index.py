@@ -4,7 +4,8 @@ A bounded sample of vectors serves as reference points.  Each vector is describe
 nearest ones, in order.  Similar vectors have most of these in common, so vectors are
 listed under each pair of their nearest reference points; those that share a list are
 compared exactly.  The number of reference points grows with the square root of the
-table, which keeps lists short.  A list that one dense group fills is cut into tiles
+table, which keeps lists short.  They are kept apart, so that a large group holds few of
+them and its members agree on their nearest ones.  A list that one dense group fills is cut into tiles
 that are compared pair by pair, and each tile reports sums per vector, never its pairs.
 """
 
@@ -28,6 +29,15 @@ MOST_REFERENCES = 4096
 TILE = 256
 
 
+def kept_apart(references: np.ndarray, similarity: float) -> np.ndarray:
+    """Unit vectors without those within twice the link angle of an earlier one."""
+    near, kept = 2 * similarity ** 2 - 1, []
+    while len(references):
+        kept.append(references[0])
+        references = references[1:][references[1:] @ references[0] < near]
+    return np.array(kept)
+
+
 def nearest_references(unit: np.ndarray, references: np.ndarray, many: int = NEAREST) -> np.ndarray:
     """Numbers of the ``many`` most similar reference points of each unit vector, in order of similarity."""
     near = -(unit @ references.T)
@@ -86,7 +96,8 @@ def link_near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embe
     distinct = distinct.withColumn("full", padded(F.col("v"), size or 0))
     references = sampled(distinct, "id", "full", max(nearest + 1, min(MOST_REFERENCES, math.isqrt(total))))
     if len(references):
-        references = references / np.linalg.norm(references, axis=1, keepdims=True)
+        references = references / np.abs(references).max(axis=1, keepdims=True)
+        references = kept_apart(references / np.linalg.norm(references, axis=1, keepdims=True), similarity)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
