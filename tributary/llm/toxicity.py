@@ -7,8 +7,8 @@ expression still resemble it.  A word's evidence is its log-likelihood under the
 model minus that under the ordinary one.  A document is judged by its evidence per letter
 and by its most telling words, since a long text with a single insult is toxic too.
 
-Counts are kept in hashed tables of fixed size, so the model can be broadcast at any
-corpus size; every document takes part in the shared counts.
+Every stretch has its own counts, and every document takes part in the shared ones, so
+the model grows with the number of different stretches.
 """
 
 from __future__ import annotations
@@ -26,14 +26,14 @@ from tributary.llm.common import read_table, replace_columns
 from tributary.llm.labels import held_out, training_sample
 
 ORDER = 5
-CLASS_BITS, SHARED_BITS = 20, 18
 DISCOUNT = 0.75
 PIECE = 1 << 19
 FOLDS, HELD = 5, 0
 # Intercept, evidence per letter, most telling word, telling words together: where fitting starts.
 USUAL_WEIGHTS = np.array([-7.0, 0.0, 1.0, 0.0])
 RIDGE = 0.5
-LEFT = 64  # kinds of letters told apart as surroundings
+UNSEEN = 1 / 64  # share of a letter that was never counted
+MOST_WORDS = 500_000  # words that a task remembers as counted
 
 
 @lru_cache(maxsize=1)
@@ -73,13 +73,14 @@ class Letters:
 
     grams: list[np.ndarray]      # [k]: k letters up to here, k = 1 to ORDER
     contexts: list[np.ndarray]   # [k]: the k - 1 letters before
-    left: list[np.ndarray]       # [k]: kind of the letter before the stretch, if asked for
+    left: list[np.ndarray]       # [k]: the letter before the stretch, or the one after it if nothing stands before
+    whole: np.ndarray            # hash of each word
     word: np.ndarray             # index of the word
     text: np.ndarray             # index of the text, by letter
     starts: np.ndarray           # first letter of each word
 
 
-def read_letters(parts: list[str], surroundings: bool = True) -> Letters | None:
+def read_letters(parts: list[str]) -> Letters | None:
     joined = "\n" + "\n".join(parts) + "\n"
     raw = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     codes = np.where(raw < 1 << 16, _lower()[np.minimum(raw, (1 << 16) - 1)], raw.astype(np.uint64))
@@ -96,23 +97,22 @@ def read_letters(parts: list[str], surroundings: bool = True) -> Letters | None:
     word = np.concatenate([[0], np.cumsum(ends)[:-1]])
     starts = np.concatenate([[0], np.flatnonzero(ends)[:-1] + 1]).astype(np.int64)
     place = np.arange(len(codes)) - starts[word]
-    kind = np.where(ends, 1, 2 + codes % (LEFT - 2)).astype(np.int32) if surroundings else None
+    placed = (codes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    whole = np.add.reduceat((placed ^ (placed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93), starts)
+    after = np.where(ends, np.uint64(0), np.roll(codes, -1))
     grams, contexts, left = [codes], [codes], [codes]
     history = np.zeros(len(codes), dtype=np.uint64)
     for k in range(1, ORDER + 1):
         contexts.append(history * np.uint64(2) + np.uint64(1))
         grams.append((history + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) ^ (codes * np.uint64(0xC2B2AE3D27D4EB4F)))
-        if surroundings:
-            before = np.zeros(len(codes), dtype=np.int32)
-            before[k:] = kind[:-k]
-            left.append(before)
         if k < ORDER:
             back = np.zeros(len(codes), dtype=np.uint64)
             back[k:] = codes[:-k]
             back[place < k] = 0
             back[place == k - 1] = 1  # the word's start
+            left.append(np.where(place < k - 1, after, back))
             history = (history ^ back) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(k)
-    return Letters(grams, contexts, left, word, text, starts)
+    return Letters(grams, contexts, left, whole, word, text, starts)
 
 
 def _slot(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -120,81 +120,104 @@ def _slot(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (mixed >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _bits(k: int) -> int:
-    return CLASS_BITS if k == ORDER else SHARED_BITS
+class Places:
+    """Finds the row of each 64-bit key; keys that meet at one slot move on to the next free one."""
+
+    def __init__(self, keys: np.ndarray):
+        self.many = len(keys)
+        self.bits = max(4, (2 * self.many).bit_length())
+        self.keys = np.append(keys, np.uint64(0))
+        self.rows = np.full(1 << self.bits, self.many, dtype=np.int32)
+        slot, todo = _slot(keys, self.bits), np.arange(self.many)
+        while len(todo):
+            free = todo[self.rows[slot[todo]] == self.many]
+            self.rows[slot[free]] = free
+            todo = todo[self.rows[slot[todo]] != todo]
+            slot[todo] = (slot[todo] + 1) % len(self.rows)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Row of each key; the number of rows for unknown ones."""
+        slot = _slot(keys, self.bits)
+        row = self.rows[slot]
+        todo = np.flatnonzero((row < self.many) & (self.keys[row] != keys))
+        while len(todo):
+            slot[todo] = (slot[todo] + 1) % len(self.rows)
+            row[todo] = at = self.rows[slot[todo]]
+            todo = todo[(at < self.many) & (self.keys[at] != keys[todo])]
+        return row
 
 
 def count_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of one partition: by length and slot, counts per class, and which letters stand before."""
-    n = 1 << CLASS_BITS
-    counted = np.zeros((2, n), dtype=np.int64)
-    context = {k: np.zeros(1 << _bits(k), dtype=np.int32) for k in range(1, ORDER + 1)}
-    seen = {k: np.zeros((1 << SHARED_BITS) * LEFT, dtype=bool) for k in range(1, ORDER)}
+    """Counts of one partition: each shorter stretch with what stands before it, and the longest ones per class."""
+    def rows(k: int, x: Letters, at: np.ndarray, left=0, ordinary=0, toxic=0) -> pd.DataFrame:
+        return pd.DataFrame({"k": k, "gram": x.grams[k][at].view(np.int64), "context": x.contexts[k][at].view(np.int64),
+                             "left": left, "ordinary": ordinary, "toxic": toxic})
+
+    known: set[str] = set()
     for batch in batches:
-        label = batch["label"].fillna(-1).to_numpy(dtype=np.int64)
-        for rows, parts in pieces([t or "" for t in batch["text"]]):
+        texts = [t or "" for t in batch["text"]]
+        words = set().union(*(t.split() for t in texts))
+        for _, parts in pieces([" ".join(words - known)]):  # surroundings count once, however often a word occurs
             x = read_letters(parts)
-            if x is None:
-                continue
-            of = label[np.asarray(rows)][x.text]
-            for k in range(1, ORDER + 1):
-                gram, ctx = _slot(x.grams[k], _bits(k)), _slot(x.contexts[k], _bits(k))
-                context[k][gram] = ctx
-                if k < ORDER:
-                    seen[k][gram * LEFT + x.left[k]] = True
-                else:
-                    for c in (0, 1):
-                        counted[c] += np.bincount(gram[of == c], minlength=n)
-    for k in range(1, ORDER):
-        left = np.packbits(seen[k].reshape(-1, LEFT), axis=1, bitorder="little").view(np.int64).ravel()
-        at = np.flatnonzero(left)
-        yield pd.DataFrame({"k": k, "slot": at, "context": context[k][at], "ordinary": 0, "toxic": 0, "left": left[at]})
-    at = np.flatnonzero(counted.any(axis=0))
-    yield pd.DataFrame({"k": ORDER, "slot": at, "context": context[ORDER][at], "ordinary": counted[0][at],
-                        "toxic": counted[1][at], "left": 0})
+            for k in range(1, ORDER if x else 0):
+                _, at = np.unique(x.grams[k] ^ x.left[k] * np.uint64(0xD6E8FEB86659FD93), return_index=True)
+                yield rows(k, x, at, left=x.left[k][at].view(np.int64))
+        known = words if len(known) > MOST_WORDS else known | words
+        label = batch["label"].fillna(-1).to_numpy(dtype=np.int64)
+        for c, name in enumerate(("ordinary", "toxic")):
+            for _, parts in pieces([texts[i] for i in np.flatnonzero(label == c)]):
+                x = read_letters(parts)
+                if x:
+                    _, at, n = np.unique(x.grams[ORDER], return_index=True, return_counts=True)
+                    yield rows(ORDER, x, at, **{name: n})
 
 
 class SpellingModels:
-    """Discounted shares and back-off weights by slot, ready for look-up."""
+    """Discounted shares and back-off weights by stretch, ready for look-up."""
 
     def __init__(self, counts: pd.DataFrame):
-        """``counts``: one row per length and slot, at most the number of slots."""
-        self.shared = {}
-        self.classes = []
-        for k in range(1, ORDER):
+        """``counts``: one row per length and stretch."""
+        self.grams, self.contexts, self.shares = {}, {}, {}
+        for k in range(1, ORDER + 1):
             part = counts[counts["k"] == k]
-            self.shared[k] = self._shares(part, part["left"].to_numpy(), SHARED_BITS)
-        top = counts[counts["k"] == ORDER]
-        for name in ("ordinary", "toxic"):
-            self.classes.append(self._shares(top, top[name].to_numpy(), CLASS_BITS))
+            gram, context = (part[c].to_numpy(dtype=np.int64).view(np.uint64) for c in ("gram", "context"))
+            context, of = np.unique(context, return_inverse=True)
+            self.grams[k], self.contexts[k] = Places(gram), Places(context)
+            self.shares[k] = [self._shares(part[name].to_numpy(dtype=np.int64), of, len(context))
+                              for name in (("ordinary", "toxic") if k == ORDER else ("left",))]
         self.weights = USUAL_WEIGHTS.copy()
 
     @staticmethod
-    def _shares(part: pd.DataFrame, n: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        slot, context, size = part["slot"].to_numpy(dtype=np.int64), part["context"].to_numpy(dtype=np.int64), 1 << bits
-        total = np.bincount(context, weights=n, minlength=size)
-        kinds = np.bincount(context, weights=n > 0, minlength=size)
-        share = np.zeros(size, dtype=np.float32)
-        share[slot] = np.maximum(n - DISCOUNT, 0) / np.maximum(total[context], 1)
+    def _shares(n: np.ndarray, context: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Share of each stretch and back-off weight of each context; the last of both is for unknown ones."""
+        total = np.bincount(context, weights=n, minlength=contexts + 1)
+        kinds = np.bincount(context, weights=n > 0, minlength=contexts + 1)
+        share = np.append(np.maximum(n - DISCOUNT, 0) / np.maximum(total[context], 1), 0)
         back = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        return share, back.astype(np.float32)
+        return share.astype(np.float32), back.astype(np.float32)
 
     def evidence(self, texts: list[str]) -> np.ndarray:
         """Per text: evidence per letter, that of the most telling word, and that of telling words together."""
         total, letters, top, telling = (np.zeros(len(texts)) for _ in range(4))
         for rows, parts in pieces(texts):
-            x = read_letters(parts, surroundings=False)
+            x = read_letters(parts)
             if x is None:
                 continue
-            p = np.full(len(x.word), 1 / LEFT, dtype=np.float32)
-            for k in range(1, ORDER):
-                share, back = self.shared[k]
-                p = share[_slot(x.grams[k], SHARED_BITS)] + back[_slot(x.contexts[k], SHARED_BITS)] * p
-            gram, ctx = _slot(x.grams[ORDER], CLASS_BITS), _slot(x.contexts[ORDER], CLASS_BITS)
-            ordinary, toxic = (share[gram] + back[ctx] * p + np.float32(1e-12) for share, back in self.classes)
-            words = np.add.reduceat(np.log(toxic / ordinary), x.starts)
-            row = np.asarray(rows)[x.text[x.starts]]
             size = np.diff(x.starts, append=len(x.text))
+            _, first, same = np.unique(x.whole, return_index=True, return_inverse=True)
+            once = np.zeros(len(x.starts), dtype=bool)  # repeated words are looked up once
+            once[first] = True
+            letter = np.flatnonzero(once[x.word])
+            p = np.full(len(letter), UNSEEN, dtype=np.float32)
+            for k in range(1, ORDER + 1):
+                gram, context = self.grams[k].find(x.grams[k][letter]), self.contexts[k].find(x.contexts[k][letter])
+                found = [share[gram] + back[context] * p for share, back in self.shares[k]]
+                p = found[0]
+            ordinary, toxic = (f + np.float32(1e-12) for f in found)
+            words = np.zeros(len(x.starts))
+            words[once] = np.add.reduceat(np.log(toxic / ordinary), np.cumsum(size[once]) - size[once])
+            words = words[first][same]
+            row = np.asarray(rows)[x.text[x.starts]]
             total += np.bincount(row, words, len(texts))
             letters += np.bincount(row, size, len(texts))
             telling += np.bincount(row, np.maximum(words - 3, 0), len(texts))
@@ -224,10 +247,10 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
     sample = F.broadcast(training_sample(labels, label, key, FOLDS, HELD))
     texts = docs.select(F.col(key), "text")
     counted = texts.join(sample.where("not tune"), key, "left").select("text", "label")
-    rows = counted.mapInPandas(count_stretches, "k int, slot int, context int, ordinary long, toxic long, left long")
-    tables = rows.groupBy("k", "slot").agg(F.min("context").alias("context"), F.sum("ordinary").alias("ordinary"),
-                                           F.sum("toxic").alias("toxic"), F.bit_count(F.bit_or("left")).alias("left"))
-    models = SpellingModels(tables.toPandas())  # one row per slot at most
+    rows = counted.mapInPandas(count_stretches, "k int, gram long, context long, left long, ordinary long, toxic long")
+    sums = [F.min("context").alias("context"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")]
+    once = rows.groupBy("k", "gram", "left").agg(*sums)
+    models = SpellingModels(once.groupBy("k", "gram").agg(*sums, F.count("left").alias("left")).toPandas())
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
