@@ -3,8 +3,10 @@
 Candidate strings (long runs of hex or base64 characters) are read through a sliding
 window.  The window's Shannon entropy follows from the counts of its characters; moving
 on by one character changes two counts only.  A candidate is reported where the entropy
-of its character class is high, unless an allow-list pattern matches it.  Everything is
-a Spark expression: texts are read once and nothing is shuffled.
+of its character class is high.  Letters without digits need a higher entropy, since long
+words and paths look alike.  Segments that an allow-list pattern matches are cut out, and
+what stands around them is still read.  Everything is a Spark expression: texts are read
+once and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -29,19 +31,23 @@ ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"(?i)example|sam
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Candidates are runs of the ``alphabet``; windows of ``window`` characters with ``bits`` entropy count."""
+    """Candidates are runs of the ``alphabet``; windows of ``window`` characters with ``bits`` entropy count.
+
+    Candidates without digits need ``letter_bits``.
+    """
 
     name: str
     pattern: str
     alphabet: str
     fold: bool
     bits: float
+    letter_bits: float
     window: int = 20
 
 
-HEX = CharacterClass("random_hex", r"[0-9A-Fa-f-]{20,}", "0123456789abcdef-", True, 2.9)
+HEX = CharacterClass("random_hex", r"[0-9A-Fa-f-]{20,}", "0123456789abcdef-", True, 2.9, 2.9)
 BASE64 = CharacterClass("random_base64", r"[A-Za-z0-9+/_=-]{20,}",
-                        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", False, 3.7)
+                        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", False, 3.7, 3.8)
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -67,7 +73,28 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(pieces, start, step)["found"]).otherwise(F.array().cast(found))
 
 
-def random_stretch(hit: Column, kind: CharacterClass) -> Column:
+def candidates(text: Column, kind: CharacterClass, allowed: tuple[str, ...]) -> Column:
+    """``array<struct<start, hit, bits>>``: runs without their allowed segments, and the entropy each one needs."""
+    def part(start: Column, hit: Column) -> Column:
+        bits = F.when(hit.rlike("[0-9]"), kind.bits).otherwise(kind.letter_bits)
+        return F.struct(start.alias("start"), hit.alias("hit"), bits.alias("bits"))
+
+    def around(run: Column) -> Column:
+        whole = F.array(part(run["start"], run["hit"]))
+        if not allowed:
+            return whole
+        segment = "(?<![A-Za-z0-9+])[A-Za-z0-9+]*?(?:" + "|".join(f"(?:{p})" for p in allowed) + ")[A-Za-z0-9+]*"
+        marked = matches(run["hit"], segment)
+        gaps = F.arrays_zip(F.concat(F.array(F.lit(0)), F.transform(marked, lambda m: m["end"])).alias("a"),
+                            F.concat(F.transform(marked, lambda m: m["start"]), F.array(F.char_length(run["hit"]))).alias("b"))
+        return F.when(run["hit"].rlike(segment), F.transform(gaps, lambda g: part(
+            run["start"] + g["a"], F.substring(run["hit"], g["a"] + 1, g["b"] - g["a"])))).otherwise(whole)
+
+    parts = F.flatten(F.transform(matches(text, kind.pattern), around))
+    return F.filter(parts, lambda m: F.char_length(m["hit"]) >= kind.window)
+
+
+def random_stretch(hit: Column, kind: CharacterClass, bits: Column) -> Column:
     """``struct<first, last>``: where the first and the last window of high entropy end (-1: none).
 
     With counts c of a window of w characters, entropy is log2(w) - sum(c log2 c) / w.
@@ -76,12 +103,12 @@ def random_stretch(hit: Column, kind: CharacterClass) -> Column:
     c_log_c = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(w + 2)])
     letters = F.split(F.lower(hit) if kind.fold else hit, "")
     codes = F.transform(letters, lambda ch: F.instr(F.lit(kind.alphabet), ch))
-    most = w * (math.log2(w) - kind.bits)
+    most = w * (math.log2(w) - bits)
     shape = "struct<counts:array<int>,sum:double,at:int,first:int,last:int>"
     zero = F.struct(F.array_repeat(F.lit(0), len(kind.alphabet)).alias("counts"), F.lit(0.0).alias("sum"),
                     F.lit(0).alias("at"), F.lit(-1).alias("first"), F.lit(-1).alias("last")).cast(shape)
 
-    def step(state: Column, come: Column) -> Column:
+    def step(codes: Column, state: Column, come: Column) -> Column:
         at = state["at"]
         gone = F.when(at >= w, F.get(codes, at - w)).otherwise(0)
         same = gone == come
@@ -96,14 +123,16 @@ def random_stretch(hit: Column, kind: CharacterClass) -> Column:
                         F.when(high & (state["first"] < 0), at + 1).otherwise(state["first"]).alias("first"),
                         F.when(high, at + 1).otherwise(state["last"]).alias("last")).cast(shape)
 
-    return F.aggregate(codes, zero, step, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
+    # inside an array of one, the codes are computed once and not again for each character
+    return F.get(F.transform(F.array(codes), lambda all_codes: F.aggregate(
+        all_codes, zero, lambda state, come: step(all_codes, state, come),
+        lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))), F.lit(0))
 
 
 def random_strings(text: Column, kind: CharacterClass, rank: int, allowed: tuple[str, ...] = ALLOWED) -> Column:
-    """Spans of candidates with digits, from the start of the first random window to the end of the last."""
-    keep = lambda m: ~F.coalesce(*[F.when(m["hit"].rlike(p), True) for p in allowed], F.lit(False)) & m["hit"].rlike("[0-9]")
-    scored = F.transform(F.filter(matches(text, kind.pattern), keep), lambda m: F.struct(
-        m["start"].alias("start"), random_stretch(m["hit"], kind).alias("found")))
+    """Spans of candidates, from the start of the first random window to the end of the last."""
+    scored = F.transform(candidates(text, kind, allowed), lambda m: F.struct(
+        m["start"].alias("start"), random_stretch(m["hit"], kind, m["bits"]).alias("found")))
     return F.transform(F.filter(scored, lambda m: m["found"]["first"] > 0), lambda m: F.struct(
         (m["start"] + m["found"]["first"] - kind.window).alias("start"), (m["start"] + m["found"]["last"]).alias("end"),
         F.lit(kind.name).alias("kind"), F.lit(rank).alias("rank")).cast(SPAN))
