@@ -87,10 +87,11 @@ def link_near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embe
 
     Equal vectors are compared once and counted as often as they occur.  Vectors that are
     null, empty or zero, or hold null, infinite or NaN components, link with nothing and
-    form their own component.  Shorter vectors count as filled up with zeros.
+    form their own component.  Rows without a key take no part: no links and no component.
+    Shorter vectors count as filled up with zeros.
     """
     rows = df.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"))
-    good = rows.where(usable(F.col("v")) & F.exists("v", lambda x: x != 0))
+    good = rows.where(F.col("id").isNotNull() & usable(F.col("v")) & F.exists("v", lambda x: x != 0))
     distinct = written(good.groupBy("v").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")), "vectors")
     total, size = distinct.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
     distinct = distinct.withColumn("full", padded(F.col("v"), size or 0))
@@ -145,7 +146,8 @@ def link_near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embe
                .join(groups.withColumnRenamed("node", "id"), "id", "left")
                .select("v", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                        F.coalesce("component", "id").alias("component_id")))
-    linked = rows.join(classes, "v", "left")
+    linked = rows.withColumn("_own", F.when(F.col("id").isNotNull(), F.col("v"))).join(
+        classes.withColumnRenamed("v", "_own"), "_own", "left")
     return linked.select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                          F.coalesce("component_id", "id").alias("component_id"))
 

@@ -56,10 +56,12 @@ class BlockSearch:
 def top_inner_products(vectors: DataFrame, queries: DataFrame, best: int = BEST) -> DataFrame:
     """``(query_id, rank, id, score)``: the ``best`` inner products of each query with other ids' vectors.
 
-    Both inputs are ``(id, v array<long>)`` without nulls; shorter vectors count as filled
-    up with zeros.  Equal scores go to the smaller id.  Fewer vectors give fewer rows.
+    Both inputs are ``(id, v array<long>)`` without nulls in ``v``; shorter vectors count as
+    filled up with zeros.  Rows without an id take no part.  Equal scores go to the smaller
+    id.  Fewer vectors give fewer rows.
     Queries and vectors meet in blocks of bounded size.
     """
+    vectors, queries = vectors.where("id is not null"), queries.where("id is not null")
     size = vectors.agg(F.max(F.size("v"))).first()[0] or 1
     full = padded(F.col("v").cast("array<double>"), size).cast("array<long>")
     length = F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x)

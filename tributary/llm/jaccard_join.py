@@ -245,7 +245,8 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             grams = [word_grams(t, n) for t in batch["text"][wanted.value[batch["slot"]]]]
-            yield pd.DataFrame({"code": [_code(g) for g in grams], "grams": grams})
+            if grams:  # an empty column would have no list type
+                yield pd.DataFrame({"code": [_code(g) for g in grams], "grams": grams})
 
     sets = written(texts.select("text", slot.alias("slot")).mapInPandas(spell, "code long, grams array<long>"), "grams")
     near = members.join(sets.dropDuplicates(["code"]), "code").join(

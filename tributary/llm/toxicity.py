@@ -27,10 +27,10 @@ from tributary.llm.labels import held_out, training_sample
 
 ORDER = 5
 DISCOUNT = 0.75
-PIECE = 1 << 19
+PIECE = 1 << 17
 FOLDS, HELD = 5, 0
 # Intercept, evidence per letter, most telling word, telling words together: where fitting starts.
-USUAL_WEIGHTS = np.array([-7.0, 0.0, 1.0, 0.0])
+USUAL_WEIGHTS = np.array([-7.0, 1.0, 1.0, 0.0])
 RIDGE = 0.5
 UNSEEN = 1 / 64  # share of a letter that was never counted
 MOST_WORDS = 500_000  # words that a task remembers as counted
@@ -148,28 +148,48 @@ class Places:
 
 
 def count_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of one partition: each shorter stretch with what stands before it, and the longest ones per class."""
-    def rows(k: int, x: Letters, at: np.ndarray, left=0, ordinary=0, toxic=0) -> pd.DataFrame:
-        return pd.DataFrame({"k": k, "gram": x.grams[k][at].view(np.int64), "context": x.contexts[k][at].view(np.int64),
-                             "left": left, "ordinary": ordinary, "toxic": toxic})
+    """Counts of one partition: each shorter stretch with what stands before it, and the longest ones per class.
 
+    Texts are read in portions, and a batch's portions are added up before they are handed on.
+    """
     known: set[str] = set()
     for batch in batches:
-        texts = [t or "" for t in batch["text"]]
-        words = set().union(*(t.split() for t in texts))
-        for _, parts in pieces([" ".join(words - known)]):  # surroundings count once, however often a word occurs
+        fresh: set[str] = set()  # surroundings count once, however often a word occurs
+        for text in batch["text"]:
+            fresh.update(set((text or "").split()) - known)
+        found: dict[int, list] = {k: [] for k in range(1, ORDER)}
+        for _, parts in pieces([" ".join(fresh)]):
             x = read_letters(parts)
             for k in range(1, ORDER if x else 0):
-                _, at = np.unique(x.grams[k] ^ x.left[k] * np.uint64(0xD6E8FEB86659FD93), return_index=True)
-                yield rows(k, x, at, left=x.left[k][at].view(np.int64))
-        known = words if len(known) > MOST_WORDS else known | words
+                found[k].append(_once(x.grams[k], x.contexts[k], x.left[k])[0])
+        for k, stretches in found.items():
+            if stretches:
+                (gram, context, left), _ = _once(*np.concatenate(stretches, axis=1))
+                yield _counted(k, gram, context, left=left.view(np.int64))
+        known = fresh if len(known) > MOST_WORDS else known | fresh
         label = batch["label"].fillna(-1).to_numpy(dtype=np.int64)
         for c, name in enumerate(("ordinary", "toxic")):
-            for _, parts in pieces([texts[i] for i in np.flatnonzero(label == c)]):
+            stretches, counts = [], []
+            for _, parts in pieces([batch["text"].iloc[i] or "" for i in np.flatnonzero(label == c)]):
                 x = read_letters(parts)
                 if x:
-                    _, at, n = np.unique(x.grams[ORDER], return_index=True, return_counts=True)
-                    yield rows(ORDER, x, at, **{name: n})
+                    of, same = _once(x.grams[ORDER], x.contexts[ORDER], np.zeros(len(x.text), dtype=np.uint64))
+                    stretches.append(of)
+                    counts.append(np.bincount(same))
+            if stretches:
+                (gram, context, _), same = _once(*np.concatenate(stretches, axis=1))
+                yield _counted(ORDER, gram, context, **{name: np.bincount(same, np.concatenate(counts)).astype(np.int64)})
+
+
+def _once(gram: np.ndarray, context: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different pairs of stretch and left neighbour as three rows, and where each given one is among them."""
+    _, at, same = np.unique(gram ^ left * np.uint64(0xD6E8FEB86659FD93), return_index=True, return_inverse=True)
+    return np.stack([gram[at], context[at], left[at]]), same
+
+
+def _counted(k: int, gram: np.ndarray, context: np.ndarray, left=0, ordinary=0, toxic=0) -> pd.DataFrame:
+    return pd.DataFrame({"k": k, "gram": gram.view(np.int64), "context": context.view(np.int64),
+                         "left": left, "ordinary": ordinary, "toxic": toxic})
 
 
 class SpellingModels:
