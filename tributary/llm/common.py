@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.session import CHECKPOINT_CONF, table_path
 
+BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -39,6 +42,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 1 << 25) -> Iterator[None]:
+    """Python workers get rows in portions of about ``size`` bytes; for jobs that run inside this block."""
+    before = spark.conf.get(BATCH_BYTES_CONF, None)
+    spark.conf.set(BATCH_BYTES_CONF, str(size))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(BATCH_BYTES_CONF)
+        else:
+            spark.conf.set(BATCH_BYTES_CONF, before)
+
+
 def replace_columns(df: DataFrame, names: list[str]) -> DataFrame:
     """Drop columns that an operator is about to add under the same name (case-insensitive)."""
     taken = {n.lower() for n in names}
