@@ -29,11 +29,10 @@ def test_ids_and_spans_equal_the_library(rule, squeeze):
     own, whole = pieces.Pieces(content), SentencePieceProcessor(model_proto=content)
     rng = random.Random(7)
     mixed = ["".join(rng.choices("ab  \n.éﬁ½éＡ日😀　▁", k=rng.randint(1, 60))) for _ in range(300)]
-    for text in TEXTS + mixed:
-        ids, starts, ends = own.encode(text)
-        ids = memoryview(ids).cast("I").tolist()
+    for text, (found, starts, ends) in zip(TEXTS + mixed, own.encode(TEXTS + mixed), strict=True):
+        ids = memoryview(found).cast("I").tolist()
         assert ids == whole.encode(text, add_bos=True, add_eos=True), repr(text)
-        assert own.decode(own.encode(text)[0]) == whole.decode(ids)
+        assert own.decode(found) == whole.decode(ids)
         expected = [(p.begin, p.end) for p in whole.encode(text, return_type="proto").pieces]
         assert list(zip(starts.tolist(), ends.tolist()))[1:-1] == expected, repr(text)
 

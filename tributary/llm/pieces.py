@@ -14,7 +14,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +29,8 @@ from tributary.llm.common import read_table, replace_columns
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED, LONGEST = 500_000, 40  # words that a task keeps, and their characters
+PORTION = 1 << 20     # characters whose new words are encoded together
+REMEMBERED = 500_000  # words that a task keeps from one portion to the next
 
 
 def model_path() -> str:
@@ -82,20 +84,6 @@ class CharacterMap:
                     yield at, done, self.texts[new:self.texts.index(b"\0", new)]
 
 
-class _Words(dict):
-    """Ids of words as little-endian 32-bit numbers, worked out when first asked for."""
-
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode(word), dtype="<u4").tobytes()
-        if len(word) <= LONGEST:
-            self[word] = ids
-        return ids
-
-
 class Pieces:
     """Encoder and decoder for one model (BPE with byte fallback)."""
 
@@ -111,10 +99,13 @@ class Pieces:
                 or any(p.type == kinds.USER_DEFINED for p in model.pieces)):
             raise ValueError("needs a BPE model with byte fallback whose tokens end with the word")
         self.size = np.array([{kinds.BYTE: 1, kinds.CONTROL: 0}.get(p.type, len(p.piece.encode())) for p in model.pieces])
-        self.whole = SentencePieceProcessor(model_proto=content)
+        self.bytes = [bytes([int(p.piece[1:-1], 16)]) if p.type == kinds.BYTE else b"" if p.type == kinds.CONTROL else
+                      p.piece.encode() for p in model.pieces]
+        whole = SentencePieceProcessor(model_proto=content)
+        self.begin, self.end = (array("I", [i]).tobytes() for i in (whole.bos_id(), whole.eos_id()))
         rules.precompiled_charsmap, rules.add_dummy_prefix, rules.remove_extra_whitespaces = b"", False, False
-        self.words = _Words(SentencePieceProcessor(model_proto=model.SerializeToString()).encode)
-        self.begin, self.end = (np.array([i], dtype="<u4").tobytes() for i in (self.whole.bos_id(), self.whole.eos_id()))
+        self.plain = SentencePieceProcessor(model_proto=model.SerializeToString())
+        self.known: dict[str, bytes] = {}  # ids of words as little-endian 32-bit numbers
 
     def normalized(self, text: str) -> tuple[bytes, np.ndarray]:
         """The text that tokens are cut from, and for each of its bytes, and its end, the original byte it came from."""
@@ -145,20 +136,42 @@ class Pieces:
             plain = plain[:len(plain.decode().rstrip(SPACE).encode())]
         return plain, source[:len(plain) + 1]
 
-    def encode(self, text: str) -> tuple[bytes, np.ndarray, np.ndarray]:
-        """Ids as little-endian 32-bit numbers, begin and end included, and each one's first and last original byte."""
-        plain, source = self.normalized(text)
-        ids = b"".join([self.begin, *map(self.words.__getitem__, WORD.findall(plain.decode())), self.end])
-        size = self.size[np.frombuffer(ids, dtype="<u4")]
-        ends = np.cumsum(size)
-        return ids, source[ends - size], source[ends]
+    def encode(self, texts: Iterable[str]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+        """For each text its ids as little-endian 32-bit numbers, begin and end included, and each one's span of original bytes."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text)
+            if size >= PORTION:
+                yield from self._encode(held)
+                held, size = [], 0
+        yield from self._encode(held)
+
+    def _encode(self, texts: list[str]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+        plain = [self.normalized(t) for t in texts]
+        words = [WORD.findall(p.decode()) for p, _ in plain]
+        fresh = list(set().union(*words) - self.known.keys())
+        self.known.update(zip(fresh, (array("I", ids).tobytes() for ids in self.plain.encode(fresh, num_threads=1))))
+        for own, (_, source) in zip(words, plain):
+            ids = b"".join([self.begin, *map(self.known.__getitem__, own), self.end])
+            size = self.size[np.frombuffer(ids, dtype="<u4")]
+            ends = np.cumsum(size)
+            yield ids, source[ends - size], source[ends]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
 
     def decode(self, ids: bytes) -> str:
-        return self.whole.decode(np.frombuffer(ids, dtype="<u4").tolist())
+        """The text of ids; bytes that are not UTF-8 become replacement characters.
 
-    def forget(self) -> None:
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
+        One leading space goes, or all of them where the model drops extra spaces.
+        """
+        found = list(map(self.bytes.__getitem__, memoryview(ids).cast("I").tolist()))
+        for at, piece in enumerate(found):
+            if piece and (self.add_prefix or self.squeeze):
+                found[at] = piece.removeprefix(SPACE.encode())
+                if found[at] or not self.squeeze:
+                    break
+        return b"".join(found).decode("utf-8", "replace").replace(SPACE, " ")
 
 
 @lru_cache(maxsize=1)
@@ -184,8 +197,7 @@ def encode_pieces(df: DataFrame, path: str, text: str = "text") -> DataFrame:
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = _loaded(shared.value)
         for batch in texts:
-            coder.forget()
-            rows = [coder.encode(t or "") for t in batch]
+            rows = list(coder.encode(t or "" for t in batch))
             yield pd.DataFrame({"ids": [np.frombuffer(r[0], dtype="<i4") for r in rows],
                                 "starts": [r[1].astype(np.int32) for r in rows], "ends": [r[2].astype(np.int32) for r in rows]})
 
@@ -206,10 +218,8 @@ def piece_digests(df: DataFrame, path: str, key: str = "doc_id", text: str = "te
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder, sha = _loaded(shared.value), lambda data: hashlib.sha256(data).hexdigest()
         for batch in batches:
-            coder.forget()
             rows = []
-            for name, t in zip(batch["key"], batch["text"]):
-                ids, starts, ends = coder.encode(t or "")
+            for name, (ids, starts, ends) in zip(batch["key"], coder.encode(t or "" for t in batch["text"])):
                 spans = np.column_stack([starts, ends]).astype("<u4").tobytes()
                 rows.append((name, len(ids) // 4, sha(ids), sha(coder.decode(ids).encode()), sha(spans)))
             yield pd.DataFrame(rows, columns=[key, "n_tokens", "ids_sha256", "decoded_sha256", "spans_sha256"])
