@@ -97,6 +97,11 @@ def is_json_null(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
+def json_number(v: Column, spark_type: str = "bigint") -> Column:
+    """The value of a JSON number; NULL for text, booleans and anything else."""
+    return F.when(F.coalesce(kind(v).rlike(_NUMBER_KIND), F.lit(False)), F.try_variant_get(v, "$", spark_type))
+
+
 def _text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 

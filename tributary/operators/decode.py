@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tributary.functions.json_types import get_field, is_json_null, kind, typed_columns
+from tributary.functions.json_types import get_field, is_json_null, json_number, kind, typed_columns
 
 CHANGE_TYPES = ("INSERT", "UPDATE", "DELETE")
 OPS = ("+I", "-U", "+U", "-D")
@@ -80,8 +80,11 @@ def _first_bad(elements: Column) -> Column:
     return F.when(pos == 0, F.size(elements)).otherwise(pos - 1)
 
 
-def _image_rows(type_col: Column, data: Column, old: Column) -> Column:
-    """Array of (row_index, _op, after, before) structs, one per emitted image, in order."""
+def _image_rows(type_col: Column, data: Column, old: Column, paired: bool = False) -> Column:
+    """Array of (row_index, _op, after, before) structs, one per emitted image, in order.
+
+    After-images of updates have ``before`` only when ``paired``.
+    """
     ops = (F.when(type_col == "INSERT", F.array(F.lit("+I")))
            .when(type_col == "DELETE", F.array(F.lit("-D")))
            .when(type_col == "UPDATE", F.array(F.lit("-U"), F.lit("+U"))))
@@ -97,7 +100,7 @@ def _image_rows(type_col: Column, data: Column, old: Column) -> Column:
                 i.alias("row_index"),
                 op.alias("_op"),
                 e.alias("after"),
-                F.when(op == "-U", F.try_element_at(old, i + 1)).alias("before"),
+                F.when(op.isin("-U", "+U") if paired else op == "-U", F.try_element_at(old, i + 1)).alias("before"),
             ),
         ),
     )
@@ -105,7 +108,7 @@ def _image_rows(type_col: Column, data: Column, old: Column) -> Column:
 
 
 def _typed_images(exploded: DataFrame, schema: StructType, old_nulls: str, timestamp_format: str,
-                  time_columns: Sequence[str], keep: list[str]) -> DataFrame:
+                  time_columns: Sequence[str], keep: list[str], earlier: Sequence[str] = ()) -> DataFrame:
     """Type the after- and before-image of every exploded row, then pick the image by ``_op``."""
     if old_nulls not in ("unchanged", "explicit"):
         raise ValueError("old_nulls must be 'unchanged' or 'explicit'")
@@ -123,6 +126,8 @@ def _typed_images(exploded: DataFrame, schema: StructType, old_nulls: str, times
         else:
             before_image = F.when(F.col(f"_v_b{i}").isNotNull(), before).otherwise(after)
         cols.append(F.when(F.col("_r._op") == "-U", before_image).otherwise(after).alias(f.name))
+        if f.name in earlier:
+            cols.append(F.when(F.col("_r._op") == "+U", before_image).alias(f"before_{f.name}"))
     return typed.select(*keep, "_r", *cols)
 
 
@@ -138,7 +143,7 @@ def _metadata_column(key: str) -> Column:
     if key == "ingestion_ts":
         return F.timestamp_millis(message_field("ts", "bigint")).alias("ingestion_ts")
     if key == "es":
-        return message_field("es", "bigint").alias("es")
+        return json_number(message_field("es", "variant")).alias("es")
     raise ValueError(f"unknown metadata key {key!r}; known keys: {', '.join(METADATA_KEYS)}")
 
 
@@ -156,6 +161,7 @@ def decode_changes(
     old_nulls: str = "unchanged",
     timestamp_format: str = "SQL",
     time_columns: Sequence[str] = (),
+    earlier: Sequence[str] = (),
 ) -> DataFrame:
     """Decode topic records into a typed changelog.
 
@@ -166,7 +172,9 @@ def decode_changes(
     attach as ``info_<name>`` columns, on ``+I`` rows only (``info_on='insert'``) or
     on every row (``info_on='all'``).  ``metadata`` appends message fields in the order
     asked (see :data:`METADATA_KEYS`).  ``old_nulls='explicit'`` makes a JSON null in
-    an update's ``old`` mean NULL instead of "unchanged".
+    an update's ``old`` mean NULL instead of "unchanged".  ``earlier`` names columns whose
+    value before the update is added to ``+U`` rows as ``before_<name>``, so that a stream
+    can see a change without joining the two images.
     """
     info = list(info)
     metadata = list(metadata)
@@ -185,7 +193,7 @@ def decode_changes(
         wanted = wanted & (message_field("table") == F.lit(table))
     data = message_field("data", "array<variant>")
     old = message_field("old", "array<variant>")
-    rows = F.when(wanted, _image_rows(type_col, data, old))
+    rows = F.when(wanted, _image_rows(type_col, data, old, bool(earlier)))
 
     info_cols = [F.try_variant_get(F.col("_env"), f"$.{name}", "string").alias(f"info_{name}")
                  for name in info]
@@ -197,7 +205,7 @@ def decode_changes(
         F.explode(rows).alias("_r"),
     )
     keep = ["kafka_partition", "kafka_offset", *[f"info_{n}" for n in info], *metadata]
-    typed = _typed_images(exploded, schema, old_nulls, timestamp_format, time_columns, keep)
+    typed = _typed_images(exploded, schema, old_nulls, timestamp_format, time_columns, keep, earlier)
     if info_on == "insert":
         info_out = [F.when(F.col("_r._op") == "+I", F.col(f"info_{n}")).alias(f"info_{n}") for n in info]
     else:
@@ -206,6 +214,7 @@ def decode_changes(
         *[f.name for f in schema.fields],
         *info_out,
         *[F.col(k) for k in metadata],
+        *[F.col(f"before_{c}") for c in earlier],
         F.col("_r._op").alias("_op"),
         "kafka_partition",
         "kafka_offset",

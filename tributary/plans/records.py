@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.json_types import kind
+from tributary.functions.json_types import json_number, kind
 from tributary.operators.decode import value_text
 from tributary.operators.projections import keep_rows
 from tributary.operators.sequence import offset_bucket, running_max_before, top_k_per_group
@@ -136,9 +136,7 @@ def _field(name: str, spark_type: str = "string") -> Column:
 
 
 def _numeric_es() -> Column:
-    es = F.try_variant_get(F.col("_msg"), "$.es", "variant")
-    is_number = F.coalesce(kind(es).rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"), F.lit(False))
-    return F.when(is_number, F.try_variant_get(es, "$", "bigint"))
+    return json_number(F.try_variant_get(F.col("_msg"), "$.es", "variant"))
 
 
 def _string_field(name: str) -> Column:
