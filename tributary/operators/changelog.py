@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tributary.operators.decode import change_order, sign
 
@@ -107,3 +108,50 @@ def filter_images(changes: DataFrame, column: str, values: Sequence[str]) -> Dat
     result: its ``-U`` may pass while its ``+U`` does not.
     """
     return changes.where(F.col(column).isin(*values))
+
+
+def versioned_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key ever seen, with ``deleted`` and the position of the change that decided it.
+
+    A deleted key keeps its position and loses its values.  Stores that hold such rows can
+    take batches twice and in any order, see :func:`newest_rows`.
+    """
+    gone = ~F.col("_op").isin("+I", "+U")
+    last = latest_by_key(changes, keys, keep_deleted=True)
+    position = ("kafka_partition", "kafka_offset", "row_index")
+    values = [c for c in changes.columns if c not in (*keys, *position, "_op")]
+    return last.select(*keys, *[F.when(~gone, F.col(c)).alias(c) for c in values], gone.alias("deleted"), *position)
+
+
+def newest_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The store's rows after a batch of :func:`versioned_rows`: a change older than the stored one is refused.
+
+    Only the newest position of a key counts, so it does not matter in which order batches
+    come, or how often.
+    """
+    order = F.struct("kafka_partition", "kafka_offset", "row_index", ~F.col("deleted"))  # an update takes its key away, then sets it
+    both = stored.unionByName(batch)
+    return both.groupBy(*keys).agg(F.max_by(F.struct(*both.columns), order).alias("_row")).select("_row.*")
+
+
+def net_changes(changes: DataFrame, keys: Sequence[str], columns: Sequence[str], period: str) -> DataFrame:
+    """What each period changes in the table as a whole: ``period, change, *columns`` with insert, update or delete.
+
+    Changes are folded per key and period first; a key's state after a period is its last
+    change so far.  Rows with a null ``period`` are the table to begin with.  A key that ends
+    a period as it began gives no row; a deleted one is given with its last values.
+    """
+    values = F.struct("_op", *columns)
+    latest = (changes.where(_keys_present(keys)).groupBy(*[F.col(k).alias(f"_{k}") for k in keys], period)
+              .agg(F.max(F.struct(change_order().alias("o"), values.alias("v"))).alias("_last")))
+    periods = Window.partitionBy(*[f"_{k}" for k in keys]).orderBy(F.asc_nulls_first(period))
+    states = latest.select(period, F.max("_last").over(periods.rowsBetween(Window.unboundedPreceding, 0)).getField("v").alias("now"),
+                           F.max("_last").over(periods.rowsBetween(Window.unboundedPreceding, -1)).getField("v").alias("was"))
+    live = lambda state: F.coalesce(F.col(f"{state}._op").isin("+I", "+U"), F.lit(False))
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(f"now.{c}").eqNullSafe(F.col(f"was.{c}"))
+    change = (F.when(live("now") & ~live("was"), "insert").when(~live("now") & live("was"), "delete")
+              .when(live("now") & live("was") & ~same, "update"))
+    return states.where(F.col(period).isNotNull()).withColumn("change", change).where("change is not null").select(
+        period, "change", *[F.when(F.col("change") == "delete", F.col(f"was.{c}")).otherwise(F.col(f"now.{c}")).alias(c) for c in columns])

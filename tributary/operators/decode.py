@@ -162,6 +162,7 @@ def decode_changes(
     timestamp_format: str = "SQL",
     time_columns: Sequence[str] = (),
     earlier: Sequence[str] = (),
+    skip_types: Sequence[str] = ("CREATE",),
 ) -> DataFrame:
     """Decode topic records into a typed changelog.
 
@@ -174,7 +175,8 @@ def decode_changes(
     asked (see :data:`METADATA_KEYS`).  ``old_nulls='explicit'`` makes a JSON null in
     an update's ``old`` mean NULL instead of "unchanged".  ``earlier`` names columns whose
     value before the update is added to ``+U`` rows as ``before_<name>``, so that a stream
-    can see a change without joining the two images.
+    can see a change without joining the two images.  ``skip_types`` are schema changes that
+    a strict decode passes over, such as ``ALTER``; any other type fails it.
     """
     info = list(info)
     metadata = list(metadata)
@@ -226,7 +228,7 @@ def decode_changes(
 
     tables = {(database, table): schema} if database and table else None
     failures = fail_on_rejects(records, envelope=envelope, tables=tables, schema=schema,
-                               time_columns=time_columns, timestamp_format=timestamp_format)
+                               time_columns=time_columns, timestamp_format=timestamp_format, skip_types=skip_types)
     filler = [F.lit(None).cast(out.schema[c].dataType).alias(c) for c in out.columns[len(schema.fields):]]
     return out.unionByName(failures.select(*failures.columns, *filler))
 

@@ -29,11 +29,13 @@ def _is_object(v: Column) -> Column:
 
 
 def reject_reasons(records: DataFrame, *, envelope: bool | Column, tables: Mapping[tuple[str, str], StructType],
-                   time_columns: Sequence[str] = (), timestamp_format: str = "SQL") -> DataFrame:
+                   time_columns: Sequence[str] = (), timestamp_format: str = "SQL",
+                   skip_types: Sequence[str] = ("CREATE",)) -> DataFrame:
     """Rejected records only: ``topic, partition, offset, reason``.
 
     ``envelope`` is a bool or a boolean column (per record, for mixed topics).
-    ``tables`` maps (database, table) to the declared schema.  Record-level reasons
+    ``tables`` maps (database, table) to the declared schema.  Messages of ``skip_types``
+    hold no rows and are passed over.  Record-level reasons
     are flat column expressions.  Records that pass them have their elements
     exploded in the same generator that carries the record itself (conditions sit
     inside the ``explode``, so no pushed-down filter re-parses anything), every declared
@@ -75,7 +77,7 @@ def reject_reasons(records: DataFrame, *, envelope: bool | Column, tables: Mappi
         .when(~_is_object(F.col("_msg")), F.lit("not_json"))
         .when(database.isNull() | table.isNull(), F.lit("no_table"))
         .when(F.col("_table_id").isNull(), F.lit(None))
-        .when(~(type_col.isin("INSERT", "UPDATE", "DELETE", "CREATE")) | type_col.isNull(), F.lit("bad_type"))
+        .when(~(type_col.isin("INSERT", "UPDATE", "DELETE", *skip_types)) | type_col.isNull(), F.lit("bad_type"))
         .when(bad_shape, F.lit("bad_shape"))
     )
     staged = df.withColumn("_table_id", table_id).withColumn("reason", reason) \
@@ -105,7 +107,8 @@ def reject_reasons(records: DataFrame, *, envelope: bool | Column, tables: Mappi
 
 
 def fail_on_rejects(records: DataFrame, *, envelope: bool, tables: Mapping[tuple[str, str], StructType] | None,
-                    schema: StructType, time_columns: Sequence[str] = (), timestamp_format: str = "SQL") -> DataFrame:
+                    schema: StructType, time_columns: Sequence[str] = (), timestamp_format: str = "SQL",
+                    skip_types: Sequence[str] = ("CREATE",)) -> DataFrame:
     """Rows that make the job fail when any record would be rejected by a strict decode.
 
     Returns a DataFrame with ``schema``'s columns that is empty when every record is
@@ -115,7 +118,7 @@ def fail_on_rejects(records: DataFrame, *, envelope: bool, tables: Mapping[tuple
     if not tables:
         raise ValueError("strict decoding needs database and table to be set")
     rejects = reject_reasons(records, envelope=envelope, tables=tables, time_columns=time_columns,
-                             timestamp_format=timestamp_format)
+                             timestamp_format=timestamp_format, skip_types=skip_types)
     position = F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
     message = F.concat(F.lit("strict decode rejected record "), position, F.lit(": "), F.col("reason"))
     # The error sits in a filter: unlike a column, it is evaluated whichever columns a query keeps.

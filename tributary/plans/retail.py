@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tributary.operators.changelog import latest_by_key, upserts_ignoring_deletes
+from tributary.operators.changelog import latest_by_key, upserts_ignoring_deletes, versioned_rows
 from tributary.operators.decode import decode_changes, sign
 from tributary.operators.projections import insert_by_position
 from tributary.plans.changelogs import bill_line_changes, member_bill_changes, topic_records
@@ -124,3 +124,8 @@ def deleted_bill_lines_orc(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = scratch_path(spark, "deleted-bill-lines")
     write_batch(deleted.hint("rebalance", F.col("dt")), path, 0, ["dt"], fmt="orc")
     return read_archive(spark, path, deleted.drop("dt").schema, ["dt"], fmt="orc")
+
+
+def member_bill_store_any_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Member bills as a store holds them that takes batches twice or out of order: deleted keys stay, with their position."""
+    return versioned_rows(member_bill_changes(spark, sf_dir), ["id", "mem_name"])
