@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tributary.llm import embedding_index, inner_products, jaccard_join
+from tributary.llm import embedding_index, inner_products, jaccard_join, secrets
 
 
 def _unrelated(seed: int) -> str:
@@ -33,3 +33,25 @@ def test_vectors_without_ids_take_no_part(spark):
     numbers = spark.createDataFrame([(1, [3, 1]), (None, [9, 9]), (2, [1, 1])], "id long, v array<long>")
     found = inner_products.top_inner_products(numbers, numbers).orderBy("query_id").collect()
     assert [(r["query_id"], r["id"], r["score"]) for r in found] == [(1, 2, 4), (2, 1, 4)]
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    same, other = _unrelated(1), _unrelated(2)
+    rows = [(1, same, "a"), (1, same, "b"), (2, same + " more", "c"), (1, other, "d"), (None, same, "e"), (None, _unrelated(3), "f"),
+            (3, None, "g"), (3, "", "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row string")
+    kept = [r["_row"] for r in jaccard_join.one_of_each_group(docs).collect()]
+    assert len([k for k in kept if k in "abce"]) == 1 and set("dfgh") < set(kept) and len(kept) == 5
+    unique = spark.createDataFrame([(5, same), (4, same + " more"), (6, other)], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in jaccard_join.one_of_each_group(unique).collect()) == [4, 6]
+
+
+def test_links_paths_and_identifiers_are_no_secrets(spark):
+    plain = ["https://host.org/wiki/Quick-start_guide/by-path", "src/main/python/feature_builder.py",
+             "https://news.host/2023/05/17/big-ship-wrecks-found", "com/company/InternationalizationHelperFactory2",
+             "MAX_RETRY_COUNT_PER_CONNECTION_POOL", "2024-11-05-23-59-59-run-17", "--------------------------------"]
+    keys = ["Zx81kQpL0vTn47RbWcYd5sQ", "path/to/Zx81kQpL0vTn47RbWcYd5sQ", "wJbqrXUtnFKMI/K7MDZNG/bPxRfiCYzQmT", "9f8A3c71E0b25D64aF18"]  # made up
+    df = spark.createDataFrame(list(enumerate(plain + keys)), "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in secrets.redacted(df).collect()}
+    assert [clean[i] for i in range(len(plain))] == plain
+    assert all("[secret]" in clean[len(plain) + i] for i in range(len(keys)))

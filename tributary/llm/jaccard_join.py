@@ -296,12 +296,20 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
 
 
 def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without those that have a smaller key in their group.
+    """The rows of ``docs`` without those that have a smaller key in their group; columns stay as they are.
 
-    Rows without a key stay, and so do rows that share the smallest key.
+    Null and empty texts are like nothing and stay.  Where keys are repeated or missing they
+    cannot tell rows apart; rows are then numbered, and the first one of each group stays.
     """
+    rows, keys = docs.agg(F.count(F.lit(1)), F.count_distinct(key)).first()
+    own = docs.columns
+    if rows != keys:
+        key = "_row"
+        while key in own:
+            key += "_"
+        docs = written(docs.withColumn(key, F.monotonically_increasing_id()), "numbered")
     copies = group_similar(docs, key, text, n, percent).where(F.col(key) > F.col("component_id")).select(key)
-    return docs.join(copies.distinct(), key, "left_anti").select(*docs.columns)
+    return docs.join(copies, key, "left_anti").select(*own)
 
 
 def grouped_documents(spark: SparkSession, folder: str) -> DataFrame:

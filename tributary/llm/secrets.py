@@ -4,8 +4,9 @@ Candidate strings (long runs of hex or base64 characters) are read through a sli
 window.  The window's Shannon entropy follows from the counts of its characters; moving
 on by one character changes two counts only.  A candidate is reported where the entropy
 of its character class is high.  Letters without digits need a higher entropy, since long
-words and paths look alike.  Segments that an allow-list pattern matches are cut out, and
-what stands around them is still read.  Everything is a Spark expression: texts are read
+words look alike.  Links, paths and identifiers join many ordinary words by separators, which
+looks random too.  So words and numbers between separators are cut out, as is each segment that
+an allow-list pattern matches, and what stands around them is still read.  Everything is a Spark expression: texts are read
 once and nothing is shuffled.
 """
 
@@ -28,6 +29,9 @@ SPAN = "struct<start:int,end:int,kind:string,rank:int>"
 # Strings that look random but are no secrets: UUIDs, and values marked as examples.
 ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"(?i)example|sample|placeholder")
 
+# A part between separators that is no key: words, also joined by capitals or with a short number, and numbers.
+PLAIN = r"(?<![A-Za-z0-9+])(?:(?:[A-Z]?[a-z]{2,19})+[0-9]{0,4}|[A-Z]{1,12}[0-9]{0,4}|[a-z][0-9]{0,4}|[0-9]{1,8})(?![A-Za-z0-9+])"
+
 
 @dataclass(frozen=True)
 class CharacterClass:
@@ -81,9 +85,7 @@ def candidates(text: Column, kind: CharacterClass, allowed: tuple[str, ...]) ->
 
     def around(run: Column) -> Column:
         whole = F.array(part(run["start"], run["hit"]))
-        if not allowed:
-            return whole
-        segment = "(?<![A-Za-z0-9+])[A-Za-z0-9+]*?(?:" + "|".join(f"(?:{p})" for p in allowed) + ")[A-Za-z0-9+]*"
+        segment = "|".join([*[f"(?<![A-Za-z0-9+])[A-Za-z0-9+]*?(?:{p})[A-Za-z0-9+]*" for p in allowed], PLAIN])
         marked = matches(run["hit"], segment)
         gaps = F.arrays_zip(F.concat(F.array(F.lit(0)), F.transform(marked, lambda m: m["end"])).alias("a"),
                             F.concat(F.transform(marked, lambda m: m["start"]), F.array(F.char_length(run["hit"]))).alias("b"))

@@ -296,6 +296,12 @@ def score_toxicity(docs: DataFrame, models: SpellingModels) -> DataFrame:
     return replace_columns(docs, ["toxicity"]).withColumn("toxicity", score("text"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` that score below ``limit``, with all their columns as they were."""
+    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+    return score_toxicity(rows, train(docs, labels, key)).where(F.col("toxicity") < limit).select("_row.*")
+
+
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents, learned from the labels outside the held-out fold."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
