@@ -16,6 +16,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 import tiktoken
@@ -123,7 +124,7 @@ def encode_texts(df: DataFrame, path: str, text: str = "text") -> DataFrame:
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = _loaded(shared.value)
         for batch in texts:
-            yield pd.Series([bpe.encode(t or "") for t in batch], dtype=object)
+            yield pd.Series([np.array(bpe.encode(t or ""), dtype=np.int32) for t in batch], dtype=object)
 
     df = replace_columns(df, ["ids", "n_tokens"]) if text not in ("ids", "n_tokens") else df
     return df.withColumn("ids", encode(text)).withColumn("n_tokens", F.size("ids").cast("long"))
