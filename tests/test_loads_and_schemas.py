@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
+import uuid
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -15,11 +17,12 @@ from tests.conftest import records_of
 from tests.test_aggregates import MEMBER_SCHEMA
 from tests.test_decode import BILL_SCHEMA, ORDER_SCHEMA, POLICY_SCHEMA
 from tests.test_reports import _es, _messages
-from tributary.operators.changelog import newest_rows, versioned_rows
+from tributary.operators.changelog import latest_by_key, newest_rows, versioned_rows
 from tributary.operators.decode import decode_changes
-from tributary.plans import archive, loads, payments, policies, quality, retail
+from tributary.plans import archive, loads, orders, payments, policies, quality, retail
 from tributary.plans.changelogs import member_bill_changes
 from tributary.sinks.daily_loads import loaded_days
+from tributary.sinks.keyed import write_hash
 from tributary.sources.json_records import json_source
 from tributary.tables import ORDER_INFO
 
@@ -170,6 +173,45 @@ def test_payments_are_changes_to_paid(spark, odd_dir):
     assert got == {k: (len(a), total(a)) for k, a in expected.items()}
 
 
+def test_snapshot_in_chunks_repeats_and_loses_nothing(spark, small_dir):
+    records = records_of(spark, small_dir, "oms-binlog")
+    names = [c for c, _ in ORDER_SCHEMA]
+    start = {}
+    for r in records:
+        for c in range(10):
+            if _utc(r["timestamp"]) >= datetime(2026, 3, 5, c, tzinfo=timezone.utc):
+                start[r["partition"], c] = min(start.get((r["partition"], c), r["offset"]), r["offset"])
+    rows = [r for r in bf.decode_topic(records, "oms-binlog", True, "shop", "order_info", ORDER_SCHEMA) if r["id"] is not None]
+    after = lambda r: r["kafka_offset"] >= start.get((r["kafka_partition"], r["id"] % 10), float("inf"))
+    shown = lambda r: (*(r[c] for c in names), r["_op"], r["kafka_partition"], r["kafka_offset"], r["row_index"])
+    expected = Counter(map(shown, filter(after, rows)))
+    expected += Counter((*(r[c] for c in names), "+I", None, -1, 0) for r in bf.fold_latest([r for r in rows if not after(r)], ["id"]))
+    got = orders.order_snapshot_in_chunks(spark, small_dir)
+    assert Counter(map(tuple, got.collect())) == expected
+    assert Counter(map(tuple, latest_by_key(got, ["id"]).select(*names).collect())) == Counter(map(tuple, orders.current_orders(spark, small_dir).collect()))
+
+
+def test_replayed_days_leave_the_same_hash(spark, odd_dir, tmp_path):
+    """Commands are applied in order of days; a day that is sent twice changes nothing."""
+    def writer(batch):
+        with open(tmp_path / uuid.uuid4().hex, "w") as f:
+            json.dump(batch, f)
+
+    commands = orders.open_orders_hash_sync(spark, odd_dir).cache()
+    state, once = {}, {}
+    for day in sorted(r["day"] for r in commands.select("day").distinct().collect()):
+        for repeat in range(2):
+            before = set(os.listdir(tmp_path))
+            write_hash(commands.where(F.col("day") == day).drop("day"), "open_orders", writer)
+            for name in set(os.listdir(tmp_path)) - before:
+                for c in json.loads((tmp_path / name).read_text()):
+                    assert c["hash"] == "open_orders"
+                    state.pop(c["field"], None) if c["command"] == "hdel" else state.update({c["field"]: c["value"]})
+            once = dict(state) if not repeat else once
+        assert state == once
+    assert state and all(int(v) > 0 for v in state.values())
+
+
 def _record(spark, *values):
     """Made-up topic records."""
     return spark.createDataFrame([(v, "t", 0, i) for i, v in enumerate(values)], "value string, topic string, partition int, offset long")

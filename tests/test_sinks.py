@@ -57,7 +57,7 @@ def test_batch_replay_is_idempotent_and_compaction_keeps_rows(spark, odd_dir, tm
     assert any(n.startswith("batch=c") for n in merged)
 
 
-@pytest.mark.parametrize("stop_in", ["_rename", "_set_aside"])
+@pytest.mark.parametrize("stop_in", ["rename", "_set_aside"])
 def test_compaction_that_stops_shows_every_row_once(spark, tmp_path, monkeypatch, stop_in):
     path = str(tmp_path / "archive")
     rows = spark.range(200).selectExpr("cast(id as string) name", "'m' message", "'2026-03-02' dt",
@@ -71,7 +71,7 @@ def test_compaction_that_stops_shows_every_row_once(spark, tmp_path, monkeypatch
 
     def stops(spark, source, target, *more):
         # the first partition is published, then the run ends
-        if stop_in == "_rename" or target:
+        if stop_in == "rename" or target:
             calls.append(source)
             if len(calls) == 2 or stop_in == "_set_aside":
                 raise OSError("stopped for the test")

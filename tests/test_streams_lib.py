@@ -92,22 +92,34 @@ def test_stream_dedupe_within_watermark(spark, tmp_path):
         assert sorted(r[0] for r in spark.read.parquet(out).collect()) == [0, 1, 2, 3]
 
 
-def test_keyed_sink_rewrites_changed_buckets_and_deletes_emptied_groups(spark, tmp_path):
-    from decimal import Decimal
-
-    from tributary.streaming.keyed_aggregate import apply_to_keyed_sink, read_keyed_sink
-
-    path = str(tmp_path / "sink")
-    schema = "k string, _live bigint, _total decimal(38,2), _live_values bigint"
-
-    def batch(rows):
-        return spark.createDataFrame([(k, n, None if t is None else Decimal(t), m) for k, n, t, m in rows], schema)
-
-    apply_to_keyed_sink(batch([("a", 1, 5, 1), ("b", 2, 7, 2), (None, 1, None, 0)]), 0, path, ["k"], buckets=4)
-    second = batch([("a", 0, 0, 0), ("c", 1, 1, 1)])
-    apply_to_keyed_sink(second, 1, path, ["k"], buckets=4)
-    apply_to_keyed_sink(second, 1, path, ["k"], buckets=4)  # a replay changes nothing
-    got = sorted(((r["k"], r["_live"]) for r in read_keyed_sink(spark, path, schema).collect()), key=repr)
-    assert got == sorted([("b", 2), (None, 1), ("c", 1)], key=repr)
-    apply_to_keyed_sink(batch([("b", 0, 0, 0), (None, 0, None, 0), ("c", 0, 0, 0)]), 2, path, ["k"], buckets=4)
-    assert read_keyed_sink(spark, path, schema).count() == 0
+def test_changed_groups_reach_a_store_and_a_folder(spark, tmp_path):
+    """Made-up changes in three steps, each read by a restarted stream; the store refuses lower sequence numbers."""
+    import json
+    import os
+    import uuid
+
+    from tributary.streaming.keyed_aggregate import send_changed_groups, write_all_groups
+
+    sent, incoming = str(tmp_path / "sent"), str(tmp_path / "in")
+    os.makedirs(sent)
+
+    def writer(batch):
+        with open(f"{sent}/{uuid.uuid4().hex}", "w") as f:
+            json.dump([{**c, "row": {k: str(v) if k == "_total" else v for k, v in c["row"].items()}} for c in batch], f)
+
+    steps = [[("+I", "a", 5), ("+I", "b", 7), ("+I", None, None)], [("-D", "a", 5), ("+I", "c", 1), ("-U", "b", 7), ("+U", "b", 9)],
+             [("-D", "c", 1), ("+I", "a", 2), ("-D", None, None)]]
+    expected = [{"b": "7", "a": "5", None: "None"}, {"b": "9", "c": "1", None: "None"}, {"b": "9", "a": "2"}]
+    for step, want in zip(steps, expected):
+        spark.createDataFrame(step, "_op string, k string, v int").selectExpr("_op", "k", "cast(v as decimal(10,0)) v").coalesce(1).write.mode("append").parquet(incoming)
+        changes = spark.readStream.schema("_op string, k string, v decimal(10,0)").parquet(incoming)
+        send_changed_groups(changes, ["k"], "v", writer, str(tmp_path / "c1")).awaitTermination()
+        write_all_groups(changes, ["k"], "v", str(tmp_path / "all"), str(tmp_path / "c2")).awaitTermination()
+        assert {r["k"]: str(r["_total"]) for r in spark.read.parquet(str(tmp_path / "all")).collect()} == want
+        store = {}
+        for name in sorted(os.listdir(sent)) * 2:  # batches in any order, and twice
+            with open(f"{sent}/{name}") as f:
+                for c in json.load(f):
+                    if c["row"]["_sequence"] >= store.get(c["row"]["k"], c)["row"]["_sequence"]:
+                        store[c["row"]["k"]] = c
+        assert {k: c["row"]["_total"] for k, c in store.items() if c["op"] == "upsert"} == want

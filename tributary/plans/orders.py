@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from tributary.operators.changelog import filter_images, latest_by_key, retract_sum_grouped
 from tributary.operators.decode import change_order, decode_changes
 from tributary.plans.changelogs import order_changes, topic_records
+from tributary.sources.snapshot import chunk_starts, snapshot_in_chunks
 from tributary.tables import ENVELOPED_TOPIC, ORDER_INFO
 
 ORDER_COLUMNS = [f.name for f in ORDER_INFO.fields]
@@ -155,6 +156,14 @@ def open_orders_hash_sync(spark: SparkSession, sf_dir: str, first_day: str = "20
                         F.when(left, F.col("live_orders").cast("string")).alias("value"))
 
 
+def order_snapshot_in_chunks(spark: SparkSession, sf_dir: str, first_read: str = "2026-03-05", chunks: int = 10) -> DataFrame:
+    """An order changelog that starts in mid-stream: one chunk of the table is read every hour, then the log goes on."""
+    records = topic_records(spark, sf_dir, ENVELOPED_TOPIC, dedupe=False, spread=False)
+    read_at = [datetime.fromisoformat(first_read) + timedelta(hours=c) for c in range(chunks)]
+    changes = order_changes(spark, sf_dir, info=False).select(*ORDER_COLUMNS, *POSITION)
+    return snapshot_in_chunks(changes, chunk_starts(records, read_at), ["id"], F.pmod("id", F.lit(chunks)))
+
+
 def order_changes_console(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The print job: each change rendered as ``<op>[last_modify_time, id, info]``.
 

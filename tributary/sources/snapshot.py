@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.operators.changelog import latest_by_key
+
 SNAPSHOT_OFFSET = -1
 
 
@@ -36,3 +39,31 @@ def snapshot_then_log(snapshot: DataFrame, changes: DataFrame, columns: Sequence
     """
     return snapshot_as_changes(snapshot, columns, changes).unionByName(
         changes.select(*columns, "_op", "kafka_partition", "kafka_offset", "row_index"))
+
+
+def chunk_starts(records: DataFrame, read_at: Sequence[datetime]) -> DataFrame:
+    """``partition, starts``: for each chunk, the first offset that its reading does not cover any more.
+
+    ``read_at[c]`` (UTC) is when chunk ``c`` was read.  The start is the lowest offset whose broker
+    time is not before it; without one (NULL), all records came before.  Save these rows with
+    the chunks: they say where the log takes over.
+    """
+    firsts = [F.min(F.when(F.col("timestamp") >= F.timestamp_millis(F.lit(int(t.replace(tzinfo=timezone.utc).timestamp() * 1000))), F.col("offset")))
+              for t in read_at]
+    return records.groupBy("partition").agg(F.array(*firsts).alias("starts"))
+
+
+def snapshot_in_chunks(changes: DataFrame, starts: DataFrame, keys: Sequence[str], chunk: Column) -> DataFrame:
+    """A changelog that begins in mid-stream: the table as each chunk was read, then the log from there on.
+
+    ``chunk`` numbers the chunk that a row belongs to, from 0.  Changes before their chunk's
+    start are folded into ``+I`` rows placed before the log; later ones follow unchanged, so
+    nothing is missing and nothing comes twice.  Rows with a NULL key are left out.
+    """
+    keyed = changes.where(" and ".join(f"{k} is not null" for k in keys))
+    small = F.broadcast(starts.withColumnRenamed("partition", "kafka_partition"))  # one row per topic partition
+    start = F.element_at("starts", chunk.cast("int") + 1)
+    placed = keyed.join(small, "kafka_partition", "left").withColumn("_covered", F.coalesce(F.col("kafka_offset") < start, F.lit(True)))
+    columns = [c for c in changes.columns if c not in ("_op", "kafka_partition", "kafka_offset", "row_index")]
+    covered = latest_by_key(placed.where("_covered").select(*changes.columns), keys)
+    return snapshot_then_log(covered.select(*columns), placed.where("not _covered"), columns)

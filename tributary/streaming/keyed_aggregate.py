@@ -1,34 +1,29 @@
-"""Retracting aggregates streamed into a keyed sink.
-
-A decoded changelog stream is summed per group with signed rows (Spark's streaming
-aggregation keeps the running sums in checkpointed state, partial-aggregated before
-the shuffle).  In ``update`` mode each micro-batch emits only the groups it changed;
-the sink applies them by key: groups whose live count reached zero are *deleted*,
-not left stale.
-
-The keyed sink here is a bucketed, versioned Parquet table: keys are hashed into
-buckets, and micro-batch ``b`` rewrites only the buckets holding changed groups, as
-``version=<b>/bucket=<n>``, from each bucket's newest earlier version plus the
-changes.  Replaying ``b`` after a failure rewrites the same folders from the same
-inputs, so the sink is idempotent per micro-batch; work per batch follows the keys
-it changed, not the size of the table.  Readers take each bucket's newest version.  A production sink with primary keys (a column store, a key-value
-store) receives the same changed rows, as :func:`keyed_commands` marks them, through
-:func:`tributary.sinks.keyed.upsert_sink`.
+"""Retracting sums of a changelog stream, kept in step in a keyed store or a folder.
+
+Spark's streaming state holds the signed sums per group, so they survive a restart and
+each change counts once.  After every micro-batch the changed groups go on:
+
+* to a store with keys, as upserts and deletes that carry the micro-batch's number
+  (:func:`send_changed_groups`);
+* or, where groups are few, to a folder that always holds the whole result
+  (:func:`write_all_groups`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tributary.operators.changelog import signed_aggregates
+from tributary.sinks.keyed import Writer, upsert_sink
+
+SEQUENCE = "_sequence"
 
 
 def retracting_sums(changes: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Streaming signed count and sums per group (use with output mode ``update``)."""
+    """Streaming signed count and sums per group."""
     live, total, live_values = signed_aggregates(value)
     return changes.groupBy(*keys).agg(live, total, live_values)
 
@@ -38,99 +33,37 @@ def keyed_commands(batch: DataFrame) -> DataFrame:
     return batch.withColumn("_op", F.when(F.col("_live") == 0, "-D").otherwise("+U"))
 
 
-SINK_BUCKETS = 64
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _newest_versions(spark: SparkSession, path: str, before: int | None = None) -> dict[int, int]:
-    """Per bucket, the newest version folder holding it (below ``before`` when given)."""
-    fs, root = _fs(spark, path)
-    newest: dict[int, int] = {}
-    if not fs.exists(root):
-        return newest
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if not (st.isDirectory() and name.startswith("version=")):
-            continue
-        version = int(name.split("=", 1)[1])
-        if before is not None and version >= before:
-            continue
-        for sub in fs.listStatus(st.getPath()):
-            sub_name = sub.getPath().getName()
-            if sub.isDirectory() and sub_name.startswith("bucket="):
-                b = int(sub_name.split("=", 1)[1])
-                newest[b] = max(newest.get(b, -1), version)
-    return newest
-
-
-def read_keyed_sink(spark: SparkSession, path: str, schema, before: int | None = None,
-                    buckets: list[int] | None = None) -> DataFrame:
-    """The sink's rows: each bucket from its newest version (below ``before`` when given)."""
-    struct = schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema
-    newest = _newest_versions(spark, path, before)
-    paths = [f"{path}/version={v}/bucket={b}" for b, v in sorted(newest.items())
-             if buckets is None or b in buckets]
-    if not paths:
-        return spark.createDataFrame([], struct)
-    stored = StructType(list(struct.fields) + [StructField("_marker", BooleanType())])
-    rows = spark.read.schema(stored).parquet(*paths)
-    return rows.where(F.col("_marker").isNull()).select(*struct.fieldNames())
-
-
-def apply_to_keyed_sink(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str],
-                        buckets: int = SINK_BUCKETS) -> None:
-    """Merge one micro-batch of changed groups into the keyed sink; emptied groups are deleted.
-
-    Keys are hashed into ``buckets``; only buckets that hold changed keys are rewritten,
-    as ``version=<batch>/bucket=<b>``, from their newest earlier version plus the
-    changes.  A marker row per rewritten bucket keeps an emptied bucket from falling
-    back to an older version.  Replaying a batch rewrites the same folders.
+def _start(sums: DataFrame, mode: str, sink, checkpoint: str, trigger_seconds: float | None):
+    writer = sums.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def send_changed_groups(changes: DataFrame, keys: Sequence[str], value: str, writer: Writer, checkpoint: str,
+                        trigger_seconds: float | None = None):
+    """Start a stream that sends each micro-batch's changed groups to a keyed store.
+
+    Rows carry ``_sequence``, the number of the micro-batch.  A store that keeps it, for deleted
+    keys too, and refuses lower numbers is right even if batches come twice or late.
+    Without ``trigger_seconds`` the stream stops when it has read what there is.
     """
-    spark = batch.sparkSession
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
-    changed = batch.withColumn("_b", bucket)
-    # At most ``buckets`` values: a bounded collect.
-    touched = sorted(r["_b"] for r in changed.select("_b").distinct().collect())
-    if not touched:
-        return
-    current = read_keyed_sink(spark, path, batch.schema, before=batch_id, buckets=touched) \
-        .withColumn("_b", bucket)
-    # NULL is a group key too, so match keys null-safely.
-    renamed = changed.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(renamed[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    kept = current.join(renamed, cond, "left_anti")
-    merged = kept.unionByName(changed.where(F.col("_live") != 0)).withColumn("_marker", F.lit(None).cast("boolean"))
-    markers = spark.createDataFrame([(b,) for b in touched], "_b int").select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in batch.schema.fields],
-        F.col("_b").cast(merged.schema["_b"].dataType).alias("_b"), F.lit(True).alias("_marker"))
-    out = merged.unionByName(markers).withColumnRenamed("_b", "bucket")
-    out.write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/version={batch_id}")
-
-
-def start_keyed_aggregate(changes: DataFrame, keys: Sequence[str], value: str, sink_path: str, checkpoint: str,
-                          available_now: bool = True, trigger_seconds: float = 1.0):
-    """Run the retracting aggregate into the keyed sink."""
-    sums = retracting_sums(changes, keys, value)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        upsert_sink(keyed_commands(batch).withColumn(SEQUENCE, F.lit(batch_id).cast("long")), keys, writer)
+
+    return _start(retracting_sums(changes, keys, value), "update", sink, checkpoint, trigger_seconds)
 
+
+def write_all_groups(changes: DataFrame, keys: Sequence[str], value: str, path: str, checkpoint: str,
+                     trigger_seconds: float | None = None):
+    """Start a stream that writes all live groups to ``path`` after each micro-batch; for results of few groups."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        apply_to_keyed_sink(batch, batch_id, sink_path, keys)
+        batch.where(F.col("_live") != 0).coalesce(1).write.mode("overwrite").parquet(path)
 
-    writer = sums.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+    return _start(retracting_sums(changes, keys, value), "complete", sink, checkpoint, trigger_seconds)
 
 
-def open_value_rows(sink: DataFrame, keys: Sequence[str], count_name: str, sum_name: str,
+def open_value_rows(sums: DataFrame, keys: Sequence[str], count_name: str, sum_name: str,
                     sum_type: str) -> DataFrame:
-    """Present the sink's stored sums as the report: NULL sum when only NULL values are live."""
-    return sink.select(*keys, F.col("_live").cast("bigint").alias(count_name),
+    """Present stored sums as the report: NULL sum when only NULL values are live."""
+    return sums.select(*keys, F.col("_live").cast("bigint").alias(count_name),
                        F.when(F.col("_live_values") != 0, F.col("_total")).cast(sum_type).alias(sum_name))
