@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -56,6 +57,15 @@ def small_batches(spark: SparkSession, size: int = 1 << 25) -> Iterator[None]:
             spark.conf.set(BATCH_BYTES_CONF, before)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of tables that nothing refers to any more.
+
+    It only does so after a garbage collection, and the last job's files stay until another job has run.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def replace_columns(df: DataFrame, names: list[str]) -> DataFrame:
     """Drop columns that an operator is about to add under the same name (case-insensitive)."""
     taken = {n.lower() for n in names}

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tributary.llm.common import connected_components, read_table, written
+from tributary.llm.common import connected_components, free_shuffles, read_table, written
 
 COUNTERS = 1 << 20
 TILE, TILE_GRAMS = 256, 1 << 17
@@ -238,6 +238,8 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
     chosen = entries.groupBy("code").agg(F.min("id").alias("id")).join(codes, "code").select(slot.alias("slot"))
     words = chosen.groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toPandas()
+    del meets, regions, crowds, few, pairs
+    free_shuffles(docs.sparkSession)  # the marks of all sets are the largest table here
     flags = np.zeros(SLOTS // 64, dtype=np.int64)
     flags[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
     wanted = docs.sparkSession.sparkContext.broadcast(np.unpackbits(flags.view(np.uint8), bitorder="little").view(bool))
