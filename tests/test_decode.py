@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -275,3 +276,27 @@ def test_once_per_offset_keeps_redeliveries_and_drops_exact_copies(spark):
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
     assert sorted(tuple(r) for r in once_per_offset(df).collect()) == [
         ("t", 0, 1, bytearray(b"a")), ("t", 0, 2, bytearray(b"a")), ("t", 1, 1, bytearray(b"b")), ("u", 0, 1, bytearray(b"c"))]
+
+
+@pytest.mark.parametrize("most", [500_000, 0])
+def test_without_copies_keeps_one_row_of_each_position(spark, tmp_path, monkeypatch, most):
+    """Copies in one file and in several, and positions without a partition; ``most=0`` takes the way with a shuffle."""
+    from tributary.sources import topic
+
+    rows = [("t", 0, 1, b"a"), ("t", 0, 1, b"a"), ("t", 0, 2, b"a"), ("t", None, 1, b"b"), ("t", None, 1, b"b"), ("u", 0, 1, b"c")]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary").coalesce(1)
+    for _ in range(2):
+        df.write.mode("append").parquet(str(tmp_path / "copies"))
+    df.dropDuplicates().write.parquet(str(tmp_path / "once"))
+    monkeypatch.setattr(topic, "MOST_REPEATED", most)
+    for folder in ("copies", "once"):
+        kept = topic.without_copies(spark.read.parquet(str(tmp_path / folder)))
+        assert kept.columns == df.columns
+        assert Counter((r[0], r[1], r[2], bytes(r[3])) for r in kept.collect()) == Counter(set(rows))
+
+
+def test_changes_of_a_table_are_decoded_without_shuffling_records(spark, odd_dir):
+    from tributary.plans.changelogs import order_changes
+
+    plan = order_changes(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftAnti" in plan and "Deduplicate" not in plan and "kafka_offset" in plan

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_KEY = ("topic", "partition", "offset")
+MOST_REPEATED = 500_000  # positions in one broadcast table: some 50 MB
 
 START_MODES = ("earliest", "latest", "group-offsets", "timestamp")
 
@@ -57,12 +58,34 @@ def once_per_offset(records: DataFrame) -> DataFrame:
 
     Exact copies of a whole record (the same position delivered twice) count once;
     copies of a message at *other* offsets are real redeliveries and are kept.  Records
-    are shuffled on their position with the columns that the query still needs; jobs that
-    decode changes drop copies after decoding instead (``operators.decode.once_per_change``).
+    are shuffled on their position with the columns that the query still needs;
+    :func:`without_copies` spares archives that.
     """
     return records.dropDuplicates(list(RECORD_KEY))
 
 
+def without_copies(archive: DataFrame) -> DataFrame:
+    """:func:`once_per_offset` for a Parquet archive, without shuffling its records.
+
+    Positions are counted first, from their three columns and a hash of each row's place in
+    the files.  Where some occur several times, a broadcast table of these takes out all rows
+    but one.  With more than ``MOST_REPEATED`` of them, records are shuffled instead.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    repeated = (archive.select(*RECORD_KEY, place.alias("_place")).groupBy(*RECORD_KEY)
+                .agg(F.min("_place").alias("_kept"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
+    many = repeated.limit(MOST_REPEATED + 1).count()
+    if many == 0:
+        return archive
+    if many > MOST_REPEATED:
+        return once_per_offset(archive)
+    placed, kept = archive.withColumn("_place", place), repeated.alias("kept")
+    copy = F.col("_place") != F.col("kept._kept")
+    for key in RECORD_KEY:
+        copy = copy & F.col(f"placed.{key}").eqNullSafe(F.col(f"kept.{key}"))
+    return placed.alias("placed").join(F.broadcast(kept), copy, "left_anti").drop("_place")
+
+
 def start_position(records: DataFrame, mode: str = "earliest", start_ms: int | None = None,
                    offsets: Mapping[tuple[str, int], int] | None = None) -> DataFrame:
     """Keep the records a consumer reads when it starts at ``mode``.
