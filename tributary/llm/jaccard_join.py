@@ -24,15 +24,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tributary.llm.common import connected_components, free_shuffles, read_table, written
+from tributary.llm.common import connected_components, read_table, written
 
 COUNTERS = 1 << 20
 TILE, TILE_GRAMS = 256, 1 << 17
@@ -194,6 +195,29 @@ def _marks(tile: dict, grams: np.ndarray) -> np.ndarray:
     return marks
 
 
+def _meeting_sets(texts: DataFrame, common: Broadcast, n: int, percent: int, share: int, shares: int) -> DataFrame:
+    """``(pivot, code, crowded)`` for the sets that meet at one share of all marks; ``crowded`` ones form a region."""
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [word_grams(t, n) for t in batch["text"]]
+            marks = [m[m % shares == share] for m in (meeting_marks(grams, common.value, percent) for grams in sets)]
+            codes = np.array([_code(grams) for grams in sets], dtype=np.int64)
+            yield pd.DataFrame({"code": np.repeat(codes, list(map(len, marks))), "mark": np.concatenate([*marks, codes[:0]])})
+
+    # dealt out once, for the groups and for the join with them
+    meets = texts.select("text").mapInPandas(mark, "code long, mark long").where(
+        "code is not null and mark is not null").repartition("mark")
+    regions = meets.groupBy("mark").agg(F.min("code").alias("pivot"), F.max("code").alias("last"),
+                                        F.count(F.lit(1)).alias("many")).where("pivot <> last")
+    crowds = meets.join(regions.where("many > 2").select("mark", "pivot", "many"), "mark")
+    few = crowds.where(F.col("many") <= FEW).select("mark", "code").distinct()
+    pairs = (few.join(few.withColumnRenamed("code", "pivot"), "mark").where("pivot < code").select("pivot", "code")
+             .union(regions.where("many = 2").select("pivot", F.col("last").alias("code"))).distinct())
+    return pairs.withColumn("crowded", F.lit(False)).union(
+        crowds.where((F.col("many") > FEW) & (F.col("code") != F.col("pivot"))).select("pivot", "code", F.lit(True))).groupBy(
+        "pivot", "code").agg(F.max("crowded").alias("crowded"))
+
+
 def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """``(key, n_shingles, component_id)`` for each row: links are pairs of Jaccard similarity ``percent`` or more.
 
@@ -210,27 +234,13 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
             sets = [word_grams(t, n) for t in batch["text"]]
             yield pd.DataFrame({"n": list(map(len, sets)), "code": list(map(_code, sets)), "id": batch["id"].to_numpy()})
 
-    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [word_grams(t, n) for t in batch["text"]]
-            marks = [meeting_marks(grams, common.value, percent) for grams in sets]
-            codes = np.array([_code(grams) for grams in sets], dtype=np.int64)
-            yield pd.DataFrame({"code": np.repeat(codes, list(map(len, marks))), "mark": np.concatenate([*marks, codes[:0]])})
-
     kind = docs.schema[key].dataType.simpleString()
     entries = written(texts.mapInPandas(describe, f"n long, code long, id {kind}"), "sets")
-    # where sets meet; dealt out once, for the groups and for the join with them
-    meets = texts.select("text").mapInPandas(mark, "code long, mark long").where(
-        "code is not null and mark is not null").repartition("mark")
-    regions = meets.groupBy("mark").agg(F.min("code").alias("pivot"), F.max("code").alias("last"),
-                                        F.count(F.lit(1)).alias("many")).where("pivot <> last")
-    crowds = meets.join(regions.where("many > 2").select("mark", "pivot", "many"), "mark")
-    few = crowds.where(F.col("many") <= FEW).select("mark", "code").distinct()
-    pairs = (few.join(few.withColumnRenamed("code", "pivot"), "mark").where("pivot < code").select("pivot", "code")
-             .union(regions.where("many = 2").select("pivot", F.col("last").alias("code"))).distinct())
-    members = written(pairs.withColumn("crowded", F.lit(False)).union(
-        crowds.where((F.col("many") > FEW) & (F.col("code") != F.col("pivot"))).select("pivot", "code", F.lit(True)))
-        .groupBy("pivot", "code").agg(F.max("crowded").alias("crowded")), "regions")
+    # marks are the largest table here, so each pass deals out a share of them and leaves only the sets that meet
+    passes = max(1, round(12 * (100 - percent) / percent))
+    met = [written(_meeting_sets(texts, common, n, percent, share, passes), "meetings") for share in range(passes)]
+    members = met[0] if passes == 1 else written(
+        reduce(DataFrame.union, met).groupBy("pivot", "code").agg(F.max("crowded").alias("crowded")), "regions")
 
     # the n-grams of these sets only; a bit per hashed id says which texts to read again
     codes = members.select("code").union(members.select("pivot")).distinct()
@@ -238,8 +248,6 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
     chosen = entries.groupBy("code").agg(F.min("id").alias("id")).join(codes, "code").select(slot.alias("slot"))
     words = chosen.groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toPandas()
-    del meets, regions, crowds, few, pairs
-    free_shuffles(docs.sparkSession)  # the marks of all sets are the largest table here
     flags = np.zeros(SLOTS // 64, dtype=np.int64)
     flags[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
     wanted = docs.sparkSession.sparkContext.broadcast(np.unpackbits(flags.view(np.uint8), bitorder="little").view(bool))
