@@ -276,3 +276,9 @@ def test_quarantine_split_and_topic_shaped_messages(spark, odd_dir):
     row = shaped.first()
     assert row["topic"] == "orders-plain" and isinstance(row["value"], (bytes, bytearray))
     assert json.loads(bytes(row["value"]).decode())["type"] in ("INSERT", "DELETE")
+
+
+def test_tasks_do_not_each_add_a_file_to_every_partition(spark, tmp_path):
+    rows = spark.range(400).repartition(8).select("id", (F.col("id") % 5).cast("string").alias("dt"))
+    write_batch(rows, str(tmp_path / "archive"), 0, ["dt"])
+    assert len(list((tmp_path / "archive").rglob("*.parquet"))) == 5
