@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tributary.plans import records
 from tributary.sources.topic import start_position
 from tributary.streaming.fanout import start_fanout
+from tributary.streaming.normalize import normalize_stream
 from tributary.streaming.sources import read_record_files
+from tributary.streaming.temporal import temporal_join_stream
 
 
 def _recs(spark):
@@ -123,3 +125,34 @@ def test_changed_groups_reach_a_store_and_a_folder(spark, tmp_path):
                     if c["row"]["_sequence"] >= store.get(c["row"]["k"], c)["row"]["_sequence"]:
                         store[c["row"]["k"]] = c
         assert {k: c["row"]["_total"] for k, c in store.items() if c["op"] == "upsert"} == want
+
+
+def _state_rows(stream, path):
+    query = (stream.writeStream.format("parquet").option("path", f"{path}/out").option("checkpointLocation", f"{path}/ckpt")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress)
+
+
+def test_normalizer_keys_share_state_entries(spark, tmp_path):
+    change = "id long, v string, _op string, kafka_partition int, kafka_offset long, row_index int"
+    rows = [(i % 200, "ab"[i // 200 % 2], "+U", 0, i, 0) for i in range(600)] + [(7, None, "-D", 0, 700, 0), (8, "a", "+U", 0, 701, 0)]
+    spark.createDataFrame(rows, change).write.parquet(f"{tmp_path}/in")
+    stream = normalize_stream(spark.readStream.schema(change).parquet(f"{tmp_path}/in"), ["id"], ["id", "v"], buckets=8)
+    assert _state_rows(stream, tmp_path) <= 8
+    got = Counter(r["_op"] for r in spark.read.parquet(f"{tmp_path}/out").collect())
+    assert got == {"+I": 200, "-U": 400, "+U": 400, "-D": 1}
+
+
+def test_as_of_join_keys_share_state_entries(spark, tmp_path):
+    at = lambda minute: datetime(2026, 3, 1, 0, minute, tzinfo=timezone.utc)
+    facts = [(f"u{i}", at(m), i * 100 + m) for i in range(100) for m in (1, 5)]
+    versions = [(f"u{i}", at(m), f"{i}-{m}") for i in range(100) for m in (3, 4)]
+    for name, rows, shape in (("f", facts, "key string, at timestamp, n long"), ("v", versions, "key string, at timestamp, value string")):
+        spark.createDataFrame(rows + [("end", at(59), rows[0][2])], shape).write.parquet(f"{tmp_path}/{name}")
+    read = lambda name, shape: spark.readStream.schema(shape).parquet(f"{tmp_path}/{name}")
+    joined = temporal_join_stream(read("f", "key string, at timestamp, n long"), read("v", "key string, at timestamp, value string"),
+                                  "level", spread=2, buckets=4)
+    assert _state_rows(joined, tmp_path) <= 8
+    got = {(r["n"], r["level"]) for r in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert got == {(i * 100 + m, f"{i}-4" if m == 5 else None) for i in range(100) for m in (1, 5)}
