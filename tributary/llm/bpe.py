@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from tributary.llm.common import read_table, replace_columns
 
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG = 4096
+ROWS = 256  # texts whose ids are handed on together
 VOCABULARY = "byte_bpe_50k.json"
 
 
@@ -110,6 +112,13 @@ def _loaded(content: str) -> ByteBPE:
     return ByteBPE(content)
 
 
+def id_lists(bpe: ByteBPE, texts: pa.Array) -> pa.Array:
+    """Token ids of each text as Arrow lists of 32-bit numbers, so that an id never takes more than four bytes for long."""
+    ids = [np.array(bpe.encode(t.as_py() or ""), dtype=np.int32) for t in texts]
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, dtype=np.int32), *ids]))
+
+
 def encode_texts(df: DataFrame, path: str, text: str = "text") -> DataFrame:
     """Add ``ids`` (array of int) and ``n_tokens``; a null text counts as empty.
 
@@ -120,11 +129,12 @@ def encode_texts(df: DataFrame, path: str, text: str = "text") -> DataFrame:
         content = f.read()
     shared = df.sparkSession.sparkContext.broadcast(content)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _loaded(shared.value)
         for batch in texts:
-            yield pd.Series([np.array(bpe.encode(t or ""), dtype=np.int32) for t in batch], dtype=object)
+            for at in range(0, len(batch), ROWS):
+                yield id_lists(bpe, batch.slice(at, ROWS))
 
     df = replace_columns(df, ["ids", "n_tokens"]) if text not in ("ids", "n_tokens") else df
     return df.withColumn("ids", encode(text)).withColumn("n_tokens", F.size("ids").cast("long"))
