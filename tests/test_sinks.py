@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import threading
 from collections import Counter
 
 import pytest
@@ -91,6 +92,22 @@ def test_compaction_that_stops_shows_every_row_once(spark, tmp_path, monkeypatch
         assert len([n for n in parts if n.startswith("part-")]) == 1
 
 
+def test_compaction_publishes_partitions_side_by_side(spark, tmp_path, monkeypatch):
+    path, publish, both = str(tmp_path / "archive"), files.rename, threading.Barrier(2)
+    rows = spark.createDataFrame([(str(i), "m", "2026-03-02", str(i % 2)) for i in range(8)], "name string, message string, dt string, minit string")
+    for batch in range(2):
+        write_batch(rows, path, batch, PARTS)
+
+    def waits_for_the_other(spark, source, target):
+        if "/_staging-" in source:
+            both.wait(timeout=30)
+        publish(spark, source, target)
+
+    monkeypatch.setattr(files, "rename", waits_for_the_other)
+    assert len(compact_partitions(spark, path, DATA, PARTS, list_partitions(spark, path, PARTS), up_to_batch=1)) == 2
+    assert _multiset(read_archive(spark, path, DATA, PARTS), rows.columns) == _multiset(rows.union(rows), rows.columns)
+
+
 def test_partition_commit_writes_markers_once(spark, tmp_path):
     path = str(tmp_path / "arch")
     df = spark.createDataFrame([("a", "m", "2026-03-02", "05")], "name string, message string, dt string, minit string")
