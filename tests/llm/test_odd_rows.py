@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 from tributary.llm import embedding_index, inner_products, jaccard_join, secrets
+from tributary.llm.common import connected_components, setting, shared_folder
 
 
 def _unrelated(seed: int) -> str:
@@ -25,6 +27,27 @@ def test_one_near_pair_among_many_partitions(spark):
     assert got == {i: i for i in range(40)} | {90: 7}
 
 
+def test_tables_for_comparing_near_copies_are_smaller_than_the_texts(spark):
+    texts = [_unrelated(i // 2) + " more" * (i % 2) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.rglob("*.parquet"))
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.group_similar(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(400)}
+    tables = [p for p in set(folder.rglob("*.parquet")) - before if p.is_file()]
+    assert tables and sum(p.stat().st_size for p in tables) < sum(map(len, texts))
+
+
+def test_components_of_a_few_edges_are_kept_in_few_files(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(20) if i != 9], "a long, b long")
+    with setting(spark, "spark.sql.shuffle.partitions", "64"), setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        found = connected_components(edges)
+        assert {tuple(r) for r in found.collect()} == {(i, 0 if i < 10 else 10) for i in range(21)}
+    written = [p for p in Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*") if p.is_dir()]
+    newest = max(written, key=lambda p: int(p.name.split("-")[1]))
+    assert 0 < len(list(newest.glob("part-*"))) <= 8
+
+
 def test_vectors_without_ids_take_no_part(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (2, [1.0, 0.01]), (None, [1.0, 0.0]), (None, [0.5, 0.5]), (4, [0.0, 1.0])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")

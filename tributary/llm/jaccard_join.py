@@ -16,8 +16,9 @@ be near it.  The join works in regions around pivots:
    than the join distance (triangle inequality).  Regions are cut into rings of that
    width, and each ring meets itself and the next one, in tiles of bounded size.
 
-Inside a region a set is kept as its difference from the pivot, which is short for near
-copies.  Tiles report which members hang together, never their pairs.
+Texts travel to their pivots and n-grams are made there, since a text takes less room than
+its n-grams.  Inside a region a set is kept as its difference from the pivot, which is short
+for near copies.  Tiles report which members hang together, never their pairs.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tributary.llm.common import connected_components, read_table, written
+from tributary.llm.common import connected_components, fewer_tasks, read_table, small_batches, written
 
 COUNTERS = 1 << 20
 TILE, TILE_GRAMS = 256, 1 << 17
@@ -195,6 +196,21 @@ def _marks(tile: dict, grams: np.ndarray) -> np.ndarray:
     return marks
 
 
+def _differences(batches: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
+    """Set sizes of texts and their pivots, in how many n-grams they differ and, in crowded regions, in which."""
+    pivot, near = None, None
+    for batch in batches:
+        rows = []
+        for row in batch.itertuples(index=False):
+            if row.pivot != pivot:  # rows of one pivot mostly follow each other
+                pivot, near = row.pivot, word_grams(row.pivot_text, n)
+            grams = word_grams(row.text, n)
+            apart = np.setxor1d(grams, near, assume_unique=True)
+            rows.append((row.pivot, row.code, row.crowded, len(grams), len(near), len(apart), apart if row.crowded else None))
+        if rows:  # an empty column would have no list type
+            yield pd.DataFrame(rows, columns=["pivot", "code", "crowded", "n", "size", "differ", "grams"])
+
+
 def _meeting_sets(texts: DataFrame, common: Broadcast, n: int, percent: int, share: int, shares: int) -> DataFrame:
     """``(pivot, code, crowded)`` for the sets that meet at one share of all marks; ``crowded`` ones form a region."""
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -238,11 +254,11 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
     entries = written(texts.mapInPandas(describe, f"n long, code long, id {kind}"), "sets")
     # marks are the largest table here, so each pass deals out a share of them and leaves only the sets that meet
     passes = max(1, round(12 * (100 - percent) / percent))
-    met = [written(_meeting_sets(texts, common, n, percent, share, passes), "meetings") for share in range(passes)]
-    members = met[0] if passes == 1 else written(
-        reduce(DataFrame.union, met).groupBy("pivot", "code").agg(F.max("crowded").alias("crowded")), "regions")
+    met = [written(fewer_tasks(_meeting_sets(texts, common, n, percent, share, passes)), "meetings") for share in range(passes)]
+    members = met[0] if passes == 1 else written(fewer_tasks(
+        reduce(DataFrame.union, met).groupBy("pivot", "code").agg(F.max("crowded").alias("crowded"))), "regions")
 
-    # the n-grams of these sets only; a bit per hashed id says which texts to read again
+    # one text of each of these sets; a bit per hashed id says which texts to read again
     codes = members.select("code").union(members.select("pivot")).distinct()
     slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
     chosen = entries.groupBy("code").agg(F.min("id").alias("id")).join(codes, "code").select(slot.alias("slot"))
@@ -252,23 +268,22 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
     flags[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
     wanted = docs.sparkSession.sparkContext.broadcast(np.unpackbits(flags.view(np.uint8), bitorder="little").view(bool))
 
-    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            grams = [word_grams(t, n) for t in batch["text"][wanted.value[batch["slot"]]]]
-            if grams:  # an empty column would have no list type
-                yield pd.DataFrame({"code": [_code(g) for g in grams], "grams": grams})
-
-    sets = written(texts.select("text", slot.alias("slot")).mapInPandas(spell, "code long, grams array<long>"), "grams")
-    near = members.join(sets.dropDuplicates(["code"]), "code").join(
-        sets.select(F.col("code").alias("pivot"), F.col("grams").alias("_pivot")).dropDuplicates(["pivot"]), "pivot")
+            chosen = batch["text"][wanted.value[batch["slot"]]]
+            yield pd.DataFrame({"code": np.array([_code(word_grams(t, n)) for t in chosen], dtype=np.int64), "text": chosen.to_numpy()})
+
+    sets = written(texts.select("text", slot.alias("slot")).mapInPandas(pick, "code long, text string"), "texts").dropDuplicates(["code"])
+    near = members.join(sets, "code").join(
+        sets.select(F.col("code").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+    placed = near.select("pivot", "code", "crowded", "text", "pivot_text").mapInPandas(
+        lambda batches: _differences(batches, n),
+        "pivot long, code long, crowded boolean, n long, size long, differ long, grams array<long>")
     # distance 2 * differ / (n + size + differ), in whole steps of the join distance: 0 is linked
-    n_, size = F.size("grams").cast("long"), F.size("_pivot").cast("long")
-    apart = F.concat(F.array_except("grams", "_pivot"), F.array_except("_pivot", "grams"))
-    differ = n_ + size - 2 * F.size(F.array_intersect("grams", "_pivot"))
-    placed = near.select("pivot", "code", "crowded", n_.alias("n"), size.alias("_size"), differ.alias("differ"),
-                         F.when(F.col("crowded"), apart).alias("grams"))
-    width = (100 - percent) * (F.col("n") + F.col("_size") + F.col("differ"))
-    placed = written(placed.withColumn("ring", F.greatest(F.ceil(200 * F.col("differ") / width), F.lit(1)) - 1).drop("_size"), "rings")
+    width = (100 - percent) * (F.col("n") + F.col("size") + F.col("differ"))
+    placed = placed.withColumn("ring", F.greatest(F.ceil(200 * F.col("differ") / width), F.lit(1)) - 1).drop("size")
+    with small_batches(docs.sparkSession):
+        placed = written(placed.where("crowded or ring = 0"), "rings")
     found = placed.where("ring = 0").select(F.col("code").alias("a"), F.col("pivot").alias("b"))
     placed = placed.where("crowded")
 
@@ -276,10 +291,11 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
         F.greatest(F.ceil(F.count(F.lit(1)) / TILE), F.ceil(F.sum("differ") / TILE_GRAMS)).alias("tiles"),
         F.count(F.lit(1)).alias("many"))
     open_ = counts.groupBy("pivot").agg(F.sum("many").alias("all"), F.max("ring").alias("last")).where("all > 1 and last > 0")
-    tiles = written(placed.join(counts.join(open_, "pivot"), ["pivot", "ring"])
-                    .withColumn("tile", F.pmod(F.xxhash64("code"), F.col("tiles")))
-                    .groupBy("pivot", "ring", "tile").agg(*[F.collect_list(c).alias(c) for c in ("code", "n", "differ")],
-                                                          F.flatten(F.collect_list("grams")).alias("grams")), "tiles")
+    tiles = written(fewer_tasks(
+        placed.join(counts.join(open_, "pivot"), ["pivot", "ring"])
+        .withColumn("tile", F.pmod(F.xxhash64("code"), F.col("tiles")))
+        .groupBy("pivot", "ring", "tile").agg(*[F.collect_list(c).alias(c) for c in ("code", "n", "differ")],
+                                              F.flatten(F.collect_list("grams")).alias("grams"))), "tiles")
     tile = F.struct("ring", "tile", "code", "n", "differ", "grams")
     left, right = tiles.select("pivot", tile.alias("a")), tiles.select("pivot", tile.alias("b"))
     met = left.join(right, "pivot").where(
