@@ -28,14 +28,16 @@ def test_one_near_pair_among_many_partitions(spark):
 
 
 def test_tables_for_comparing_near_copies_are_smaller_than_the_texts(spark):
-    texts = [_unrelated(i // 2) + " more" * (i % 2) for i in range(400)]
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=12)) for _ in range(20)]
+    texts = [text + more for text in (" ".join(rng.choices(words, k=300)) for _ in range(200)) for more in ("", " more")]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     folder = Path(shared_folder(spark).removeprefix("file:"))
     before = set(folder.rglob("*.parquet"))
     got = {r["doc_id"]: r["component_id"] for r in jaccard_join.group_similar(docs).collect()}
     assert got == {i: i - i % 2 for i in range(400)}
     tables = [p for p in set(folder.rglob("*.parquet")) - before if p.is_file()]
-    assert tables and sum(p.stat().st_size for p in tables) < sum(map(len, texts))
+    assert tables and sum(p.stat().st_size for p in tables) < sum(map(len, texts)) / 3
 
 
 def test_components_of_a_few_edges_are_kept_in_few_files(spark):
