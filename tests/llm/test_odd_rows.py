@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
+
 from tributary.llm import embedding_index, inner_products, jaccard_join, secrets
 from tributary.llm.common import connected_components, setting, shared_folder
 
@@ -40,6 +43,28 @@ def test_tables_for_comparing_near_copies_are_smaller_than_the_texts(spark):
     assert tables and sum(p.stat().st_size for p in tables) < sum(map(len, texts)) / 3
 
 
+def test_marks_are_sorted_once_and_never_joined(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a c")], "doc_id long, text string")
+    common = spark.sparkContext.broadcast(np.zeros(jaccard_join.COUNTERS, dtype=bool))
+    plan = jaccard_join._meeting_sets(docs, common, 5, 80, 0, 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("RepartitionByExpression") == 1 and plan.count("Sort ") == 1
+
+
+def test_sets_at_marks_are_paired_across_batches():
+    rng = np.random.default_rng(3)
+    mark = np.concatenate([rng.integers(-40, 40, 300), np.full(60, 5), np.arange(100, 150)])
+    rows = pd.DataFrame({"mark": mark, "code": rng.integers(-30, 30, len(mark))}).sort_values(["mark", "code"])
+    wanted = set()
+    for _, codes in rows.groupby("mark")["code"]:
+        sets = sorted(set(codes))
+        crowded = len(sets) > jaccard_join.FEW
+        wanted |= {(a, b, crowded) for a in (sets[:1] if crowded else sets) for b in sets if a < b}
+    for size in (1, 7, 1000):
+        found = pd.concat(jaccard_join.sets_at_marks(rows[i:i + size] for i in range(0, len(rows), size)))
+        assert set(found.itertuples(index=False, name=None)) == wanted
+    assert {crowded for *_, crowded in wanted} == {True, False}
+
+
 def test_components_of_a_few_edges_are_kept_in_few_files(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20) if i != 9], "a long, b long")
     with setting(spark, "spark.sql.shuffle.partitions", "64"), setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tributary.llm.common import connected_components, fewer_tasks, read_table, small_batches, written
+from tributary.llm.common import TEXTS_AT_ONCE, connected_components, fewer_tasks, read_table, small_batches, written
 
 COUNTERS = 1 << 20
 TILE, TILE_GRAMS = 256, 1 << 17
@@ -211,6 +211,38 @@ def _differences(batches: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFra
             yield pd.DataFrame(rows, columns=["pivot", "code", "crowded", "n", "size", "differ", "grams"])
 
 
+def _paired(mark: np.ndarray, code: np.ndarray) -> pd.DataFrame:
+    """Pairs among the few sets at each mark; where there are more, the smallest is the pivot of all others."""
+    start = np.flatnonzero(np.diff(mark, prepend=~mark[:1]))
+    many = np.diff(start, append=len(mark))
+    first, many, at = np.repeat(start, many), np.repeat(many, many), np.arange(len(mark))
+    later = [at[(many <= FEW) & (at - apart >= first)] for apart in range(1, FEW)]
+    crowd = at[(many > FEW) & (at > first)]
+    pivots = np.concatenate([i - apart for apart, i in enumerate(later, 1)] + [first[crowd]])
+    return pd.DataFrame({"pivot": code[pivots], "code": code[np.concatenate([*later, crowd])],
+                         "crowded": np.arange(len(pivots)) >= len(pivots) - len(crowd)})
+
+
+def sets_at_marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``(pivot, code, crowded)`` for rows ``(mark, code)`` that come sorted by both; pairs can be repeated.
+
+    Only the last mark's first sets are held between batches, however many sets meet there.
+    """
+    mark = code = np.zeros(0, dtype=np.int64)
+    for batch in batches:
+        mark, code = np.concatenate([mark, batch["mark"]]), np.concatenate([code, batch["code"]])
+        fresh = np.ones(len(mark), dtype=bool)  # copies of a text repeat its marks
+        fresh[1:] = (mark[1:] != mark[:-1]) | (code[1:] != code[:-1])
+        mark, code = mark[fresh], code[fresh]
+        last = np.searchsorted(mark, mark[-1]) if len(mark) else 0
+        yield _paired(mark[:last], code[:last])
+        mark, code = mark[last:], code[last:]
+        if len(mark) > FEW:
+            yield _paired(mark, code)
+            mark, code = mark[:FEW + 1], code[:FEW + 1]
+    yield _paired(mark, code)
+
+
 def _meeting_sets(texts: DataFrame, common: Broadcast, n: int, percent: int, share: int, shares: int) -> DataFrame:
     """``(pivot, code, crowded)`` for the sets that meet at one share of all marks; ``crowded`` ones form a region."""
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -220,17 +252,9 @@ def _meeting_sets(texts: DataFrame, common: Broadcast, n: int, percent: int, sha
             codes = np.array([_code(grams) for grams in sets], dtype=np.int64)
             yield pd.DataFrame({"code": np.repeat(codes, list(map(len, marks))), "mark": np.concatenate([*marks, codes[:0]])})
 
-    # dealt out once, for the groups and for the join with them
-    meets = texts.select("text").mapInPandas(mark, "code long, mark long").where(
-        "code is not null and mark is not null").repartition("mark")
-    regions = meets.groupBy("mark").agg(F.min("code").alias("pivot"), F.max("code").alias("last"),
-                                        F.count(F.lit(1)).alias("many")).where("pivot <> last")
-    crowds = meets.join(regions.where("many > 2").select("mark", "pivot", "many"), "mark")
-    few = crowds.where(F.col("many") <= FEW).select("mark", "code").distinct()
-    pairs = (few.join(few.withColumnRenamed("code", "pivot"), "mark").where("pivot < code").select("pivot", "code")
-             .union(regions.where("many = 2").select("pivot", F.col("last").alias("code"))).distinct())
-    return pairs.withColumn("crowded", F.lit(False)).union(
-        crowds.where((F.col("many") > FEW) & (F.col("code") != F.col("pivot"))).select("pivot", "code", F.lit(True))).groupBy(
+    # one sort brings the sets of a mark together, so a task holds its rows once and no tables of marks
+    meets = texts.select("text").mapInPandas(mark, "code long, mark long").repartition("mark").sortWithinPartitions("mark", "code")
+    return meets.mapInPandas(sets_at_marks, "pivot long, code long, crowded boolean").groupBy(
         "pivot", "code").agg(F.max("crowded").alias("crowded"))
 
 
@@ -242,6 +266,11 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
     and get the group's smallest key.  Repeated rows are equal sets.  All pairs are
     found; nothing is capped.
     """
+    with small_batches(docs.sparkSession, TEXTS_AT_ONCE):
+        return _grouped(docs, key, text, n, percent)
+
+
+def _grouped(docs: DataFrame, key: str, text: str, n: int, percent: int) -> DataFrame:
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     common = docs.sparkSession.sparkContext.broadcast(common_grams(texts.select("text"), n))
 
@@ -251,7 +280,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
             yield pd.DataFrame({"n": list(map(len, sets)), "code": list(map(_code, sets)), "id": batch["id"].to_numpy()})
 
     kind = docs.schema[key].dataType.simpleString()
-    entries = written(texts.mapInPandas(describe, f"n long, code long, id {kind}"), "sets")
+    entries = written(fewer_tasks(texts.mapInPandas(describe, f"n long, code long, id {kind}")), "sets")
     # marks are the largest table here, so each pass deals out a share of them and leaves only the sets that meet
     passes = max(1, round(12 * (100 - percent) / percent))
     met = [written(fewer_tasks(_meeting_sets(texts, common, n, percent, share, passes)), "meetings") for share in range(passes)]
@@ -273,7 +302,8 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
             chosen = batch["text"][wanted.value[batch["slot"]]]
             yield pd.DataFrame({"code": np.array([_code(word_grams(t, n)) for t in chosen], dtype=np.int64), "text": chosen.to_numpy()})
 
-    sets = written(texts.select("text", slot.alias("slot")).mapInPandas(pick, "code long, text string"), "texts").dropDuplicates(["code"])
+    sets = written(fewer_tasks(texts.select("text", slot.alias("slot")).mapInPandas(pick, "code long, text string")), "texts")
+    sets = sets.dropDuplicates(["code"])
     near = members.join(sets, "code").join(
         sets.select(F.col("code").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
     placed = near.select("pivot", "code", "crowded", "text", "pivot_text").mapInPandas(
@@ -282,8 +312,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
     # distance 2 * differ / (n + size + differ), in whole steps of the join distance: 0 is linked
     width = (100 - percent) * (F.col("n") + F.col("size") + F.col("differ"))
     placed = placed.withColumn("ring", F.greatest(F.ceil(200 * F.col("differ") / width), F.lit(1)) - 1).drop("size")
-    with small_batches(docs.sparkSession):
-        placed = written(placed.where("crowded or ring = 0"), "rings")
+    placed = written(fewer_tasks(placed.where("crowded or ring = 0")), "rings")
     found = placed.where("ring = 0").select(F.col("code").alias("a"), F.col("pivot").alias("b"))
     placed = placed.where("crowded")
 

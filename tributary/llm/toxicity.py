@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import read_table, replace_columns
+from tributary.llm.common import TEXTS_AT_ONCE, read_table, replace_columns, small_batches
 from tributary.llm.labels import held_out, training_sample
 
 ORDER = 5
@@ -270,7 +270,9 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
     rows = counted.mapInPandas(count_stretches, "k int, gram long, context long, left long, ordinary long, toxic long")
     sums = [F.min("context").alias("context"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")]
     once = rows.groupBy("k", "gram", "left").agg(*sums)
-    models = SpellingModels(once.groupBy("k", "gram").agg(*sums, F.count("left").alias("left")).toPandas())
+    with small_batches(docs.sparkSession, TEXTS_AT_ONCE):
+        counts = once.groupBy("k", "gram").agg(*sums, F.count("left").alias("left")).toPandas()
+    models = SpellingModels(counts)
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
