@@ -14,6 +14,7 @@ from tributary.streaming.fanout import start_fanout
 from tributary.streaming.normalize import normalize_stream
 from tributary.streaming.sources import read_record_files
 from tributary.streaming.temporal import temporal_join_stream
+from tributary.streaming.word_count import running_word_count_stream
 
 
 def _recs(spark):
@@ -144,6 +145,25 @@ def test_normalizer_keys_share_state_entries(spark, tmp_path):
     assert got == {"+I": 200, "-U": 400, "+U": 400, "-D": 1}
 
 
+def test_words_share_state_entries(spark, tmp_path):
+    """Counts go on after a restart, for a frequent word, empty tokens, lines without tokens and a line id given twice."""
+    shape = "line_id long, value string"
+    steps = [[(i, f"hot,w{i % 50},,hot") for i in range(100)] + [(100, None), (101, ""), (102, ",,")],
+             [(i, f"w{i % 50},hot") for i in range(200, 260)] + [(259, "hot")]]
+    seen, want = Counter(), Counter()
+    for step in steps:
+        spark.createDataFrame(step[::-1], shape).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = running_word_count_stream(spark.readStream.schema(shape).parquet(f"{tmp_path}/in"), buckets=8)
+        assert _state_rows(stream, tmp_path) <= 8
+        for *_, word in sorted((i, n, w) for i, v in step if v is not None and v != ",," for n, w in enumerate(v.split(","))):
+            seen[word] += 1
+            want[word, seen[word]] += 1
+    rows = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert Counter((r["word"], r["running_count"]) for r in rows) == want
+    hot = sorted((r["line_id"], r["token_index"], r["running_count"]) for r in rows if r["word"] == "hot" and r["line_id"] < 259)
+    assert [n for *_, n in hot] == list(range(1, len(hot) + 1))
+
+
 def test_as_of_join_keys_share_state_entries(spark, tmp_path):
     at = lambda minute: datetime(2026, 3, 1, 0, minute, tzinfo=timezone.utc)
     facts = [(f"u{i}", at(m), i * 100 + m) for i in range(100) for m in (1, 5)]
