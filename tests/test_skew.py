@@ -25,6 +25,8 @@ def test_hot_key_lag_and_running_count_are_exact(spark):
     bucket = offset_bucket(span=64)
     order = F.col("kafka_offset")
     prev = previous_row(df, ["k"], order, bucket, F.struct("v"))
+    together = previous_row(df, ["k"], order, None, F.struct("v"))
+    assert sorted(map(str, together.collect())) == sorted(map(str, prev.collect()))
     counted = running_count(df, ["k"], order, bucket)
 
     last, seen, want_prev, want_count = {}, {}, {}, {}

@@ -91,6 +91,31 @@ def test_inactivity_fixture(spark):
     assert got == [("a", 2), ("a", 3), ("b", 2)]
 
 
+def test_inactivity_counts_shuffle_spans_twice(spark, odd_dir):
+    """Besides the spans, only the small rows per word and time bucket are shuffled."""
+    plan = words.word_inactivity_counts(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2 and plan.count("Exchange hashpartitioning") <= 5
+
+
+def test_inactivity_counts_of_odd_lines(spark):
+    """Gaps of just 60 seconds, at and across full minutes, empty tokens, a line given twice, and a line without a time."""
+    from datetime import datetime
+
+    seconds = [0, 59.999, 60, 119.999, 180, 240.001, 240.001, 300.001, 360.002, -30, -90.001]
+    lines = [(i, datetime(2026, 3, 1) + timedelta(seconds=s), v)
+             for i, s in enumerate(seconds) for v in ("hot,,hot", f"w{i % 3}", ",,", "", None)]
+    lines += lines[:5]
+    expected = _inactivity_plain([(t, v) for _, t, v in lines])
+    shape = "line_id bigint, sent_at timestamp, value string"
+    toks = words.tokens(spark.createDataFrame(lines, shape))
+    for bucket in (1000, 90_000, 3_600_000):
+        assert sorted(tuple(r) for r in words.inactivity_counts(toks, time_bucket_ms=bucket).collect()) == expected
+
+    without_time = words.tokens(spark.createDataFrame([(100, None, "hot")], shape))
+    got = [tuple(r) for r in words.inactivity_counts(toks.unionByName(without_time)).where("word = 'hot'").collect()]
+    assert Counter(got) == Counter([(w, n + 1, at) for w, n, at in expected if w == "hot"] + [("hot", None, None)])
+
+
 def test_temporal_join_fixture(spark):
     versions = spark.createDataFrame([("k", 10, "A"), ("k", 20, None), ("k", 30, "C")], "rowkey string, t bigint, v string")
     # A NULL version value means the version clears the column.

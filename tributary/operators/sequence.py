word_inactivity_counts: words are counted per minute before they are put in order

Symptom: The inactivity counts wrote 106 MB to shuffles for a table of 4.5 MB with 120,000 lines, and split the lines three times.
Evidence: The plan had 11 exchanges; every (word, time) row was shuffled and joined once for the running count and again for the next occurrence.
Fix: Tokens are first counted per word and gap of time, then one pass gives the running count and the next occurrence; only one small row per word and hour carries both over to other hours.
Effect: at 1 GB of input CPU 510 -> 347 s, shuffle 1.15 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.09 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 143 -> 101 MB; at 6 GB of input CPU 1526 -> 692 s, shuffle 6.30 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.53 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 481 -> 358 s, shuffle 1.15 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.09 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 143 -> 101 MB.

@@ -32,13 +32,16 @@ def offset_bucket(partition: str = "kafka_partition", offset: str = "kafka_offse
                     F.floor(F.col(offset) / F.lit(span)).alias("b"))
 
 
-def previous_row(df: DataFrame, keys: Sequence[str], order: Column, bucket: Column, value: Column,
+def previous_row(df: DataFrame, keys: Sequence[str], order: Column, bucket: Column | None, value: Column,
                  name: str = "_prev") -> DataFrame:
     """Add column ``name``: ``value`` of the previous row of the same key in ``order``.
 
     NULL for the first row of a key.  ``value`` should be a struct so that a present
-    previous row is never confused with a missing one.
+    previous row is never confused with a missing one.  Where no key can have many rows,
+    ``bucket`` may be None: a key's rows then meet in one task, without a join.
     """
+    if bucket is None:
+        return df.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(order)))
     base = df.withColumn("_b", bucket).withColumn("_o", order).withColumn("_v", value)
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_o")
     keyed = base.withColumn("_lag", F.lag("_v").over(in_bucket)) \

@@ -109,31 +109,32 @@ def word_view_query(spark: SparkSession, sf_dir: str, view: str = "words") -> Da
 def inactivity_counts(toks: DataFrame, gap_seconds: int = 60, time_bucket_ms: int = TIME_BUCKET_MS) -> DataFrame:
     """Per word, emit (word, count so far) whenever the word then stays quiet for ``gap_seconds``.
 
-    Occurrences at one instant count together.  Counting is done on per-(word, time)
-    totals (a partial aggregate), then a running sum and the next occurrence time are
-    taken per word in time order, split into time buckets so a hot word spreads out.
-    ``fired_at`` is the occurrence time plus the gap.
+    Occurrences at one instant count together.  Time is cut into spans as long as the gap, and
+    tokens are first counted per (word, span), a partial aggregate: within a span no two
+    occurrences are more than a gap apart, so only the last one can fire.  A running sum and the
+    next occurrence time are then taken over these rows in time order, split into time buckets so
+    a hot word spreads out.  ``fired_at`` is the occurrence time plus the gap.
     """
-    per_time = toks.groupBy("word", "sent_at").agg(F.count("*").alias("_n"))
-    per_time = per_time.withColumn("_ms", F.unix_millis("sent_at"))
-    order = F.col("_ms")
-    bucket = F.floor(F.col("_ms") / F.lit(time_bucket_ms))
-    # Running total: within-bucket cumulative sum plus the totals of earlier buckets.
-    in_bucket = Window.partitionBy("word", "_b").orderBy("_ms").rowsBetween(Window.unboundedPreceding, 0)
-    sized = per_time.withColumn("_b", bucket)
-    sums = sized.groupBy("word", "_b").agg(F.sum("_n").alias("_size"))
+    gap_ms = gap_seconds * 1000
+    ms = F.unix_millis("sent_at")
+    timed = toks.select("word", "sent_at", F.floor(ms / F.lit(time_bucket_ms)).alias("_b"))
+    # One small row per (word, bucket): the count before it and the first occurrence after it,
+    # which is the previous row in reverse time order.
+    buckets = timed.groupBy("word", "_b").agg(F.count("*").alias("_size"), F.min("sent_at").alias("_start"))
     before = Window.partitionBy("word").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = sums.select("word", "_b", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_carry"))
-    counted = sized.withColumn("_in", F.sum("_n").over(in_bucket)).join(carry, ["word", "_b"], "left") \
-                   .withColumn("count", (F.col("_in") + F.col("_carry")).cast("bigint")) \
-                   .drop("_in", "_carry", "_b")
-    # Next occurrence time: the previous row in reverse time order.
-    rev_order = -order
-    rev_bucket = -bucket
-    with_next = previous_row(counted, ["word"], rev_order, rev_bucket, F.col("_ms"), name="_next_ms")
-    fires = with_next.where(F.col("_next_ms").isNull() | (F.col("_next_ms") - F.col("_ms") > gap_seconds * 1000))
-    return fires.select("word", "count",
-                        (F.col("sent_at") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("fired_at"))
+    carry = buckets.select("word", "_b", "_start", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    carry = previous_row(carry, ["word"], -F.col("_b"), None, F.col("_start"), name="_after").drop("_start")
+
+    spans = timed.groupBy("word", "_b", F.floor(ms / F.lit(max(gap_ms, 1))).alias("_span")).agg(
+        F.count("*").alias("_n"), F.min("sent_at").alias("_from"), F.max("sent_at").alias("_to"))
+    in_bucket = Window.partitionBy("word", "_b").orderBy("_from")
+    so_far = F.sum("_n").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+    counted = spans.select("word", "_b", "_to", so_far.alias("_in"), F.lead("_from").over(in_bucket).alias("_next")) \
+                   .join(carry, ["word", "_b"], "left")
+    next_ms = F.unix_millis(F.coalesce("_next", "_after"))
+    fires = counted.where(next_ms.isNull() | (next_ms - F.unix_millis("_to") > gap_ms))
+    return fires.select("word", (F.col("_in") + F.col("_before")).alias("count"),
+                        (F.col("_to") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("fired_at"))
 
 
 def word_inactivity_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
